@@ -10,12 +10,18 @@ estimate of every key is a lower bound within N/(k+1) of its true count
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's task code by value, so Python workers need only pandas,
+# not this package, on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
     merged = summary.add(counts, fill_value=0)
