@@ -111,3 +111,19 @@ def extreme_rows(df: DataFrame, col: str, by: Sequence[str] = (),
     # The extremes table has at most two rows per group.
     right = F.broadcast(ext) if not by else ext
     return target.join(right, keys, "inner").drop("_target")
+
+
+def ratio_of_means(df: DataFrame, numerator: str, denominators: Sequence[str],
+                   mean_digits: int = 3, digits: int = 2, name: str = "rate_pct") -> DataFrame:
+    """One mean as a percentage of a sum of means, each mean over its own non-null rows.
+
+    Means are rounded to ``mean_digits`` first and the percentage to
+    ``digits``, half to even; NULL when the denominator is 0 or NULL.
+    """
+    cols = [numerator, *denominators]
+    means = df.agg(*[round_half_even(F.avg(F.col(c)), mean_digits).alias(f"mean_{c}") for c in cols])
+    denominator = F.lit(0.0)
+    for c in denominators:
+        denominator = denominator + F.col(f"mean_{c}")
+    return means.withColumn(name, round_half_even(ratio(f"mean_{numerator}", denominator, percent=True),
+                                                  digits))

@@ -46,3 +46,19 @@ def log_slope(df: DataFrame, by: Sequence[str], day: str, value: str) -> DataFra
         F.count_distinct(x).alias("_days"),
         F.regr_slope(y, x).alias("_slope"))
     return out.withColumn("slope", F.when(F.col("_days") >= 2, F.col("_slope"))).drop("_slope")
+
+
+def onset_lag(df: DataFrame, time: str, start_col: str, end_col: str, by: Sequence[str]) -> DataFrame:
+    """Per entity: first time ``start_col`` > 0, first time ``end_col`` > 0, whole days between.
+
+    Both first occurrences come from one aggregate pass; the lag floors the
+    elapsed time, so it is negative when the end comes first and NULL when
+    either never happens.
+    """
+    out = df.groupBy(*by).agg(
+        F.min(F.when(F.col(start_col) > 0, F.col(time))).alias("first_start"),
+        F.min(F.when(F.col(end_col) > 0, F.col(time))).alias("first_end"))
+    start = F.col("first_start").cast("timestamp_ntz")
+    end = F.col("first_end").cast("timestamp_ntz")
+    lag = F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(86_400_000_000)).cast("bigint")
+    return out.withColumn("lag_days", lag)
