@@ -47,18 +47,24 @@ def monthly_view(raw: DataFrame) -> DataFrame:
 
 
 def state_series(monthly: DataFrame) -> DataFrame:
-    """Per (vano, mes): areas reporting and every measure summed (NULL when all NULL)."""
+    """Per (vano, mes): areas reporting and every measure present summed (NULL when all NULL)."""
+    present = [m for m in MEASURES if m in monthly.columns]
     return monthly.groupBy("vano", "mes").agg(
         F.count(F.lit(1)).cast("bigint").alias("areas"),
-        *[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+        *[F.sum(m).cast("bigint").alias(m) for m in present])
 
 
-def _state(spark: SparkSession, folder: str) -> DataFrame:
-    return state_series(monthly_view(raw_crime(spark, folder)))
+def _state(spark: SparkSession, folder: str, *measures: str) -> DataFrame:
+    """The state series of ``measures`` (default: all), reading only those columns."""
+    return state_series(_monthly(spark, folder, *(measures or MEASURES)))
 
 
-def _monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_view(raw_crime(spark, folder))
+def _monthly(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The monthly view; with ``columns`` only those (plus the keys) are read."""
+    raw = raw_crime(spark, folder)
+    if columns:
+        raw = raw.select(*dict.fromkeys([*KEY, "fase", *columns]))
+    return monthly_view(raw)
 
 
 # --- load -------------------------------------------------------------------------
@@ -95,7 +101,7 @@ def state_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def homicide_share_of_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's homicides as a percentage of the year's state-wide total."""
-    state = _state(spark, folder).select("vano", "mes", "hom_doloso")
+    state = _state(spark, folder, "hom_doloso").select("vano", "mes", "hom_doloso")
     return period_share(state, "hom_doloso", ["vano"], "year_total")
 
 
@@ -108,7 +114,7 @@ def homicide_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Homicides per year from the first to the last year, missing years as zero."""
-    state = _state(spark, folder)
+    state = _state(spark, folder, "hom_doloso")
     per_year = state.groupBy("vano").agg(F.count(F.lit(1)).alias("_months"),
                                          sum_or_zero("hom_doloso").alias("_total"))
     years = per_year.agg(F.min("vano").alias("_lo"), F.max("vano").alias("_hi")).select(
@@ -120,7 +126,7 @@ def year_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_recovery_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Recovered vehicles as a percentage of robbed plus stolen, from monthly means."""
-    state = _state(spark, folder)
+    state = _state(spark, folder, "recuperacao_veiculos", "roubo_veiculo", "furto_veiculos")
     means = state.agg(
         round_half_even(F.avg("recuperacao_veiculos"), 3).alias("mean_recovered"),
         round_half_even(F.avg("roubo_veiculo"), 3).alias("mean_robbed"),
@@ -131,7 +137,7 @@ def vehicle_recovery_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean state-wide count per calendar month of homicide and robbery measures."""
-    return (_state(spark, folder).groupBy("mes").agg(
+    return (_state(spark, folder, "hom_doloso", "roubo_veiculo", "roubo_em_coletivo").groupBy("mes").agg(
         F.count(F.lit(1)).cast("bigint").alias("years"),
         F.avg("hom_doloso").alias("mean_hom_doloso"),
         F.avg("roubo_veiculo").alias("mean_roubo_veiculo"),
@@ -140,18 +146,19 @@ def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def crime_corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson matrix of homicide measures with year and month (heatmap data)."""
-    return corr_matrix(_state(spark, folder), CORR_COLUMNS)
+    return corr_matrix(_state(spark, folder, "hom_por_interv_policial", "hom_culposo", "hom_doloso"),
+                       CORR_COLUMNS)
 
 
 def homicide_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of state-wide monthly homicides."""
-    return histogram(_state(spark, folder), "hom_doloso", bins)
+    return histogram(_state(spark, folder, "hom_doloso"), "hom_doloso", bins)
 
 
 def month_lookup(spark: SparkSession, folder: str, year: int | None = None,
                  month: int | None = None) -> DataFrame:
     """State-wide homicide figures of one month (default: the latest maximum month)."""
-    state = _state(spark, folder)
+    state = _state(spark, folder, "hom_doloso", "hom_culposo", "hom_por_interv_policial")
     if year is None or month is None:
         top = state.orderBy(F.col("hom_doloso").desc_nulls_last(), F.col("vano").desc(),
                             F.col("mes").desc()).select("vano", "mes").first()
@@ -164,19 +171,20 @@ def month_lookup(spark: SparkSession, folder: str, year: int | None = None,
 
 def measure_range(spark: SparkSession, folder: str) -> DataFrame:
     """Per (area, measure): months with a value, minimum and maximum."""
-    return column_range(_monthly(spark, folder), MEASURES, by=["cisp"])
+    return column_range(_monthly(spark, folder, *MEASURES), MEASURES, by=["cisp"])
 
 
 def area_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Per area, every month holding its highest and its lowest homicide count."""
-    monthly = _monthly(spark, folder).select("cisp", "vano", "mes", "hom_doloso")
+    monthly = _monthly(spark, folder, "hom_doloso").select("cisp", "vano", "mes", "hom_doloso")
     return extreme_rows(monthly, "hom_doloso", by=["cisp"]).select(
         "cisp", "which", "vano", "mes", "hom_doloso")
 
 
 def area_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's homicides and transit robberies against a 0-based month step."""
-    monthly = _monthly(spark, folder).select("cisp", "vano", "mes", "hom_doloso", "roubo_em_coletivo")
+    monthly = _monthly(spark, folder, "hom_doloso", "roubo_em_coletivo").select(
+        "cisp", "vano", "mes", "hom_doloso", "roubo_em_coletivo")
     return ordinal_series(monthly, ["cisp"], ["vano", "mes"]).select(
         "cisp", "step", "vano", "mes", "hom_doloso", "roubo_em_coletivo")
 
@@ -236,7 +244,8 @@ def gap_imputation(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("observed"))
         for m in MEASURES])))
     long = long.withColumn("_t", F.col("vano") * 12 + F.col("mes") - 1)
-    seen = F.when(F.col("observed").isNotNull(), F.struct(F.col("_t").alias("t"), F.col("observed").alias("v")))
+    seen = F.when(F.col("observed").isNotNull(),
+                  F.struct(F.col("_t").alias("t"), F.col("observed").alias("v")))
     w = Window.partitionBy("cisp", "measure").orderBy("_t")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     after = w.rowsBetween(1, Window.unboundedFollowing)

@@ -78,7 +78,7 @@ def with_active(current: DataFrame) -> DataFrame:
 
 def current_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current table from all snapshots in one merge."""
-    view = per_listing_snapshot(raw_listings(spark, folder))
+    view = per_listing_snapshot(raw_listings(spark, folder), CURRENT_VALUES)
     return with_active(merge_into_current(None, snapshot_rows(view)))
 
 
@@ -106,8 +106,11 @@ def upsert_snapshots(spark: SparkSession, raw: DataFrame, table_dir: str,
     committed version are skipped (replaying one is a no-op), so a rerun after
     a stop resumes with the next snapshot.
     """
-    view = per_listing_snapshot(raw)
-    dates = snapshots or [r[0] for r in view.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    view = per_listing_snapshot(raw, CURRENT_VALUES)
+    if snapshots is None:
+        # One small row per snapshot date: the merge order of the driver loop.
+        snapshots = [r[0] for r in view.select("snapshot_date").distinct().collect()]
+    dates = snapshots
     versions = _committed_versions(spark, table_dir)
     done = versions[-1].split("=", 1)[1] if versions else None
     current = spark.read.parquet(f"{table_dir}/{versions[-1]}") if versions else None

@@ -44,20 +44,34 @@ def latest_snapshot_date(raw: DataFrame) -> str | None:
     return raw.agg(F.max("snapshot_date")).first()[0]
 
 
-def per_listing_snapshot(raw: DataFrame) -> DataFrame:
+def _needed(raw: DataFrame, columns, keys: list[str]) -> DataFrame:
+    """Keep only the columns a job reads (plus the keys), before any aggregate.
+
+    Columns packed into the dedup aggregate cannot be pruned by the optimizer
+    afterwards, so each job names what it reads and the scan reads only that.
+    """
+    if columns is None:
+        return raw
+    return raw.select(*dict.fromkeys([*keys, *columns]))
+
+
+def per_listing_snapshot(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (id, snapshot_date): the latest scrape; exact repeats once."""
-    return latest_per_key(raw, ["id", "snapshot_date"], "scraped_at")
+    keys = ["id", "snapshot_date", "scraped_at"]
+    return latest_per_key(_needed(raw, columns, keys), ["id", "snapshot_date"], "scraped_at")
 
 
-def snapshot_view(raw: DataFrame, snapshot: str | None = None) -> DataFrame:
+def snapshot_view(raw: DataFrame, snapshot: str | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
     """Rows of one snapshot (default: the latest), one per listing, latest scrape wins."""
     snapshot = snapshot or latest_snapshot_date(raw)
-    rows = raw.filter(F.col("snapshot_date") == F.lit(snapshot))
+    rows = _needed(raw, columns, ["id", "snapshot_date", "scraped_at"]).filter(
+        F.col("snapshot_date") == F.lit(snapshot))
     return latest_per_key(rows, ["id"], "scraped_at")
 
 
-def _view(spark: SparkSession, folder: str, snapshot: str | None) -> DataFrame:
-    return snapshot_view(raw_listings(spark, folder), snapshot)
+def _view(spark: SparkSession, folder: str, snapshot: str | None, *columns: str) -> DataFrame:
+    return snapshot_view(raw_listings(spark, folder), snapshot, list(columns) if columns else None)
 
 
 # --- rankings and group means -------------------------------------------------
@@ -65,18 +79,20 @@ def _view(spark: SparkSession, folder: str, snapshot: str | None) -> DataFrame:
 def expensive_neighbourhoods(spark: SparkSession, folder: str, snapshot: str | None = None,
                              k: int = 10, min_count: int = 1) -> DataFrame:
     """Top k neighbourhoods by mean nightly price, with listing counts."""
-    return top_groups(_view(spark, folder, snapshot), "neighbourhood", "price", k, min_count)
+    view = _view(spark, folder, snapshot, "neighbourhood", "price")
+    return top_groups(view, "neighbourhood", "price", k, min_count)
 
 
 def borough_mean_price(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Mean nightly price and listing count per borough, boroughs in order."""
-    return group_mean(_view(spark, folder, snapshot), ["neighbourhood_group"], "price")
+    view = _view(spark, folder, snapshot, "neighbourhood_group", "price")
+    return group_mean(view, ["neighbourhood_group"], "price")
 
 
 def neighbourhood_listing_count(spark: SparkSession, folder: str, snapshot: str | None = None,
                                 neighbourhood: str | None = None) -> DataFrame:
     """Listings of one neighbourhood (default: the one with the top mean price)."""
-    view = _view(spark, folder, snapshot)
+    view = _view(spark, folder, snapshot, "neighbourhood", "price")
     if neighbourhood is None:
         top = top_groups(view, "neighbourhood", "price", 1).first()
         neighbourhood = top["neighbourhood"] if top else None
@@ -87,34 +103,35 @@ def neighbourhood_listing_count(spark: SparkSession, folder: str, snapshot: str
 
 def neighbourhood_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Listings and mean price of every neighbourhood in every snapshot."""
-    view = per_listing_snapshot(raw_listings(spark, folder))
+    view = per_listing_snapshot(raw_listings(spark, folder), ["neighbourhood", "price"])
     return view.groupBy("neighbourhood", "snapshot_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("listings"), F.avg("price").alias("mean_price"))
 
 
 def column_means_of_snapshot(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Mean price and mean minimum nights of a snapshot, skipping missing values."""
-    return column_means(_view(spark, folder, snapshot), ["price", "minimum_nights"],
-                        ["mean_price", "mean_minimum_nights"])
+    view = _view(spark, folder, snapshot, "price", "minimum_nights")
+    return column_means(view, ["price", "minimum_nights"], ["mean_price", "mean_minimum_nights"])
 
 
 # --- categories -----------------------------------------------------------------
 
 def room_type_counts(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Listings per room type, most frequent first (the bar chart data)."""
-    return value_counts(_view(spark, folder, snapshot), "room_type", "listing_count")
+    return value_counts(_view(spark, folder, snapshot, "room_type"), "room_type", "listing_count")
 
 
 def room_type_shares(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Each room type's share of all listings; missing room types count in the total."""
-    shares = value_shares(_view(spark, folder, snapshot), "room_type")
+    shares = value_shares(_view(spark, folder, snapshot, "room_type"), "room_type")
     return shares.orderBy(F.col("share").desc(), F.col("room_type"))
 
 
 def room_type_by_borough_shares(spark: SparkSession, folder: str,
                                 snapshot: str | None = None) -> DataFrame:
     """Share of each room type within its borough (missing room types in the denominator)."""
-    view = _view(spark, folder, snapshot).filter(F.col("neighbourhood_group").isNotNull())
+    view = _view(spark, folder, snapshot, "neighbourhood_group", "room_type").filter(
+        F.col("neighbourhood_group").isNotNull())
     return value_shares(view, "room_type", by=["neighbourhood_group"], count_name="listings")
 
 
@@ -134,30 +151,31 @@ def snapshot_null_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def listings_describe(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """count, mean, std, min, quartiles and max of every numeric column of a snapshot."""
-    return describe(_view(spark, folder, snapshot), NUMERIC_COLUMNS)
+    return describe(_view(spark, folder, snapshot, *NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def listings_corr_matrix(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Pearson matrix of six measures over pairwise-complete rows (heatmap data)."""
-    return corr_matrix(_view(spark, folder, snapshot), CORR_COLUMNS)
+    return corr_matrix(_view(spark, folder, snapshot, *CORR_COLUMNS), CORR_COLUMNS)
 
 
 def listings_histograms(spark: SparkSession, folder: str, snapshot: str | None = None,
                         bins: int = 15) -> DataFrame:
     """Equal-width histograms of every numeric column of a snapshot."""
-    return histogram_all(_view(spark, folder, snapshot), NUMERIC_COLUMNS, bins)
+    return histogram_all(_view(spark, folder, snapshot, *NUMERIC_COLUMNS), NUMERIC_COLUMNS, bins)
 
 
 def listings_geo_grid(spark: SparkSession, folder: str, snapshot: str | None = None,
                       cell_degrees: float = 0.01) -> DataFrame:
     """Listing count and mean price per square map cell (the price map)."""
-    return geo_grid(_view(spark, folder, snapshot), "longitude", "latitude", "price", cell_degrees)
+    view = _view(spark, folder, snapshot, "longitude", "latitude", "price")
+    return geo_grid(view, "longitude", "latitude", "price", cell_degrees)
 
 
 def price_approx_quantiles(spark: SparkSession, folder: str, snapshot: str | None = None,
                            accuracy: int = 10_000) -> DataFrame:
     """Price percentiles within rank error n/accuracy, each an actual price of the snapshot."""
-    q = approx_quantiles(_view(spark, folder, snapshot), "price", PRICE_PERCENTILES,
+    q = approx_quantiles(_view(spark, folder, snapshot, "price"), "price", PRICE_PERCENTILES,
                          accuracy=accuracy)
     probs = F.array(*[F.lit(p) for p in PRICE_PERCENTILES])
     return q.select("n", F.inline(F.arrays_zip(probs.alias("p"), F.col("q").alias("value")))) \
@@ -166,14 +184,16 @@ def price_approx_quantiles(spark: SparkSession, folder: str, snapshot: str | Non
 
 def box_stats_by_borough(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Box-plot statistics of nightly price per borough."""
-    view = _view(spark, folder, snapshot).filter(F.col("neighbourhood_group").isNotNull())
+    view = _view(spark, folder, snapshot, "neighbourhood_group", "price").filter(
+        F.col("neighbourhood_group").isNotNull())
     return box_stats(view, "price", by=["neighbourhood_group"])
 
 
 def price_outliers_by_borough(spark: SparkSession, folder: str,
                               snapshot: str | None = None) -> DataFrame:
     """Listings priced outside their borough's Tukey fences."""
-    view = _view(spark, folder, snapshot).filter(F.col("neighbourhood_group").isNotNull())
+    view = _view(spark, folder, snapshot, "neighbourhood_group", "price").filter(
+        F.col("neighbourhood_group").isNotNull())
     return outlier_rows(view.select("id", "neighbourhood_group", "price"), "price",
                         by=["neighbourhood_group"]).select(
         "id", "neighbourhood_group", "price", "lower", "upper")
@@ -184,14 +204,14 @@ def price_outliers_by_borough(spark: SparkSession, folder: str,
 def listings_preview(spark: SparkSession, folder: str, snapshot: str | None = None,
                      n: int = 5) -> DataFrame:
     """The first n listings of a snapshot in id order, values as stored."""
-    view = _view(spark, folder, snapshot)
+    view = _view(spark, folder, snapshot, "name", "host_name", "neighbourhood", "room_type", "price")
     return view.select("id", "name", "host_name", "neighbourhood", "room_type", "price") \
         .orderBy("id").limit(n)
 
 
 def sorted_by_review_rate(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Every listing of a snapshot by reviews per month (highest first, none last), numbered."""
-    view = _view(spark, folder, snapshot).select("id", "reviews_per_month")
+    view = _view(spark, folder, snapshot, "reviews_per_month").select("id", "reviews_per_month")
     ranked = global_position(view, [("reviews_per_month", False), ("id", True)])
     return ranked.select("position", "id", "reviews_per_month")
 
@@ -200,7 +220,8 @@ def sorted_by_review_rate(spark: SparkSession, folder: str, snapshot: str | None
 
 def host_portfolio_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Listings per host in every snapshot and the host's share of the snapshot."""
-    view = per_listing_snapshot(raw_listings(spark, folder)).select("snapshot_date", "host_id", "id")
+    view = per_listing_snapshot(raw_listings(spark, folder), ["host_id"]).select(
+        "snapshot_date", "host_id", "id")
     per_host = view.groupBy("snapshot_date", "host_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("listings"))
     totals = view.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("_total"))
@@ -210,7 +231,8 @@ def host_portfolio_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Hosts whose published listing count differs from the listings present."""
-    view = per_listing_snapshot(raw_listings(spark, folder))
+    view = per_listing_snapshot(raw_listings(spark, folder),
+                                ["host_id", "calculated_host_listings_count"])
     per_host = view.groupBy("snapshot_date", "host_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("counted"),
         F.min("calculated_host_listings_count").alias("reported_min"),
@@ -250,7 +272,8 @@ def duplicate_audit(spark: SparkSession, folder: str, late_days: int = 7) -> Dat
                  .groupBy("snapshot_date")
                  .agg(F.count_if(F.col("_scrapes") > 1).cast("bigint").alias("rescraped_ids")))
     return per_snapshot.join(rescraped, "snapshot_date").select(
-        "snapshot_date", "rows", (F.col("rows") - F.col("_distinct")).cast("bigint").alias("exact_repeats"),
+        "snapshot_date", "rows",
+        (F.col("rows") - F.col("_distinct")).cast("bigint").alias("exact_repeats"),
         "rescraped_ids", "late_rows")
 
 
@@ -286,9 +309,14 @@ def flag_violations(view: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     return joined.withColumn("rules", F.array_compact(F.array(*flags))).drop("_ref_name", "_ref_group")
 
 
+#: Columns the validity rules read.
+VALIDATION_COLUMNS = ["price", "availability_365", "latitude", "longitude", "neighbourhood",
+                      "neighbourhood_group", "number_of_reviews", "last_review"]
+
+
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per (snapshot, rule) over the latest scrape of each listing and snapshot."""
-    view = per_listing_snapshot(raw_listings(spark, folder))
+    view = per_listing_snapshot(raw_listings(spark, folder), VALIDATION_COLUMNS)
     flagged = flag_violations(view, read_table(spark, folder, "neighbourhoods"))
     return (flagged.select("snapshot_date", F.explode("rules").alias("rule"))
             .groupBy("snapshot_date", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("violations")))

@@ -38,14 +38,20 @@ def with_parsed_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date", strict_iso_date("date"))
 
 
-def panel_view(raw: DataFrame) -> DataFrame:
-    """Valid-date rows, one per (iso_code, date): the latest revision; repeats once."""
+def panel_view(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid-date rows, one per (iso_code, date): the latest revision; repeats once.
+
+    With ``columns``, only those (plus the keys) are read, so the scan prunes
+    every other column before the dedup aggregate.
+    """
+    if columns is not None:
+        raw = raw.select(*dict.fromkeys([*PANEL_KEY, "reported_at", *columns]))
     valid = with_parsed_date(raw).filter(F.col("date").isNotNull())
     return latest_per_key(valid, PANEL_KEY, "reported_at")
 
 
-def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panel_view(raw_outbreak(spark, folder))
+def _panel(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return panel_view(raw_outbreak(spark, folder), list(columns) if columns else None)
 
 
 def latest_date(raw: DataFrame):
@@ -53,7 +59,7 @@ def latest_date(raw: DataFrame):
     return raw.select(strict_iso_date("date").alias("d")).agg(F.max("d")).first()[0]
 
 
-def _at_latest(spark: SparkSession, folder: str, at=None) -> DataFrame:
+def _at_latest(spark: SparkSession, folder: str, at=None, columns: list[str] | None = None) -> DataFrame:
     """The panel rows of one date (default: the latest).
 
     Valid dates are exactly their ISO text, so the date is matched as text
@@ -62,7 +68,7 @@ def _at_latest(spark: SparkSession, folder: str, at=None) -> DataFrame:
     raw = raw_outbreak(spark, folder)
     at = at or latest_date(raw)
     text = at.isoformat() if hasattr(at, "isoformat") else str(at)
-    return panel_view(raw.filter(F.col("date") == F.lit(text)))
+    return panel_view(raw.filter(F.col("date") == F.lit(text)), columns)
 
 
 # --- load and clean ----------------------------------------------------------------
@@ -107,7 +113,7 @@ CLEAN_COLUMNS = ["iso_code", "date", "location", "new_cases", "new_deaths", "tot
 
 def clean_negative_deaths(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the panel without negative new deaths (missing kept) and read it back."""
-    cleaned = _panel(spark, folder).filter(~negative_deaths()).select(*CLEAN_COLUMNS)
+    cleaned = _panel(spark, folder, *CLEAN_COLUMNS).filter(~negative_deaths()).select(*CLEAN_COLUMNS)
     out_dir = out_dir or new_run_dir(spark, "outbreak_clean")
     cleaned.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
@@ -115,7 +121,7 @@ def clean_negative_deaths(spark: SparkSession, folder: str, out_dir: str | None
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before and after removing negative new deaths, and the missing values kept."""
-    return _panel(spark, folder).agg(
+    return _panel(spark, folder, "new_deaths").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_before"),
         F.count_if(negative_deaths()).cast("bigint").alias("rows_removed"),
         F.count_if(F.col("new_deaths").isNull()).cast("bigint").alias("null_kept"),
@@ -143,7 +149,8 @@ def revision_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_top_k(spark: SparkSession, folder: str, k: int = 5, at=None) -> DataFrame:
     """The k locations with the most total cases on the latest date, totals excluded."""
-    rows = _at_latest(spark, folder, at).filter(~is_total_row())
+    rows = _at_latest(spark, folder, at, ["location", "total_cases", "total_deaths"])
+    rows = rows.filter(~is_total_row())
     return top_k(rows, [("total_cases", False), ("iso_code", True)], k).select(
         "rank", "iso_code", "location", "total_cases", "total_deaths")
 
@@ -151,7 +158,7 @@ def latest_top_k(spark: SparkSession, folder: str, k: int = 5, at=None) -> DataF
 def deaths_ranked_slice(spark: SparkSession, folder: str, start: int = 1, stop: int = 6,
                         at=None) -> DataFrame:
     """Positions start+1..stop by total deaths on the latest date, totals included."""
-    rows = _at_latest(spark, folder, at)
+    rows = _at_latest(spark, folder, at, ["location", "total_deaths"])
     return top_k(rows, [("total_deaths", False), ("iso_code", True)], stop - start,
                  rank="position", offset=start).select("position", "iso_code", "location",
                                                         "total_deaths")
@@ -159,21 +166,23 @@ def deaths_ranked_slice(spark: SparkSession, folder: str, start: int = 1, stop:
 
 def world_row(spark: SparkSession, folder: str, at=None) -> DataFrame:
     """The World total row on one date (default: the latest)."""
-    rows = _at_latest(spark, folder, at)
+    rows = _at_latest(spark, folder, at, ["location", "total_cases", "new_cases"])
     return rows.filter(F.col("location") == F.lit("World")).select(
         "iso_code", "location", "total_cases", "new_cases")
 
 
 def case_fatality_snapshot(spark: SparkSession, folder: str, at=None) -> DataFrame:
     """Deaths as a percentage of cases per location on the latest date."""
-    rows = _at_latest(spark, folder, at).filter(~is_total_row())
+    rows = _at_latest(spark, folder, at, ["location", "total_cases", "total_deaths"])
+    rows = rows.filter(~is_total_row())
     return rows.select("iso_code", "location", "total_cases", "total_deaths",
                        ratio("total_deaths", "total_cases", percent=True).alias("fatality_pct"))
 
 
 def continent_top_k(spark: SparkSession, folder: str, k: int = 3, at=None) -> DataFrame:
     """Per continent, the k locations with the most total deaths on the latest date."""
-    rows = _at_latest(spark, folder, at).filter(F.col("continent").isNotNull())
+    rows = _at_latest(spark, folder, at, ["continent", "location", "total_deaths"]).filter(
+        F.col("continent").isNotNull())
     ranked = top_k_per_group(rows, ["continent"], [("total_deaths", False), ("iso_code", True)], k)
     return ranked.select("continent", "rank", "iso_code", "location", "total_deaths")
 
@@ -182,7 +191,7 @@ def continent_top_k(spark: SparkSession, folder: str, k: int = 3, at=None) -> Da
 
 def onset_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per location: first day with a case, first day with a death, days between."""
-    panel = _panel(spark, folder)
+    panel = _panel(spark, folder, "location", "new_cases", "new_deaths")
     out = panel.groupBy("iso_code").agg(
         F.max_by("location", "date").alias("location"),
         F.min(F.when(F.col("new_cases") > 0, F.col("date"))).alias("first_case_date"),
@@ -192,7 +201,7 @@ def onset_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def smallest_nonzero_deaths(spark: SparkSession, folder: str) -> DataFrame:
     """Per location, the row with the smallest non-zero new deaths (missing sort last)."""
-    panel = _panel(spark, folder).select("iso_code", "date", "new_deaths")
+    panel = _panel(spark, folder, "new_deaths").select("iso_code", "date", "new_deaths")
     return smallest_nonzero(panel, "new_deaths", ["iso_code"], "date")
 
 
@@ -200,18 +209,18 @@ def smallest_nonzero_deaths(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_deaths_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quartiles of daily new deaths over the whole panel."""
-    return quantile_rows(_panel(spark, folder), "new_deaths", [0.25, 0.5, 0.75])
+    return quantile_rows(_panel(spark, folder, "new_deaths"), "new_deaths", [0.25, 0.5, 0.75])
 
 
 def new_deaths_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Interquartile range and Tukey fences of daily new deaths."""
-    return iqr_fences(_panel(spark, folder), "new_deaths", keep_empty=True).select(
+    return iqr_fences(_panel(spark, folder, "new_deaths"), "new_deaths", keep_empty=True).select(
         "q1", "q3", "iqr", "lower", "upper")
 
 
 def new_deaths_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of new deaths before and after removing negative values."""
-    panel = _panel(spark, folder).select("new_deaths")
+    panel = _panel(spark, folder, "new_deaths").select("new_deaths")
     stages = panel.select(F.lit("before").alias("stage"), "new_deaths").unionByName(
         panel.filter(~negative_deaths()).select(F.lit("after").alias("stage"), "new_deaths"))
     return box_stats(stages, "new_deaths", by=["stage"])
@@ -219,18 +228,18 @@ def new_deaths_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_deaths_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Panel rows whose new deaths fall outside the panel-wide Tukey fences."""
-    panel = _panel(spark, folder).select("iso_code", "date", "new_deaths")
+    panel = _panel(spark, folder, "new_deaths").select("iso_code", "date", "new_deaths")
     return outlier_rows(panel, "new_deaths").select("iso_code", "date", "new_deaths")
 
 
 def new_deaths_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of daily new deaths."""
-    return histogram(_panel(spark, folder), "new_deaths", bins)
+    return histogram(_panel(spark, folder, "new_deaths"), "new_deaths", bins)
 
 
 def approx_box_stats(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Box statistics of new deaths from approximate quartiles; outliers counted exactly."""
-    panel = _panel(spark, folder).select("new_deaths").withColumn("_g", F.lit(0))
+    panel = _panel(spark, folder, "new_deaths").select("new_deaths").withColumn("_g", F.lit(0))
     q = approx_quantiles(panel, "new_deaths", [0.25, 0.5, 0.75], by=["_g"], accuracy=accuracy)
     _, lower, upper = fences_from(F.col("q")[0], F.col("q")[2])
     stats = q.select("_g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
@@ -247,7 +256,7 @@ def approx_box_stats(spark: SparkSession, folder: str, accuracy: int = 10_000) -
 
 def location_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Per location: Tukey fences of daily new cases and the outliers outside them."""
-    panel = _panel(spark, folder).select("iso_code", "new_cases")
+    panel = _panel(spark, folder, "new_cases").select("iso_code", "new_cases")
     fences = iqr_fences(panel, "new_cases", by=["iso_code"], keep_empty=True)
     x = F.col("new_cases")
     counts = panel.join(fences.select("iso_code", "lower", "upper"), "iso_code").groupBy("iso_code").agg(
@@ -259,18 +268,18 @@ def location_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- series -------------------------------------------------------------------------------------
 
-def _stepped(spark: SparkSession, folder: str) -> DataFrame:
-    return ordinal_series(_panel(spark, folder), ["iso_code"], ["date"])
+def _stepped(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return ordinal_series(_panel(spark, folder, *columns), ["iso_code"], ["date"])
 
 
 def ordinal_deaths_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's total deaths against a 0-based day step."""
-    return _stepped(spark, folder).select("iso_code", "step", "date", "total_deaths")
+    return _stepped(spark, folder, "total_deaths").select("iso_code", "step", "date", "total_deaths")
 
 
 def log_series(spark: SparkSession, folder: str) -> DataFrame:
     """Total cases and deaths by day step on linear and base-10 log scales."""
-    return _stepped(spark, folder).select(
+    return _stepped(spark, folder, "total_cases", "total_deaths").select(
         "iso_code", "step", "total_cases", "total_deaths",
         log10_positive("total_cases").alias("log_cases"),
         log10_positive("total_deaths").alias("log_deaths"))
@@ -278,12 +287,14 @@ def log_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_series(spark: SparkSession, folder: str) -> DataFrame:
     """New cases and total deaths on one day-step axis, in long form."""
-    return long_series(_stepped(spark, folder), ["iso_code", "step"], ["new_cases", "total_deaths"])
+    stepped = _stepped(spark, folder, "new_cases", "total_deaths")
+    return long_series(stepped, ["iso_code", "step"], ["new_cases", "total_deaths"])
 
 
 def growth_rate(spark: SparkSession, folder: str, window_days: int = 14) -> DataFrame:
     """Per location, the log-linear growth of total cases over its last days, and doubling time."""
-    panel = _panel(spark, folder).filter(~is_total_row()).select("iso_code", "date", "total_cases")
+    panel = _panel(spark, folder, "total_cases").filter(~is_total_row()).select(
+        "iso_code", "date", "total_cases")
     last = panel.groupBy("iso_code").agg(F.max("date").alias("last_date"))
     recent = panel.join(last, "iso_code").filter(
         F.col("date") >= F.date_sub(F.col("last_date"), window_days - 1)) \
@@ -305,7 +316,7 @@ def case_forecast(spark: SparkSession, folder: str, history_days: int = 28,
     last value. Output: iso_code, date, horizon (1..horizon_days),
     forecast_new_cases (>= 0), fit_points.
     """
-    panel = _panel(spark, folder).select("iso_code", "date", "new_cases")
+    panel = _panel(spark, folder, "new_cases").select("iso_code", "date", "new_cases")
     last = panel.groupBy("iso_code").agg(F.max("date").alias("_last"),
                                          F.max_by("new_cases", "date").alias("_last_value"))
     recent = panel.join(last, "iso_code").filter(

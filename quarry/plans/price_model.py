@@ -55,5 +55,5 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def price_model(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Train on a snapshot (default: the latest) and predict the price of each of its listings."""
-    view = snapshot_view(raw_listings(spark, folder), snapshot)
+    view = snapshot_view(raw_listings(spark, folder), snapshot, ["price", *CATEGORIES, *NUMERIC])
     return predict(fit(view), view)
