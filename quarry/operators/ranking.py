@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import shared_dir
+
 
 def order_spec(order: Sequence[tuple[str, bool]]) -> list[Column]:
     """(column, ascending) pairs as sort expressions, NULLs last either way."""
@@ -23,13 +25,12 @@ def sort_rows(df: DataFrame, order: Sequence[tuple[str, bool]], position: str |
               ) -> DataFrame:
     """Sort with NULLs last in both directions, optionally numbering rows 1..n.
 
-    The numbering is a global ``row_number``; it is exact and runs as one
-    range-partitioned sort followed by an ordered window.
+    The numbering uses ``global_position``, so no task holds all rows.
     """
     spec = order_spec(order)
     if position is None:
         return df.orderBy(*spec)
-    return df.withColumn(position, F.row_number().over(Window.orderBy(*spec)).cast("bigint"))
+    return global_position(df, order, position)
 
 
 _LOCAL_BITS = 33
@@ -42,13 +43,17 @@ def global_position(df: DataFrame, order: Sequence[tuple[str, bool]],
     The rows are range-partitioned and sorted once. Each row's place is the
     number of rows in earlier range partitions (a prefix sum over one count per
     partition, a table with as many rows as partitions) plus its place within
-    its own partition. ``order`` must be total (end with a unique column) so
-    that recomputing a lost partition yields the same numbers.
+    its own partition. ``order`` should be total (end with a unique column) so
+    the numbering is reproducible from run to run.
     """
     spec = order_spec(order)
+    # The partition id and in-partition index are materialized once in the
+    # shared checkpoint folder, so the sizes and the rows read the same
+    # numbering however often either is recomputed.
+    shared_dir(df.sparkSession)
     ranked = df.orderBy(*spec).select(
         "*", F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"))
+        F.monotonically_increasing_id().alias("_mono")).checkpoint(eager=True)
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
