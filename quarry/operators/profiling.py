@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.exprs import round_half_even
+from quarry.operators.stats import bracketed_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -91,22 +92,46 @@ def null_census(df: DataFrame, nan_as_null: bool = True) -> DataFrame:
 
 
 def describe(df: DataFrame, cols: Sequence[str] | None = None, digits: int | None = None,
-             by: Sequence[str] = (), column_label: str = "column_name") -> DataFrame:
+             by: Sequence[str] = (), column_label: str = "column_name",
+             quantiles: str = "percentile") -> DataFrame:
     """count, mean, std (sample), min, q25, q50, q75 and max of numeric columns.
 
     Quartiles are exact, linearly interpolated at position p*(n-1). ``digits``
     rounds every statistic half to even. One aggregate pass computes all
     columns; the result has one row per (by..., column).
+
+    ``quantiles='percentile'`` computes quartiles inside that pass (one entry
+    per distinct value per group in one task: right for counts, prices and
+    other columns with repeated values). ``quantiles='bracketed'`` computes
+    them with ``bracketed_quantiles`` on the unpivoted columns instead, for
+    near-unique columns (ids, coordinates) in large groups.
     """
     cols = list(cols or numeric_columns(df))
+    bracketed = quantiles == "bracketed"
     aggs = []
     for i, c in enumerate(cols):
         x = _q(c).cast("double")
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"),
                  F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"p{i}")]
+                 F.max(x).alias(f"hi{i}")]
+        if not bracketed:
+            aggs.append(F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"p{i}"))
     wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    if bracketed:
+        long = df.select(*by, F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_col"), _q(c).cast("double").alias("_x"))
+            for i, c in enumerate(cols)])))
+        q = bracketed_quantiles(long, "_x", QUARTILES, by=[*by, "_col"])
+        per_col = q.groupBy(*by).agg(F.map_from_entries(F.collect_list(
+            F.struct(F.col("_col"), F.col("q")))).alias("_qmap"))
+        if by:
+            wide = wide.join(per_col, list(by), "left")
+        else:
+            # Both sides are a single row.
+            wide = wide.withColumn("_g", F.lit(0)).join(
+                F.broadcast(per_col.withColumn("_g", F.lit(0))), "_g", "left").drop("_g")
+        for i in range(len(cols)):
+            wide = wide.withColumn(f"p{i}", F.col("_qmap")[i])
 
     def stat(e: Column) -> Column:
         e = e.cast("double")

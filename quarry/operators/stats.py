@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -114,3 +114,74 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             entries.append(F.struct(F.lit(cols[j]).alias("col_x"), F.lit(cols[i]).alias("col_y"),
                                     r.alias("corr"), n.alias("n")))
     return wide.select(F.inline(F.array(*entries)))
+
+
+def bracketed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
+                        accuracy: int = 10_000) -> DataFrame:
+    """Exact interpolated quantiles for columns with too many distinct values for one task.
+
+    Same output as ``exact_quantiles`` (groups with a value; n and ``q``), in
+    three passes that never gather a group's values:
+
+    1. per group, n and approximate values a_i, b_i at p_i -/+ 2/accuracy
+       (mergeable summaries), which bracket the two order statistics that
+       quantile i interpolates between;
+    2. per group, the exact count of values below each a_i (one aggregate);
+    3. only the values inside a bracket (about 4n/accuracy per quantile) are
+       counted per distinct value and ranked with a window, which yields the
+       exact order statistics.
+
+    A bracket can miss its order statistics in a tiny group; those groups fall
+    back to ``exact_quantiles`` (a weighted percentile over few values).
+    """
+    by = list(by)
+    keys = by or ["_all"]
+    k = len(probs)
+    delta = 2.0 / accuracy
+    edges = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
+    vals = df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    if not by:
+        vals = vals.withColumn("_all", F.lit(0))
+    wide = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.col("_v"), _probs(edges), accuracy).alias("_br"))
+    # One row per group; a global summary is one row.
+    joined = vals.join(F.broadcast(wide) if not by else wide, keys)
+    below = joined.groupBy(*keys).agg(
+        *[F.count_if(F.col("_v") < F.col("_br")[i]).alias(f"_b{i}") for i in range(k)])
+    in_bracket = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
+                          lambda i: (F.col("_br")[i] <= F.col("_v"))
+                          & (F.col("_v") <= F.col("_br")[i + k]))
+    inside = joined.select(*keys, "_v", F.explode(in_bracket).alias("_i"))
+    counted = inside.groupBy(*keys, "_i", "_v").agg(F.count(F.lit(1)).alias("_w"))
+    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    counted = counted.withColumn("_cum", F.sum("_w").over(w))
+    targets = wide.join(below, keys).select(*keys, "n", F.posexplode(F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), F.col(f"_b{i}").alias("below")) for i, p in enumerate(probs)
+    ])).alias("_i", "_t"))
+    pos = (F.col("n") - 1).cast("double") * F.col("_t.p")
+    targets = targets.select(*keys, "n", "_i", pos.alias("_pos"),
+                             F.floor(pos).cast("bigint").alias("_lo"),
+                             F.least(F.floor(pos) + 1, F.col("n") - 1).cast("bigint").alias("_hi"),
+                             F.col("_t.below").alias("_below"))
+    ranked = counted.join(targets, [*keys, "_i"])
+    start = F.col("_below") + F.col("_cum") - F.col("_w")
+    end = F.col("_below") + F.col("_cum") - 1
+    picks = ranked.groupBy(*keys, "_i", "n", "_pos", "_lo").agg(
+        F.max(F.when((start <= F.col("_lo")) & (F.col("_lo") <= end), F.col("_v"))).alias("_vlo"),
+        F.max(F.when((start <= F.col("_hi")) & (F.col("_hi") <= end), F.col("_v"))).alias("_vhi"))
+    full = targets.select(*keys, "_i").join(picks, [*keys, "_i"], "left")
+    # The same interpolation as Spark's exact percentile, so both agree to the bit.
+    lo = F.col("_lo").cast("double")
+    value = F.when(F.col("_pos") == lo, F.col("_vlo")).otherwise(
+        (lo + 1 - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - lo) * F.col("_vhi"))
+    per_group = full.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.count_if(F.col("_vlo").isNull() | F.col("_vhi").isNull()).alias("_missed"),
+        F.sort_array(F.collect_list(F.struct(F.col("_i"), value.alias("_q")))).alias("_qs"))
+    hits = per_group.filter(F.col("_missed") == 0).select(
+        *keys, F.col("n").cast("bigint").alias("n"), F.transform("_qs", lambda s: s["_q"]).alias("q"))
+    missed = per_group.filter(F.col("_missed") > 0).select(*keys)
+    fallback = exact_quantiles(vals.join(missed, keys, "left_semi"), "_v", probs, keys)
+    out = hits.unionByName(fallback.select(*keys, "n", "q"))
+    return out.drop("_all") if not by else out

@@ -151,7 +151,9 @@ def snapshot_null_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def listings_describe(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """count, mean, std, min, quartiles and max of every numeric column of a snapshot."""
-    return describe(_view(spark, folder, snapshot, *NUMERIC_COLUMNS), NUMERIC_COLUMNS)
+    # Ids and coordinates are near-unique, so quartiles use the bracketed method.
+    return describe(_view(spark, folder, snapshot, *NUMERIC_COLUMNS), NUMERIC_COLUMNS,
+                    quantiles="bracketed")
 
 
 def listings_corr_matrix(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:

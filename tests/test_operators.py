@@ -189,3 +189,27 @@ def test_describe_of_single_value_has_null_std(spark):
     empty = spark.createDataFrame([(None,)], "x double")
     e = describe(empty, ["x"]).collect()[0]
     assert e["count"] == 0 and e.mean is None and e.q25 is None and not math.isnan(e["count"])
+
+
+def test_bracketed_quantiles_equal_weighted_percentile(spark):
+    import random
+    rng = random.Random(3)
+    rows = [(f"g{i % 4 if i % 10 else 0}", float(rng.randint(0, 50000)) if i % 7 else float(i % 3))
+            for i in range(20000)]
+    rows += [("tiny", 1.0), ("tiny", 5.0), ("one", 2.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    from quarry.operators.stats import bracketed_quantiles
+    got = {r.g: (r.n, list(r.q)) for r in bracketed_quantiles(df, "x", probs, ["g"], accuracy=500).collect()}
+    ref = {r.g: (r.n, list(r.q)) for r in exact_quantiles(df, "x", probs, ["g"]).collect()}
+    assert got == ref
+    whole = bracketed_quantiles(df, "x", probs, accuracy=500).collect()[0]
+    assert list(whole.q) == list(exact_quantiles(df, "x", probs).collect()[0].q)
+
+
+def test_describe_bracketed_matches_percentile(spark):
+    df = spark.createDataFrame([(float(i % 97), float(i) * 1.5) for i in range(3000)] + [(None, 1.0)],
+                               "a double, b double")
+    one = sorted(tuple(r) for r in describe(df, ["a", "b"]).collect())
+    two = sorted(tuple(r) for r in describe(df, ["a", "b"], quantiles="bracketed").collect())
+    assert one == two
