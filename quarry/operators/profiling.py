@@ -121,7 +121,8 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, digits: int | Non
         long = df.select(*by, F.inline(F.array(*[
             F.struct(F.lit(i).alias("_col"), _q(c).cast("double").alias("_x"))
             for i, c in enumerate(cols)])))
-        q = bracketed_quantiles(long, "_x", QUARTILES, by=[*by, "_col"])
+        # Without ``by`` there is one group per column: a bounded, small table.
+        q = bracketed_quantiles(long, "_x", QUARTILES, by=[*by, "_col"], few_groups=not by)
         per_col = q.groupBy(*by).agg(F.map_from_entries(F.collect_list(
             F.struct(F.col("_col"), F.col("q")))).alias("_qmap"))
         if by:

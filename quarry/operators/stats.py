@@ -117,7 +117,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def bracketed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
-                        accuracy: int = 10_000) -> DataFrame:
+                        accuracy: int = 10_000, few_groups: bool = False) -> DataFrame:
     """Exact interpolated quantiles for columns with too many distinct values for one task.
 
     Same output as ``exact_quantiles`` (groups with a value; n and ``q``), in
@@ -133,6 +133,10 @@ def bracketed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Seq
 
     A bracket can miss its order statistics in a tiny group; those groups fall
     back to ``exact_quantiles`` (a weighted percentile over few values).
+
+    ``few_groups`` states that the groups are few (for example one per column
+    of a table), so the per-group summaries are broadcast to the rows instead
+    of shuffling the rows to their group.
     """
     by = list(by)
     keys = by or ["_all"]
@@ -145,8 +149,8 @@ def bracketed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Seq
     wide = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col("_v"), _probs(edges), accuracy).alias("_br"))
-    # One row per group; a global summary is one row.
-    joined = vals.join(F.broadcast(wide) if not by else wide, keys)
+    # One row per group: a single row without groups, or few rows when stated.
+    joined = vals.join(F.broadcast(wide) if (few_groups or not by) else wide, keys)
     below = joined.groupBy(*keys).agg(
         *[F.count_if(F.col("_v") < F.col("_br")[i]).alias(f"_b{i}") for i in range(k)])
     in_bracket = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),

@@ -271,3 +271,18 @@ def gap_imputation(spark: SparkSession, folder: str) -> DataFrame:
               .otherwise(F.lit("not_started")))
     return filled.select("cisp", "vano", "mes", "measure", value.alias("value"),
                          (missing & value.isNotNull()).alias("imputed"), method.alias("method"))
+
+
+def area_share_of_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's intentional homicides as a percentage of the state-wide total of that month.
+
+    The state total is the month's sum over areas (joined back on the month,
+    one row per month); the share is rounded to 2 decimals, half to even, and
+    NULL when the month's total is 0.
+    """
+    monthly = _monthly(spark, folder, "hom_doloso").select("cisp", "vano", "mes", "hom_doloso")
+    totals = monthly.groupBy("vano", "mes").agg(sum_or_zero("hom_doloso").cast("bigint").alias("state_total"))
+    joined = monthly.join(totals, ["vano", "mes"])
+    return joined.select("cisp", "vano", "mes", "hom_doloso", "state_total",
+                         round_half_even(ratio("hom_doloso", "state_total", percent=True), 2)
+                         .alias("share_pct"))

@@ -143,3 +143,12 @@ FROM k WHERE np > 0 AND nf > 0
 """
 
 STREAM_MONTHLY_LOAD_SQL = f"WITH {MONTHLY_VIEW_CTE} SELECT cisp, vano, mes, hom_doloso, fase FROM monthly"
+
+AREA_SHARE_OF_STATE_SQL = f"""
+WITH {MONTHLY_VIEW_CTE},
+tot AS (SELECT vano, mes, coalesce(sum(hom_doloso), 0)::BIGINT AS state_total FROM monthly GROUP BY vano, mes)
+SELECT m.cisp, m.vano, m.mes, m.hom_doloso, t.state_total,
+       CASE WHEN t.state_total <> 0 THEN {_round_even('100.0 * m.hom_doloso / t.state_total', 2)} END
+           AS share_pct
+FROM monthly m JOIN tot t USING (vano, mes)
+"""

@@ -40,8 +40,10 @@ def snapshot_load(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Write the clean table, one folder per snapshot, and read it back."""
     out_dir = out_dir or new_run_dir(spark, "listings_clean")
     clean = clean_snapshots(raw_listings(spark, folder))
-    clean.repartition("snapshot_date").write.mode("errorifexists").partitionBy("snapshot_date") \
-        .parquet(out_dir)
+    # Sorting each task's rows by snapshot lets the writer keep one file open at a
+    # time; a repartition by snapshot would put a whole snapshot in one task.
+    clean.sortWithinPartitions("snapshot_date").write.mode("errorifexists") \
+        .partitionBy("snapshot_date").parquet(out_dir)
     back = spark.read.parquet(out_dir).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
     return back.select(*CLEAN_COLUMNS)
 

@@ -9,7 +9,7 @@ instead of running after a full read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.exprs import ratio, whole_days
@@ -340,3 +340,32 @@ def write_validated(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     clean.write.mode("errorifexists").partitionBy("snapshot_date").parquet(paths["clean"])
     quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
+
+
+def host_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts entering, leaving and staying between consecutive snapshots.
+
+    Per snapshot after the first: hosts = distinct hosts with a listing in it,
+    new_hosts = those absent from the previous snapshot, gone_hosts = hosts of
+    the previous snapshot absent from this one, kept_hosts = hosts in both.
+    The (snapshot, host) pairs are distinct per snapshot; the snapshot order is
+    a window over the distinct snapshot dates only (a few dozen rows).
+    """
+    hosts = per_listing_snapshot(raw_listings(spark, folder), ["host_id"]).select(
+        "snapshot_date", "host_id").distinct()
+    order = hosts.select("snapshot_date").distinct().withColumn(
+        "previous", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
+    cur = hosts.join(order, "snapshot_date")
+    prev = hosts.select(F.col("snapshot_date").alias("previous"), "host_id", F.lit(True).alias("_was"))
+    now = cur.join(prev, ["previous", "host_id"], "left")
+    per_now = now.groupBy("snapshot_date", "previous").agg(
+        F.count(F.lit(1)).cast("bigint").alias("hosts"),
+        F.count_if(F.col("_was").isNull()).cast("bigint").alias("new_hosts"),
+        F.count_if(F.col("_was").isNotNull()).cast("bigint").alias("kept_hosts"))
+    before = order.join(hosts.groupBy(F.col("snapshot_date").alias("previous")).agg(
+        F.count(F.lit(1)).alias("_prev_hosts")), "previous")
+    out = per_now.filter(F.col("previous").isNotNull()).join(
+        before.select("snapshot_date", "_prev_hosts"), "snapshot_date")
+    return out.select("snapshot_date", "previous", "hosts", "new_hosts",
+                      (F.col("_prev_hosts") - F.col("kept_hosts")).cast("bigint").alias("gone_hosts"),
+                      "kept_hosts")

@@ -270,3 +270,23 @@ WITH {PER_SNAPSHOT_CTE}
 SELECT snapshot_date, neighbourhood_group, count(*)::BIGINT AS listings
 FROM per_snap GROUP BY snapshot_date, neighbourhood_group
 """
+
+HOST_CHURN_SQL = f"""
+WITH {PER_SNAPSHOT_CTE},
+hosts AS (SELECT DISTINCT snapshot_date, host_id FROM per_snap),
+ord AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous
+        FROM (SELECT DISTINCT snapshot_date FROM hosts)),
+cnt AS (SELECT snapshot_date, count(*) AS n FROM hosts GROUP BY snapshot_date)
+SELECT o.snapshot_date, o.previous, c.n::BIGINT AS hosts,
+       (SELECT count(*) FROM hosts h WHERE h.snapshot_date = o.snapshot_date
+          AND h.host_id NOT IN (SELECT host_id FROM hosts p WHERE p.snapshot_date = o.previous))::BIGINT
+           AS new_hosts,
+       (SELECT count(*) FROM hosts p WHERE p.snapshot_date = o.previous
+          AND p.host_id NOT IN (SELECT host_id FROM hosts h WHERE h.snapshot_date = o.snapshot_date))::BIGINT
+           AS gone_hosts,
+       (SELECT count(*) FROM hosts h WHERE h.snapshot_date = o.snapshot_date
+          AND h.host_id IN (SELECT host_id FROM hosts p WHERE p.snapshot_date = o.previous))::BIGINT
+           AS kept_hosts
+FROM ord o JOIN cnt c USING (snapshot_date)
+WHERE o.previous IS NOT NULL
+"""

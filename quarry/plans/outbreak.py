@@ -333,3 +333,17 @@ def case_forecast(spark: SparkSession, folder: str, history_days: int = 28,
     return ahead.select("iso_code", day.alias("date"), F.col("horizon").cast("int"),
                         F.greatest(value, F.lit(0.0)).alias("forecast_new_cases"), "fit_points")
 
+
+
+def weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and ISO week (starting Monday): days reported and summed new cases and deaths.
+
+    Sums skip missing days and are NULL when every day of the week is missing;
+    negative corrections are kept, so a week's sum is the net change.
+    """
+    panel = _panel(spark, folder, "new_cases", "new_deaths")
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    return panel.groupBy("iso_code", week.alias("week_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_deaths").alias("new_deaths"))

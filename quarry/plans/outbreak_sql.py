@@ -206,3 +206,10 @@ WITH {PANEL_CTE}
 SELECT date, count(*)::BIGINT AS locations, sum(new_cases) AS new_cases
 FROM panel WHERE NOT starts_with(iso_code, 'AGG_') GROUP BY date
 """
+
+WEEKLY_ROLLUP_SQL = f"""
+WITH {PANEL_CTE}
+SELECT iso_code, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*)::BIGINT AS days,
+       sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths
+FROM panel GROUP BY iso_code, date_trunc('week', date)
+"""

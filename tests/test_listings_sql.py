@@ -37,6 +37,7 @@ CASES = [
     (listing_tables.snapshot_load, S.SNAPSHOT_LOAD_SQL),
     (listing_tables.current_upsert, S.CURRENT_UPSERT_SQL),
     (streams.listings_stream_counts, S.STREAM_SNAPSHOT_COUNTS_SQL),
+    (listings.host_churn, S.HOST_CHURN_SQL),
 ]
 
 
