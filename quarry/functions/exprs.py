@@ -87,3 +87,13 @@ def parse_double(c: str | Column) -> Column:
     """Text that is a plain decimal number, as double; else NULL."""
     c = col(c)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+
+
+def parse_timestamp(c: str | Column, fmt: str | None = None) -> Column:
+    """Text as a zone-less timestamp; an unparseable value raises (ANSI casting).
+
+    ``fmt`` is a Spark datetime pattern; without it ISO text is cast directly.
+    Use ``strict_iso_date`` to turn bad dates into NULL instead of failing.
+    """
+    c = col(c)
+    return F.to_timestamp_ntz(c, F.lit(fmt)) if fmt else c.cast("timestamp_ntz")

@@ -115,3 +115,29 @@ def first_occurrence(df: DataFrame, time: str, col: str, by: Sequence[str],
                      name: str = "first_time") -> DataFrame:
     """Per group, the earliest ``time`` with ``col`` > 0 (NULL when none)."""
     return df.groupBy(*by).agg(F.min(F.when(F.col(col) > 0, F.col(time))).alias(name))
+
+
+def ranked_slice(df: DataFrame, order: Sequence[tuple[str, bool]], start: int, stop: int,
+                 position: str = "position") -> DataFrame:
+    """Rows at 0-based positions start..stop-1 of the ordering, numbered start+1..stop.
+
+    Skipping leading rows by position (for example a total row that sorts
+    first) is a ``TakeOrderedAndProject`` with an offset: each task keeps only
+    its best ``stop`` rows.
+    """
+    return top_k(df, order, stop - start, rank=position, offset=start)
+
+
+def snapshot_top_k(df: DataFrame, time: str, entity: str, col: str, k: int, at=None,
+                   exclude: Sequence = (), rank: str = "rank") -> DataFrame:
+    """The k entities with the largest ``col`` at one time (default: the latest), ties by entity.
+
+    ``exclude`` lists entity values left out (such as total rows). The latest
+    time is found first as a single value, so the time filter reaches the scan.
+    """
+    if at is None:
+        at = df.agg(F.max(time)).first()[0]
+    rows = df.filter(F.col(time) == F.lit(at))
+    if exclude:
+        rows = rows.filter(~F.col(entity).isin(*exclude))
+    return top_k(rows, [(col, False), (entity, True)], k, rank=rank)

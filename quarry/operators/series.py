@@ -62,3 +62,16 @@ def onset_lag(df: DataFrame, time: str, start_col: str, end_col: str, by: Sequen
     end = F.col("first_end").cast("timestamp_ntz")
     lag = F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(86_400_000_000)).cast("bigint")
     return out.withColumn("lag_days", lag)
+
+
+def log_series(df: DataFrame, time: str, cols: Sequence[str], by: Sequence[str],
+               step: str = "step") -> DataFrame:
+    """Each entity's measures against a 0-based step, with base-10 logs (NULL unless > 0)."""
+    stepped = ordinal_series(df, by, [time], step)
+    return stepped.select(*by, step, *cols, *[log10_positive(c).alias(f"log_{c}") for c in cols])
+
+
+def aligned_series(df: DataFrame, time: str, cols: Sequence[str], by: Sequence[str],
+                   step: str = "step") -> DataFrame:
+    """Several measures of each entity on one step axis, long form (by..., step, series, value)."""
+    return long_series(ordinal_series(df, by, [time], step), [*by, step], cols)

@@ -51,6 +51,14 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
+def quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
+              approx: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """Per group: n and ``q``, exact (interpolated) or, with ``approx``, within rank error n/accuracy."""
+    if approx:
+        return approx_quantiles(df, col, probs, by, accuracy)
+    return exact_quantiles(df, col, probs, by)
+
+
 def quantile_rows(df: DataFrame, col: str, probs: Sequence[float],
                   by: Sequence[str] = ()) -> DataFrame:
     """Long form of exact quantiles: one row per (by..., p) with ``value``."""

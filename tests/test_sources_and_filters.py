@@ -79,3 +79,34 @@ def test_onset_lag_floors_and_signs(spark):
                                "k string, day date, cases double, deaths double")
     got = {r.k: r.lag_days for r in onset_lag(df, "day", "cases", "deaths", ["k"]).collect()}
     assert got == {"a": 6, "b": -3, "c": None}
+
+
+def test_snapshot_top_k_and_ranked_slice(spark):
+    from quarry.operators.ranking import ranked_slice, snapshot_top_k
+    rows = [("W", 1, 100.0), ("a", 1, 5.0), ("b", 1, 7.0), ("a", 2, 9.0), ("b", 2, 8.0),
+            ("c", 2, None), ("W", 2, 200.0)]
+    df = spark.createDataFrame(rows, "e string, t int, v double")
+    got = [(r["rank"], r.e) for r in snapshot_top_k(df, "t", "e", "v", 2, exclude=["W"]).collect()]
+    assert got == [(1, "a"), (2, "b")]
+    latest = df.filter("t = 2")
+    sliced = [(r.position, r.e) for r in ranked_slice(latest, [("v", False), ("e", True)], 1, 4).collect()]
+    assert sliced == [(2, "a"), (3, "b"), (4, "c")]
+
+
+def test_log_and_aligned_series(spark):
+    from quarry.operators.series import aligned_series, log_series
+    df = spark.createDataFrame([("x", 3, 100.0), ("x", 1, 0.0), ("x", 2, None)], "k string, t int, v double")
+    got = [(r.step, r.v, r.log_v) for r in log_series(df, "t", ["v"], ["k"]).orderBy("step").collect()]
+    assert got == [(0, 0.0, None), (1, None, None), (2, 100.0, 2.0)]
+    long = aligned_series(df, "t", ["v"], ["k"]).orderBy("step").collect()
+    assert [(r.step, r.series, r.value) for r in long] == [(0, "v", 0.0), (1, "v", None), (2, "v", 100.0)]
+
+
+def test_parse_timestamp_and_quantiles_switch(spark):
+    from quarry.functions.exprs import parse_timestamp
+    from quarry.operators.stats import quantiles
+    df = spark.createDataFrame([("2020-01-02 03:04:05", 1.0), ("2020-01-03 00:00:00", 2.0)], "s string, x double")
+    ts = [r.t for r in df.select(parse_timestamp("s").alias("t")).collect()]
+    assert ts[0] == dt.datetime(2020, 1, 2, 3, 4, 5)
+    assert list(quantiles(df, "x", [0.5]).collect()[0].q) == [1.5]
+    assert list(quantiles(df, "x", [0.5], approx=True).collect()[0].q)[0] in (1.0, 2.0)
