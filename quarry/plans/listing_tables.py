@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.exprs import strict_iso_date
-from quarry.operators.dedup import latest_per_key
 from quarry.plans.listings import per_listing_snapshot, raw_listings
 from quarry.session import new_run_dir
 
@@ -64,9 +63,12 @@ def merge_into_current(current: DataFrame | None, entries: DataFrame) -> DataFra
     same table as merging them one at a time.
     """
     both = entries if current is None else current.unionByName(entries)
-    latest = latest_per_key(both.select("id", *CURRENT_VALUES, "last_seen"), ["id"], "last_seen")
-    span = both.groupBy("id").agg(F.min("first_seen").alias("first_seen"))
-    return latest.join(span, "id").select("id", *CURRENT_VALUES, "first_seen", "last_seen")
+    # One aggregate per id: the newest row's values and the widest span.
+    merged = both.groupBy("id").agg(
+        F.max_by(F.struct(*CURRENT_VALUES), "last_seen").alias("_row"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    return merged.select("id", *[F.col(f"_row.{c}").alias(c) for c in CURRENT_VALUES],
+                         "first_seen", "last_seen")
 
 
 def with_active(current: DataFrame) -> DataFrame:
