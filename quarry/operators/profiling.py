@@ -97,56 +97,44 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, digits: int | Non
     """count, mean, std (sample), min, q25, q50, q75 and max of numeric columns.
 
     Quartiles are exact, linearly interpolated at position p*(n-1). ``digits``
-    rounds every statistic half to even. One aggregate pass computes all
-    columns; the result has one row per (by..., column).
-
-    ``quantiles='percentile'`` computes quartiles inside that pass (one entry
-    per distinct value per group in one task: right for counts, prices and
-    other columns with repeated values). ``quantiles='bracketed'`` computes
-    them with ``bracketed_quantiles`` on the unpivoted columns instead, for
-    near-unique columns (ids, coordinates) in large groups.
+    rounds every statistic half to even. The columns are unpivoted to
+    (by..., column, value) rows inside the scan's tasks and aggregated per
+    (by..., column): a narrow aggregate whatever the number of columns.
+
+    ``quantiles='percentile'`` computes quartiles in that aggregate (one entry
+    per distinct value per group, in one task: right for counts, prices and
+    other columns with repeated values). ``quantiles='bracketed'`` uses
+    ``bracketed_quantiles`` instead, for near-unique columns (ids,
+    coordinates) in large groups.
     """
     cols = list(cols or numeric_columns(df))
-    bracketed = quantiles == "bracketed"
-    aggs = []
-    for i, c in enumerate(cols):
-        x = _q(c).cast("double")
-        aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}")]
-        if not bracketed:
-            aggs.append(F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"p{i}"))
-    wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    if bracketed:
-        long = df.select(*by, F.inline(F.array(*[
-            F.struct(F.lit(i).alias("_col"), _q(c).cast("double").alias("_x"))
-            for i, c in enumerate(cols)])))
+    by = list(by)
+    long = df.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_col"), _q(c).cast("double").alias("_x"))
+        for i, c in enumerate(cols)])))
+    x = F.col("_x")
+    aggs = [F.count(x).alias("_n"), F.avg(x).alias("_mean"), F.stddev_samp(x).alias("_std"),
+            F.min(x).alias("_min"), F.max(x).alias("_max")]
+    keys = [*by, "_col"]
+    if quantiles == "bracketed":
+        stats = long.groupBy(*keys).agg(*aggs)
         # Without ``by`` there is one group per column: a bounded, small table.
-        q = bracketed_quantiles(long, "_x", QUARTILES, by=[*by, "_col"], few_groups=not by)
-        per_col = q.groupBy(*by).agg(F.map_from_entries(F.collect_list(
-            F.struct(F.col("_col"), F.col("q")))).alias("_qmap"))
-        if by:
-            wide = wide.join(per_col, list(by), "left")
-        else:
-            # Both sides are a single row.
-            wide = wide.withColumn("_g", F.lit(0)).join(
-                F.broadcast(per_col.withColumn("_g", F.lit(0))), "_g", "left").drop("_g")
-        for i in range(len(cols)):
-            wide = wide.withColumn(f"p{i}", F.col("_qmap")[i])
+        q = bracketed_quantiles(long, "_x", QUARTILES, by=keys, few_groups=not by)
+        stats = stats.join(q.select(*keys, F.col("q").alias("_q")), keys, "left")
+    else:
+        aggs.append(F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"))
+        stats = long.groupBy(*keys).agg(*aggs)
 
     def stat(e: Column) -> Column:
         e = e.cast("double")
         return round_half_even(e, digits) if digits is not None else e
 
-    entries = F.array(*[F.struct(
-        F.lit(c).alias(column_label),
-        F.col(f"c{i}").cast("bigint").alias("count"),
-        stat(F.col(f"m{i}")).alias("mean"),
-        stat(F.col(f"s{i}")).alias("std"),
-        stat(F.col(f"lo{i}")).alias("min"),
-        stat(F.col(f"p{i}")[0]).alias("q25"),
-        stat(F.col(f"p{i}")[1]).alias("q50"),
-        stat(F.col(f"p{i}")[2]).alias("q75"),
-        stat(F.col(f"hi{i}")).alias("max"),
-    ) for i, c in enumerate(cols)])
-    return wide.select(*[F.col(b) for b in by], F.inline(entries))
+    names = F.array(*[F.lit(c) for c in cols])
+    return stats.select(
+        *[F.col(b) for b in by],
+        F.element_at(names, F.col("_col") + 1).alias(column_label),
+        F.col("_n").cast("bigint").alias("count"),
+        stat(F.col("_mean")).alias("mean"), stat(F.col("_std")).alias("std"),
+        stat(F.col("_min")).alias("min"),
+        stat(F.col("_q")[0]).alias("q25"), stat(F.col("_q")[1]).alias("q50"),
+        stat(F.col("_q")[2]).alias("q75"), stat(F.col("_max")).alias("max"))

@@ -88,40 +88,35 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     One row per ordered pair (col_x, col_y), diagonal included: n is the
     number of rows where both are non-null, corr the coefficient over exactly
-    those rows, NULL when n < 2 or either column is constant there. Only the
-    upper triangle is aggregated (one pass); the lower half mirrors it.
+    those rows, NULL when n < 2 or either column is constant there.
+
+    Each row is unpivoted to one (pair, x, y) row per pair of the upper
+    triangle and aggregated by pair. The unpivot and the partial aggregate run
+    in the same task, so only one small buffer per pair reaches the shuffle,
+    and the aggregate stays narrow enough for whole-stage code generation
+    (one wide aggregate of every pair is not). The lower half mirrors it.
     """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x = F.col(a).cast("double")
-            y = F.col(b).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            xs, ys = F.when(both, x), F.when(both, y)
-            tag = f"{i}_{j}"
-            aggs += [F.count_if(both).alias(f"n{tag}"),
-                     F.covar_samp(xs, ys).alias(f"cv{tag}"),
-                     F.stddev_samp(xs).alias(f"sx{tag}"),
-                     F.stddev_samp(ys).alias(f"sy{tag}")]
-            pairs.append((i, j))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        tag = f"{i}_{j}"
-        n = F.col(f"n{tag}").cast("bigint")
-        r = F.when(n >= 2, F.try_divide(F.col(f"cv{tag}"),
-                                        F.col(f"sx{tag}") * F.col(f"sy{tag}")))
-        # Rounding can push |r| a hair past 1; clamp to the valid range.
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        entries.append(F.struct(F.lit(cols[i]).alias("col_x"), F.lit(cols[j]).alias("col_y"),
-                                r.alias("corr"), n.alias("n")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("col_x"), F.lit(cols[i]).alias("col_y"),
-                                    r.alias("corr"), n.alias("n")))
-    return wide.select(F.inline(F.array(*entries)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"),
+                 F.col(cols[i]).cast("double").alias("_x"), F.col(cols[j]).cast("double").alias("_y"))
+        for i, j in pairs])))
+    both = F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    xs, ys = F.when(both, F.col("_x")), F.when(both, F.col("_y"))
+    stats = long.groupBy("_i", "_j").agg(
+        F.count_if(both).cast("bigint").alias("n"), F.covar_samp(xs, ys).alias("_cv"),
+        F.stddev_samp(xs).alias("_sx"), F.stddev_samp(ys).alias("_sy"))
+    r = F.when(F.col("n") >= 2, F.try_divide(F.col("_cv"), F.col("_sx") * F.col("_sy")))
+    # Rounding can push |r| a hair past 1; clamp to the valid range.
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    names = F.array(*[F.lit(c) for c in cols])
+    upper = stats.select("_i", "_j", r.alias("corr"), "n")
+    lower = upper.filter(F.col("_i") != F.col("_j")).select(
+        F.col("_j").alias("_i"), F.col("_i").alias("_j"), "corr", "n")
+    both_halves = upper.unionByName(lower)
+    return both_halves.select(F.element_at(names, F.col("_i") + 1).alias("col_x"),
+                              F.element_at(names, F.col("_j") + 1).alias("col_y"), "corr", "n")
 
 
 def bracketed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
