@@ -124,15 +124,16 @@ def bracketed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Seq
     """Exact interpolated quantiles for columns with too many distinct values for one task.
 
     Same output as ``exact_quantiles`` (groups with a value; n and ``q``), in
-    three passes that never gather a group's values:
+    passes that never gather a group's values:
 
     1. per group, n and approximate values a_i, b_i at p_i -/+ 2/accuracy
        (mergeable summaries), which bracket the two order statistics that
        quantile i interpolates between;
-    2. per group, the exact count of values below each a_i (one aggregate);
-    3. only the values inside a bracket (about 4n/accuracy per quantile) are
-       counted per distinct value and ranked with a window, which yields the
-       exact order statistics.
+    2. every value is tagged, per quantile, as below its bracket (counted
+       only), inside it (kept) or above it (dropped), and the tags are counted
+       per distinct value, map-side first;
+    3. a window over each bracket's distinct values (about 4n/accuracy of
+       them, after the one "below" entry) turns the counts into exact ranks.
 
     A bracket can miss its order statistics in a tiny group; those groups fall
     back to ``exact_quantiles`` (a weighted percentile over few values).
@@ -154,41 +155,41 @@ def bracketed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Seq
         F.percentile_approx(F.col("_v"), _probs(edges), accuracy).alias("_br"))
     # One row per group: a single row without groups, or few rows when stated.
     joined = vals.join(F.broadcast(wide) if (few_groups or not by) else wide, keys)
-    below = joined.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col("_br")[i]).alias(f"_b{i}") for i in range(k)])
-    in_bracket = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
-                          lambda i: (F.col("_br")[i] <= F.col("_v"))
-                          & (F.col("_v") <= F.col("_br")[i + k]))
-    inside = joined.select(*keys, "_v", F.explode(in_bracket).alias("_i"))
-    counted = inside.groupBy(*keys, "_i", "_v").agg(F.count(F.lit(1)).alias("_w"))
-    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    counted = counted.withColumn("_cum", F.sum("_w").over(w))
-    targets = wide.join(below, keys).select(*keys, "n", F.posexplode(F.array(*[
-        F.struct(F.lit(float(p)).alias("p"), F.col(f"_b{i}").alias("below")) for i, p in enumerate(probs)
-    ])).alias("_i", "_t"))
-    pos = (F.col("n") - 1).cast("double") * F.col("_t.p")
-    targets = targets.select(*keys, "n", "_i", pos.alias("_pos"),
-                             F.floor(pos).cast("bigint").alias("_lo"),
-                             F.least(F.floor(pos) + 1, F.col("n") - 1).cast("bigint").alias("_hi"),
-                             F.col("_t.below").alias("_below"))
-    ranked = counted.join(targets, [*keys, "_i"])
-    start = F.col("_below") + F.col("_cum") - F.col("_w")
-    end = F.col("_below") + F.col("_cum") - 1
-    picks = ranked.groupBy(*keys, "_i", "n", "_pos", "_lo").agg(
-        F.max(F.when((start <= F.col("_lo")) & (F.col("_lo") <= end), F.col("_v"))).alias("_vlo"),
-        F.max(F.when((start <= F.col("_hi")) & (F.col("_hi") <= end), F.col("_v"))).alias("_vhi"))
-    full = targets.select(*keys, "_i").join(picks, [*keys, "_i"], "left")
+    v = F.col("_v")
+    tags = F.filter(F.array(*[
+        F.struct(F.lit(i).alias("i"),
+                 F.when(v < F.col("_br")[i], F.lit(None)).otherwise(v).alias("v"),
+                 (v <= F.col("_br")[i + k]).alias("keep"))
+        for i in range(k)]), lambda t: t["keep"])
+    tagged = joined.select(*keys, F.inline(tags)).drop("keep")
+    counted = tagged.groupBy(*keys, F.col("i").alias("_i"), F.col("v").alias("_val")).agg(
+        F.count(F.lit(1)).alias("_w"))
+    # The "below" entry (a NULL value) sorts first, so the running count of a
+    # value is one past its last 0-based rank in the whole group.
+    w = Window.partitionBy(*keys, "_i").orderBy(F.col("_val").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    counted = counted.withColumn("_cum", F.sum("_w").over(w)).filter(F.col("_val").isNotNull())
+    sizes = wide.select(*keys, "n")
+    ranked = counted.join(F.broadcast(sizes) if (few_groups or not by) else sizes, keys)
+    pos = (F.col("n") - 1).cast("double") * F.element_at(_probs(probs), F.col("_i") + 1)
+    lo = F.floor(pos)
+    hi = F.least(lo + 1, F.col("n") - 1)
+    start, end = F.col("_cum") - F.col("_w"), F.col("_cum") - 1
+    picks = ranked.withColumn("_pos", pos).groupBy(*keys, "_i", "n", "_pos").agg(
+        F.max(F.when((start <= lo) & (lo <= end), F.col("_val"))).alias("_vlo"),
+        F.max(F.when((start <= hi) & (hi <= end), F.col("_val"))).alias("_vhi"))
     # The same interpolation as Spark's exact percentile, so both agree to the bit.
-    lo = F.col("_lo").cast("double")
-    value = F.when(F.col("_pos") == lo, F.col("_vlo")).otherwise(
-        (lo + 1 - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - lo) * F.col("_vhi"))
-    per_group = full.groupBy(*keys).agg(
-        F.max("n").alias("n"),
+    low = F.floor(F.col("_pos"))
+    value = F.when(F.col("_pos") == low, F.col("_vlo")).otherwise(
+        (low + 1 - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - low) * F.col("_vhi"))
+    per_group = picks.groupBy(*keys).agg(
+        F.max("n").alias("n"), F.count(F.lit(1)).alias("_found"),
         F.count_if(F.col("_vlo").isNull() | F.col("_vhi").isNull()).alias("_missed"),
         F.sort_array(F.collect_list(F.struct(F.col("_i"), value.alias("_q")))).alias("_qs"))
-    hits = per_group.filter(F.col("_missed") == 0).select(
+    good = (F.col("_missed") == 0) & (F.col("_found") == k)
+    hits = per_group.filter(good).select(
         *keys, F.col("n").cast("bigint").alias("n"), F.transform("_qs", lambda s: s["_q"]).alias("q"))
-    missed = per_group.filter(F.col("_missed") > 0).select(*keys)
+    missed = wide.select(*keys).join(hits.select(*keys), keys, "left_anti")
     fallback = exact_quantiles(vals.join(missed, keys, "left_semi"), "_v", probs, keys)
     out = hits.unionByName(fallback.select(*keys, "n", "q"))
     return out.drop("_all") if not by else out
