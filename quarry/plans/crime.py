@@ -286,3 +286,16 @@ def area_share_of_state(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("cisp", "vano", "mes", "hom_doloso", "state_total",
                          round_half_even(ratio("hom_doloso", "state_total", percent=True), 2)
                          .alias("share_pct"))
+
+
+def municipality_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measure of the monthly view summed per municipality and month.
+
+    Sits between the police-area and the state levels: areas = police areas of
+    the municipality reporting that month; a measure is NULL only where every
+    area of the municipality is NULL.
+    """
+    monthly = _monthly(spark, folder, "munic", *MEASURES)
+    return monthly.groupBy("munic", "vano", "mes").agg(
+        F.count(F.lit(1)).cast("bigint").alias("areas"),
+        *[F.sum(m).cast("bigint").alias(m) for m in MEASURES])

@@ -152,3 +152,10 @@ SELECT m.cisp, m.vano, m.mes, m.hom_doloso, t.state_total,
            AS share_pct
 FROM monthly m JOIN tot t USING (vano, mes)
 """
+
+MUNICIPALITY_MONTHLY_SQL = f"""
+WITH {MONTHLY_VIEW_CTE}
+SELECT munic, vano, mes, count(*)::BIGINT AS areas, """ + ", ".join(
+    f"sum({m})::BIGINT AS {m}" for m in MEASURES) + """
+FROM monthly GROUP BY munic, vano, mes
+"""

@@ -347,3 +347,23 @@ def weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("days"),
         F.sum("new_cases").alias("new_cases"),
         F.sum("new_deaths").alias("new_deaths"))
+
+
+def continent_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly new cases per continent: the sum over its detail locations next to its total row.
+
+    Detail rows carry their continent; total rows are matched by location name
+    (a continent's total row is named after it). drift = published total minus
+    the detail sum, NULL when either side is missing.
+    """
+    panel = _panel(spark, folder, "continent", "location", "new_cases")
+    week = F.date_trunc("week", F.col("date")).cast("date").alias("week_start")
+    detail = panel.filter(~is_total_row() & F.col("continent").isNotNull()).groupBy(
+        F.col("continent"), week).agg(F.sum("new_cases").alias("detail_new_cases"),
+                                      F.count_distinct("iso_code").cast("bigint").alias("locations"))
+    totals = panel.filter(is_total_row()).groupBy(F.col("location").alias("continent"), week).agg(
+        F.sum("new_cases").alias("published_new_cases"))
+    joined = detail.join(totals, ["continent", "week_start"], "left")
+    return joined.select("continent", "week_start", "locations", "detail_new_cases",
+                         "published_new_cases",
+                         (F.col("published_new_cases") - F.col("detail_new_cases")).alias("drift"))

@@ -213,3 +213,17 @@ SELECT iso_code, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*):
        sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths
 FROM panel GROUP BY iso_code, date_trunc('week', date)
 """
+
+CONTINENT_WEEKLY_TOTALS_SQL = f"""
+WITH {PANEL_CTE},
+detail AS (SELECT continent, CAST(date_trunc('week', date) AS DATE) AS week_start,
+                  sum(new_cases) AS detail_new_cases, count(DISTINCT iso_code)::BIGINT AS locations
+           FROM panel WHERE NOT starts_with(iso_code, 'AGG_') AND continent IS NOT NULL
+           GROUP BY 1, 2),
+totals AS (SELECT location AS continent, CAST(date_trunc('week', date) AS DATE) AS week_start,
+                  sum(new_cases) AS published_new_cases
+           FROM panel WHERE starts_with(iso_code, 'AGG_') GROUP BY 1, 2)
+SELECT d.continent, d.week_start, d.locations, d.detail_new_cases, t.published_new_cases,
+       t.published_new_cases - d.detail_new_cases AS drift
+FROM detail d LEFT JOIN totals t USING (continent, week_start)
+"""
