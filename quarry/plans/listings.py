@@ -259,21 +259,24 @@ def distinct_hosts_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -
 # --- data quality ---------------------------------------------------------------------
 
 def duplicate_audit(spark: SparkSession, folder: str, late_days: int = 7) -> DataFrame:
-    """Per snapshot: exact repeats, re-scraped listings and late scrapes."""
-    raw = raw_listings(spark, folder)
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Per snapshot: exact repeats, re-scraped listings and late scrapes.
+
+    Rows equal in (id, scraped_at) are exact copies, so distinct rows are
+    distinct (id, scraped_at) pairs: the audit is three chained aggregates
+    on three key columns instead of a distinct over every column.
+    """
+    raw = raw_listings(spark, folder).select("snapshot_date", "id", "scraped_at")
+    scrapes = raw.groupBy("snapshot_date", "id", "scraped_at").agg(F.count(F.lit(1)).alias("_copies"))
     midnight = F.to_timestamp_ntz(F.col("snapshot_date"))
     late = whole_days(midnight, F.col("scraped_at")) >= F.lit(late_days)
-    per_snapshot = distinct.groupBy("snapshot_date").agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.count_if(late).cast("bigint").alias("late_rows"))
-    # Distinct rows sharing (id, scraped_at) are copies, so distinct rows per
-    # (snapshot, id) count its distinct scrape times.
-    rescraped = (distinct.groupBy("snapshot_date", "id").agg(F.count(F.lit(1)).alias("_scrapes"))
-                 .groupBy("snapshot_date")
-                 .agg(F.count_if(F.col("_scrapes") > 1).cast("bigint").alias("rescraped_ids")))
-    return per_snapshot.join(rescraped, "snapshot_date").select(
+    per_id = scrapes.groupBy("snapshot_date", "id").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_scrapes"),
+        F.count_if(late).alias("_late"))
+    per_snapshot = per_id.groupBy("snapshot_date").agg(
+        F.sum("_rows").cast("bigint").alias("rows"), F.sum("_scrapes").alias("_distinct"),
+        F.count_if(F.col("_scrapes") > 1).cast("bigint").alias("rescraped_ids"),
+        F.sum("_late").cast("bigint").alias("late_rows"))
+    return per_snapshot.select(
         "snapshot_date", "rows",
         (F.col("rows") - F.col("_distinct")).cast("bigint").alias("exact_repeats"),
         "rescraped_ids", "late_rows")

@@ -130,17 +130,20 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per location: rows, exact repeats, revised days and the longest revision delay."""
-    raw = raw_outbreak(spark, folder)
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_day = distinct.groupBy("iso_code", "date").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
-        F.count_distinct("reported_at").alias("_revs"),
+    """Per location: rows, exact repeats, revised days and the longest revision delay.
+
+    Rows equal in (iso_code, date, reported_at) are exact copies, so distinct
+    rows are distinct revisions: two chained aggregates on those keys.
+    """
+    raw = raw_outbreak(spark, folder).select("iso_code", "date", "reported_at")
+    revisions = raw.groupBy("iso_code", "date", "reported_at").agg(F.count(F.lit(1)).alias("_copies"))
+    per_day = revisions.groupBy("iso_code", "date").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_revs"),
         F.min("reported_at").alias("_first"), F.max("reported_at").alias("_last"))
     revised = F.col("_revs") > 1
     return per_day.groupBy("iso_code").agg(
         F.sum("_rows").cast("bigint").alias("rows"),
-        (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("exact_repeats"),
+        (F.sum("_rows") - F.sum("_revs")).cast("bigint").alias("exact_repeats"),
         F.count_if(revised).cast("bigint").alias("revised_days"),
         F.max(F.when(revised, whole_days("_first", "_last"))).cast("bigint").alias("max_delay_days"))
 

@@ -32,7 +32,7 @@ def features(view: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.col("price").cast("double"), F.lit(0.0))).alias("label"))
 
 
-def pipeline(trees: int = 24, depth: int = 8, seed: int = 7) -> Pipeline:
+def pipeline(trees: int = 20, depth: int = 7, seed: int = 7) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES],
                             outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep")
