@@ -6,6 +6,7 @@ import csv
 import io
 import math
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -136,7 +137,6 @@ def _brute_force_ingest(folder: str) -> set:
     files, records = _python_records(folder)
     files = files.sort_values(["received_at", "file_id"])
     kept = set(files.drop_duplicates("body", keep="first").file_id)
-    types = dict(landed.LISTING_SCHEMA)
     rows = set()
     for (fid, no), (header, fields) in records.items():
         if fid not in kept or len(fields) != len(header):
@@ -148,19 +148,14 @@ def _brute_force_ingest(folder: str) -> set:
             v = m.get(col)
             v = None if v is None or v in MISSING_TOKENS else v
             if v is not None and dtype == "bigint":
-                try:
-                    v = int(v) if v.lstrip("+-").isdigit() and v.strip() == v else None
-                except ValueError:
-                    v = None
+                v = int(v) if re.fullmatch(r"[+-]?[0-9]+", v) else None
                 ok = ok and v is not None and -2**63 <= v < 2**63
             elif v is not None and dtype == "double":
-                import re
                 v = float(v) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) else None
                 ok = ok and v is not None
             typed.append(v)
         if ok:
             rows.add((fid, no, *typed))
-    del types
     return rows
 
 
@@ -191,7 +186,6 @@ def test_type_inference_matches_brute_force(spark, name):
     files, records = _python_records(folder)
     files = files.sort_values(["received_at", "file_id"])
     kept = set(files.drop_duplicates("body", keep="first").file_id)
-    import re
     stats: dict[str, list[int]] = {}
     for (fid, _), (header, fields) in records.items():
         if fid not in kept:
@@ -310,3 +304,21 @@ def test_gap_imputation_fills_interior_gaps_linearly(spark):
         before, after = obs[obs.t < t].iloc[-1], obs[obs.t > t].iloc[0]
         expected = before[r.measure] + (after[r.measure] - before[r.measure]) * (t - before.t) / (after.t - before.t)
         assert r.value == pytest.approx(expected)
+
+
+def test_crime_stream_picks_up_a_later_delivery_without_duplicates(spark):
+    folder = _folder("sf0.01")
+    raw = crime.raw_crime(spark, folder)
+    landing = tempfile.mkdtemp(prefix="crime-landing-")
+    table = os.path.join(landing, "crime_monthly.parquet")
+    first, later = raw.filter(F.col("vano") < 2005), raw.filter(F.col("vano") >= 2005)
+    first.write.mode("errorifexists").parquet(table)
+    run_dir = tempfile.mkdtemp(prefix="crime-stream-")
+    before = streams.crime_stream_load(spark, landing, run_dir).count()
+    assert before == crime.monthly_view(first).count()
+    later.write.mode("append").parquet(table)
+    after = sorted(tuple(r) for r in streams.crime_stream_load(spark, landing, run_dir).collect())
+    expected = sorted(tuple(r) for r in crime.monthly_view(raw).select(
+        "cisp", "vano", "mes", "hom_doloso", "fase").collect())
+    assert after == expected
+    assert spark.read.parquet(f"{run_dir}/table").count() == raw.count()
