@@ -31,9 +31,16 @@ def _join_stats(df: DataFrame, stats: DataFrame, keys: list[str], global_: bool)
     return df.join(right, keys, "inner")
 
 
-def bin_index(x: Column, lo: Column, width: Column, bins: int) -> Column:
-    """Number of interior edges lo + i*width (i = 1..bins-1) that are <= x."""
-    terms = [F.when(lo + F.lit(i) * width <= x, F.lit(1)).otherwise(F.lit(0)) for i in range(1, bins)]
+def bin_edge(lo: Column, hi: Column, i: Column | int, bins: int) -> Column:
+    """Edge i of ``bins`` equal-width bins: lo + i*(hi - lo)/bins, evaluated left to right."""
+    i = F.lit(i) if isinstance(i, int) else i
+    return lo + i * (hi - lo) / F.lit(float(bins))
+
+
+def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """Number of interior edges (i = 1..bins-1) that are <= x."""
+    terms = [F.when(bin_edge(lo, hi, i, bins) <= x, F.lit(1)).otherwise(F.lit(0))
+             for i in range(1, bins)]
     if not terms:
         return F.lit(0)
     total = terms[0]
@@ -45,7 +52,7 @@ def bin_index(x: Column, lo: Column, width: Column, bins: int) -> Column:
 def histogram(df: DataFrame, col: str, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Equal-width histogram per group, empty bins included.
 
-    Edges are lo + i*((hi - lo)/bins) over the non-null min lo and max hi;
+    Edges are lo + i*(hi - lo)/bins over the non-null min lo and max hi;
     bins are half-open except the last; a constant column uses [v-0.5, v+0.5].
     A group with no non-null value gives no rows. Output: by..., bin, lower,
     upper, count.
@@ -57,18 +64,18 @@ def histogram(df: DataFrame, col: str, bins: int = 10, by: Sequence[str] = ()) -
     stats = raw.select(
         *keys,
         F.when(constant, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
-        F.when(constant, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+        F.when(constant, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
     binned = _join_stats(data, stats, keys, global_).select(
-        *keys, bin_index(F.col("_x"), F.col("_lo"), F.col("_w"), bins).alias("bin"))
+        *keys, bin_index(F.col("_x"), lo, hi, bins).alias("bin"))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = stats.select(*keys, "_lo", "_w",
+    grid = stats.select(*keys, "_lo", "_hi",
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counts, keys + ["bin"], "left").select(
         *[F.col(b) for b in by],
         F.col("bin").cast("int"),
-        (F.col("_lo") + F.col("bin") * F.col("_w")).alias("lower"),
-        (F.col("_lo") + (F.col("bin") + 1) * F.col("_w")).alias("upper"),
+        bin_edge(lo, hi, F.col("bin"), bins).alias("lower"),
+        bin_edge(lo, hi, F.col("bin") + 1, bins).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
     return out
 

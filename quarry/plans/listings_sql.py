@@ -87,13 +87,14 @@ def histogram_sql(source: str, value: str, bins: int, label: str | None = None)
     st AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
                   CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
            FROM vals HAVING count(*) > 0),
-    w AS (SELECT lo, (hi - lo) / {bins} AS w FROM st),
-    b AS (SELECT (SELECT count(*) FROM range(1, {bins}) e(i), w WHERE w.lo + e.i * w.w <= vals.x) AS bin
+    b AS (SELECT (SELECT count(*) FROM range(1, {bins}) e(i), st
+                  WHERE st.lo + e.i::DOUBLE * (st.hi - st.lo) / {bins} <= vals.x) AS bin
           FROM vals),
     c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
-    SELECT {lab}g.i::INTEGER AS bin, w.lo + g.i * w.w AS lower, w.lo + (g.i + 1) * w.w AS upper,
+    SELECT {lab}g.i::INTEGER AS bin, st.lo + g.i::DOUBLE * (st.hi - st.lo) / {bins} AS lower,
+           st.lo + (g.i + 1)::DOUBLE * (st.hi - st.lo) / {bins} AS upper,
            coalesce(c.n, 0)::BIGINT AS count
-    FROM w, range(0, {bins}) g(i) LEFT JOIN c ON c.bin = g.i)"""
+    FROM st, range(0, {bins}) g(i) LEFT JOIN c ON c.bin = g.i)"""
 
 
 HISTOGRAMS_SQL = f"WITH {SNAPSHOT_VIEW_CTE}\n" + "\nUNION ALL\n".join(
