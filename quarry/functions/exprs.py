@@ -37,9 +37,11 @@ def round_half_even(c: str | Column, digits: int) -> Column:
 
 
 def ratio(a: str | Column, b: str | Column, percent: bool = False) -> Column:
-    """``a / b`` (times 100 when ``percent``), NULL when ``b`` is 0 or NULL."""
-    r = F.try_divide(col(a).cast("double"), col(b).cast("double"))
-    return r * F.lit(100.0) if percent else r
+    """``a / b``, or ``100 * a / b`` (in that order) with ``percent``; NULL when ``b`` is 0 or NULL."""
+    num = col(a).cast("double")
+    if percent:
+        num = F.lit(100.0) * num
+    return F.try_divide(num, col(b).cast("double"))
 
 
 def is_missing(c: str | Column) -> Column:

@@ -125,5 +125,5 @@ def ratio_of_means(df: DataFrame, numerator: str, denominators: Sequence[str],
     denominator = F.lit(0.0)
     for c in denominators:
         denominator = denominator + F.col(f"mean_{c}")
-    return means.withColumn(name, round_half_even(ratio(f"mean_{numerator}", denominator, percent=True),
-                                                  digits))
+    rate = ratio(f"mean_{numerator}", denominator) * F.lit(100.0)
+    return means.withColumn(name, round_half_even(rate, digits))

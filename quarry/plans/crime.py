@@ -131,7 +131,8 @@ def vehicle_recovery_rate(spark: SparkSession, folder: str) -> DataFrame:
         round_half_even(F.avg("recuperacao_veiculos"), 3).alias("mean_recovered"),
         round_half_even(F.avg("roubo_veiculo"), 3).alias("mean_robbed"),
         round_half_even(F.avg("furto_veiculos"), 3).alias("mean_stolen"))
-    rate = ratio("mean_recovered", F.col("mean_robbed") + F.col("mean_stolen"), percent=True)
+    # recovered / (robbed + stolen) * 100, in that order.
+    rate = ratio("mean_recovered", F.col("mean_robbed") + F.col("mean_stolen")) * F.lit(100.0)
     return means.withColumn("rate_pct", round_half_even(rate, 2))
 
 
