@@ -19,7 +19,7 @@ from quarry.operators.distributions import histogram
 from quarry.operators.profiling import describe, null_census, null_profile
 from quarry.operators.series import ordinal_series
 from quarry.operators.stats import corr_matrix
-from quarry.session import new_run_dir
+from quarry.session import new_run_dir, read_written
 from quarry.sources.tables import read_table
 
 #: The 23 monthly counts, in table order.
@@ -89,7 +89,7 @@ def monthly_load(spark: SparkSession, folder: str, out_dir: str | None = None) -
     raw = raw_crime(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "crime_monthly")
     write_monthly(monthly_view(raw), out_dir)
-    return spark.read.parquet(out_dir).select(*raw.columns)
+    return read_written(spark, out_dir, raw.schema).select(*raw.columns)
 
 
 # --- state-wide series --------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.exprs import strict_iso_date
 from quarry.plans.listings import per_listing_snapshot, raw_listings
-from quarry.session import new_run_dir
+from quarry.session import new_run_dir, read_written
 
 CLEAN_COLUMNS = ["id", "name", "host_id", "host_name", "neighbourhood_group", "neighbourhood",
                  "latitude", "longitude", "room_type", "price", "minimum_nights",
@@ -43,8 +43,7 @@ def snapshot_load(spark: SparkSession, folder: str, out_dir: str | None = None)
     # time; a repartition by snapshot would put a whole snapshot in one task.
     clean.sortWithinPartitions("snapshot_date").write.mode("errorifexists") \
         .partitionBy("snapshot_date").parquet(out_dir)
-    back = spark.read.parquet(out_dir).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-    return back.select(*CLEAN_COLUMNS)
+    return read_written(spark, out_dir, clean.schema).select(*CLEAN_COLUMNS)
 
 
 # --- current state --------------------------------------------------------------------
@@ -102,13 +101,15 @@ def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def upsert_snapshots(spark: SparkSession, raw: DataFrame, table_dir: str,
-                     snapshots: list[str] | None = None) -> DataFrame:
+                     snapshots: list[str] | None = None, one_at_a_time: bool = True) -> DataFrame:
     """Merge snapshots in date order into the versioned current table at ``table_dir``.
 
     Version folders are named ``version=<snapshot_date>``; each holds the full
-    current table after merging that snapshot. Snapshots at or before the last
-    committed version are skipped (replaying one is a no-op), so a rerun after
-    a stop resumes with the next snapshot.
+    current table after merging up to that snapshot. Snapshots at or before
+    the last committed version are skipped (replaying one is a no-op), so a
+    rerun after a stop resumes with the next snapshot. With
+    ``one_at_a_time=False`` all pending snapshots are merged in one step, which
+    gives the same table.
     """
     view = per_listing_snapshot(raw, CURRENT_VALUES)
     if snapshots is None:
@@ -118,20 +119,26 @@ def upsert_snapshots(spark: SparkSession, raw: DataFrame, table_dir: str,
     versions = _committed_versions(spark, table_dir)
     done = versions[-1].split("=", 1)[1] if versions else None
     current = spark.read.parquet(f"{table_dir}/{versions[-1]}") if versions else None
-    for snapshot in sorted(dates):
-        if done is not None and snapshot <= done:
-            continue
-        entries = snapshot_rows(view.filter(F.col("snapshot_date") == F.lit(snapshot)))
+    pending = [d for d in sorted(dates) if done is None or d > done]
+    steps = [[d] for d in pending] if one_at_a_time else ([pending] if pending else [])
+    for step in steps:
+        entries = snapshot_rows(view.filter(F.col("snapshot_date").isin(*step)))
         merged = merge_into_current(current, entries)
-        target = f"{table_dir}/version={snapshot}"
+        target = f"{table_dir}/version={step[-1]}"
         merged.write.mode("errorifexists").parquet(target)
         current = spark.read.parquet(target)
-        done = snapshot
     if current is None:
         raise ValueError("no snapshot to merge")
     return with_active(current)
 
 
-def current_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state of every listing (id, latest values, first/last seen, active)."""
-    return current_state(spark, folder)
+def current_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert every snapshot into the versioned current table and return it.
+
+    A fresh table folder is used unless ``table_dir`` names one to resume.
+    Pending snapshots are merged in one step (the same table as one at a
+    time); each listing has its latest values, first and last snapshot seen,
+    and whether it is in the newest snapshot.
+    """
+    table_dir = table_dir or new_run_dir(spark, "listings_current")
+    return upsert_snapshots(spark, raw_listings(spark, folder), table_dir, one_at_a_time=False)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.exprs import ratio, whole_days
 from quarry.operators.aggregates import column_means, group_mean, value_counts, value_shares
@@ -20,6 +21,7 @@ from quarry.operators.profiling import describe, null_counts, null_profile
 from quarry.operators.ranking import global_position, top_groups
 from quarry.operators.sketches import heavy_hitters
 from quarry.operators.stats import approx_quantiles, corr_matrix
+from quarry.session import new_run_dir, read_written
 from quarry.sources.tables import read_table
 
 #: Numeric columns of a listing, in table order.
@@ -319,30 +321,55 @@ VALIDATION_COLUMNS = ["price", "availability_365", "latitude", "longitude", "nei
                       "neighbourhood_group", "number_of_reviews", "last_review"]
 
 
-def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations per (snapshot, rule) over the latest scrape of each listing and snapshot."""
-    view = per_listing_snapshot(raw_listings(spark, folder), VALIDATION_COLUMNS)
-    flagged = flag_violations(view, read_table(spark, folder, "neighbourhoods"))
+def violation_counts(flagged: DataFrame) -> DataFrame:
+    """Violations per (snapshot, rule) of rows carrying their broken ``rules``."""
     return (flagged.select("snapshot_date", F.explode("rules").alias("rule"))
             .groupBy("snapshot_date", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
 
 
-def split_valid(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows unchanged, quarantined rows with their rules)."""
-    clean = flagged.filter(F.size("rules") == 0).drop("rules")
-    quarantine = flagged.filter(F.size("rules") > 0)
-    return clean, quarantine
+def validation_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Split listing rows into clean rows and a quarantine, and count violations per rule.
+
+    Per (listing, snapshot) the latest scrape is checked. Clean rows are
+    written unchanged (partitioned by snapshot) and violating rows with their
+    rules to the quarantine, under a fresh folder unless ``out_dir`` is given;
+    the counts are read from the written quarantine.
+    """
+    out_dir = write_validated(spark, folder, out_dir or new_run_dir(spark, "listings_validation"))
+    return violation_counts(quarantined_rows(spark, out_dir))
+
 
+def write_validated(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Check every (listing, snapshot) row once and write it under ``out_dir``.
 
-def write_validated(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Write clean rows and the quarantine table (with rules) under ``out_dir``."""
+    One pass writes all rows partitioned by ``valid`` and snapshot: clean
+    rows under valid=true, quarantined rows (with their rules) under
+    valid=false. Read them with ``clean_rows`` and ``quarantined_rows``.
+    """
     view = per_listing_snapshot(raw_listings(spark, folder))
     flagged = flag_violations(view, read_table(spark, folder, "neighbourhoods"))
-    clean, quarantine = split_valid(flagged)
-    paths = {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine"}
-    clean.write.mode("errorifexists").partitionBy("snapshot_date").parquet(paths["clean"])
-    quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
-    return paths
+    flagged.withColumn("valid", F.size("rules") == 0).write.mode("errorifexists") \
+        .partitionBy("valid", "snapshot_date").parquet(out_dir)
+    return out_dir
+
+
+def _validated(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The validated table with its partition columns typed as written."""
+    data = [f for f in spark.read.parquet(out_dir).schema.fields
+            if f.name not in ("valid", "snapshot_date")]
+    schema = T.StructType([*data, T.StructField("valid", T.BooleanType()),
+                           T.StructField("snapshot_date", T.StringType())])
+    return read_written(spark, out_dir, schema)
+
+
+def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows that broke no rule, with their columns unchanged."""
+    return _validated(spark, out_dir).filter(F.col("valid")).drop("rules", "valid")
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows that broke at least one rule, with the names of the rules."""
+    return _validated(spark, out_dir).filter(~F.col("valid")).drop("valid")
 
 
 def host_churn(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job of this library is written for. AQE re-plans shuffles
 #: at runtime (coalescing small partitions, splitting skewed join partitions)
@@ -64,3 +64,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a table this library wrote, with the types it was written with.
+
+    Partition values are stored as folder names; reading with the writer's
+    schema keeps their types (a bigint year stays bigint, a snapshot date text
+    stays text) instead of re-inferring them from the names.
+    """
+    return spark.read.schema(schema).parquet(path)

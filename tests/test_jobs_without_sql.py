@@ -322,3 +322,14 @@ def test_crime_stream_picks_up_a_later_delivery_without_duplicates(spark):
         "cisp", "vano", "mes", "hom_doloso", "fase").collect())
     assert after == expected
     assert spark.read.parquet(f"{run_dir}/table").count() == raw.count()
+
+
+def test_validation_splits_rows_into_clean_and_quarantine(spark):
+    folder = _folder("odd")
+    out = listings.write_validated(spark, folder, os.path.join(tempfile.mkdtemp(prefix="valid-"), "t"))
+    clean = listings.clean_rows(spark, out)
+    bad = listings.quarantined_rows(spark, out)
+    total = listings.per_listing_snapshot(listings.raw_listings(spark, folder)).count()
+    assert clean.count() + bad.count() == total
+    assert bad.filter(F.size("rules") == 0).count() == 0
+    assert "rules" not in clean.columns
