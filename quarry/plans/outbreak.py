@@ -82,15 +82,27 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
     return raw.filter(strict_iso_date("date").isNull()).withColumn("reason", reason)
 
 
+LOAD_COLUMNS = ["iso_code", "continent", "location", "date", "total_cases", "new_cases",
+                "total_deaths", "new_deaths", "new_tests", "population", "reported_at"]
+
+
 def clean_panel(raw: DataFrame) -> DataFrame:
-    """The panel with all source columns plus ``revisions`` (distinct revisions - 1)."""
+    """The panel with all source columns plus ``revisions`` (distinct revisions - 1).
+
+    Two chained aggregates: exact repeats collapse per (location, day,
+    revision) first (rows equal in those keys are copies), then each
+    location-day keeps its latest revision and counts the revisions it had.
+    """
     valid = with_parsed_date(raw).filter(F.col("date").isNotNull())
-    latest = latest_per_key(valid, PANEL_KEY, "reported_at")
-    revisions = valid.groupBy(*PANEL_KEY).agg(
-        (F.count_distinct("reported_at") - 1).cast("bigint").alias("revisions"))
-    return latest.join(revisions, PANEL_KEY, "inner").select(
-        "iso_code", "continent", "location", "date", "total_cases", "new_cases", "total_deaths",
-        "new_deaths", "new_tests", "population", "reported_at", "revisions")
+    rest = [c for c in LOAD_COLUMNS if c not in (*PANEL_KEY, "reported_at")]
+    per_revision = valid.groupBy(*PANEL_KEY, "reported_at").agg(
+        F.any_value(F.struct(*rest)).alias("_row"))
+    per_day = per_revision.groupBy(*PANEL_KEY).agg(
+        F.max_by(F.struct(F.col("_row"), F.col("reported_at")), "reported_at").alias("_latest"),
+        (F.count(F.lit(1)) - 1).cast("bigint").alias("revisions"))
+    return per_day.select(
+        *PANEL_KEY, *[F.col(f"_latest._row.{c}").alias(c) for c in rest],
+        F.col("_latest.reported_at").alias("reported_at"), "revisions").select(*LOAD_COLUMNS, "revisions")
 
 
 def daily_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

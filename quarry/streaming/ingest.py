@@ -68,12 +68,13 @@ def append_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
 
 def run_stream_job(spark: SparkSession, folder: str, source: str, transform: Callable[[DataFrame], DataFrame],
-                   run_dir: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                   run_dir: str, resolve: Callable[[DataFrame], DataFrame],
+                   max_files: int | None = None) -> DataFrame:
     """Stream ``source`` through ``transform`` into ``run_dir``/table and resolve it.
 
     The checkpoint lives in ``run_dir``/checkpoint, beside the table, so the
-    pair can be restarted together.
+    pair can be restarted together. ``max_files`` bounds each micro-batch.
     """
-    stream = transform(read_stream(spark, folder, source))
+    stream = transform(read_stream(spark, folder, source, max_files))
     append_to_table(stream, f"{run_dir}/table", f"{run_dir}/checkpoint")
     return resolve(spark.read.parquet(f"{run_dir}/table"))
