@@ -342,23 +342,21 @@ def validation_report(spark: SparkSession, folder: str, out_dir: str | None = No
 def write_validated(spark: SparkSession, folder: str, out_dir: str) -> str:
     """Check every (listing, snapshot) row once and write it under ``out_dir``.
 
-    One pass writes all rows partitioned by ``valid`` and snapshot: clean
-    rows under valid=true, quarantined rows (with their rules) under
-    valid=false. Read them with ``clean_rows`` and ``quarantined_rows``.
+    One pass writes all rows partitioned by ``valid``: clean rows under
+    valid=true, quarantined rows (with their rules) under valid=false. Read
+    them with ``clean_rows`` and ``quarantined_rows``.
     """
     view = per_listing_snapshot(raw_listings(spark, folder))
     flagged = flag_violations(view, read_table(spark, folder, "neighbourhoods"))
     flagged.withColumn("valid", F.size("rules") == 0).write.mode("errorifexists") \
-        .partitionBy("valid", "snapshot_date").parquet(out_dir)
+        .partitionBy("valid").parquet(out_dir)
     return out_dir
 
 
 def _validated(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The validated table with its partition columns typed as written."""
-    data = [f for f in spark.read.parquet(out_dir).schema.fields
-            if f.name not in ("valid", "snapshot_date")]
-    schema = T.StructType([*data, T.StructField("valid", T.BooleanType()),
-                           T.StructField("snapshot_date", T.StringType())])
+    """The validated table with its partition column typed as written."""
+    data = [f for f in spark.read.parquet(out_dir).schema.fields if f.name != "valid"]
+    schema = T.StructType([*data, T.StructField("valid", T.BooleanType())])
     return read_written(spark, out_dir, schema)
 
 
