@@ -110,3 +110,26 @@ def test_parse_timestamp_and_quantiles_switch(spark):
     assert ts[0] == dt.datetime(2020, 1, 2, 3, 4, 5)
     assert list(quantiles(df, "x", [0.5]).collect()[0].q) == [1.5]
     assert list(quantiles(df, "x", [0.5], approx=True).collect()[0].q)[0] in (1.0, 2.0)
+
+
+def test_read_csv_agrees_with_the_column_tokenizer_on_a_delivered_file(spark):
+    import pyarrow.parquet as pq
+
+    from conftest import data_root
+    from quarry.sources.csv_text import tokenize
+    folder = os.path.join(data_root(), "sf0.001")
+    files = pq.read_table(os.path.join(folder, "landed_csv.parquet")).to_pandas()
+    row = files.iloc[0]
+    body = row.body[1:] if row.body.startswith("﻿") else row.body
+    path = os.path.join(tempfile.mkdtemp(prefix="landed-"), "file.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write(body)
+    by_reader = read_csv(spark, path, schema=", ".join(
+        f"`{c}` string" for c in body.splitlines()[0].split(",")), multiline=True)
+    tokens = tokenize(spark.createDataFrame([(int(row.file_id), body)], "file_id long, body string"))
+    expected = [[None if v in ("", "NA", "null", "N/A", "nan", "NaN", "None", "#N/A", "<NA>", "n/a",
+                               "NULL", "-nan") else v for v in r.fields]
+                for r in tokens.orderBy("record_no").collect() if len(r.fields) == len(r.header)]
+    got = [list(r) for r in by_reader.collect()]
+    assert len(got) >= len(expected)
+    assert all(e in got for e in expected)
