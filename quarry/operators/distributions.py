@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import exact_quantiles, fences_from
+from quarry.operators.stats import fences_from, quantiles
 
 _GLOBAL = "_all"
 
@@ -88,16 +88,18 @@ def histogram_all(df: DataFrame, cols: Sequence[str], bins: int = 15,
     return histogram(long, "_value", bins, by=[label])
 
 
-def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
+              method: str = "percentile") -> DataFrame:
     """Box-plot statistics per group: n, q1, median, q3, whiskers, outlier count.
 
     Whiskers end at the furthest values inside the fences but never inside the
     box: lower_whisker = min(q1, smallest value >= lower), upper_whisker =
     max(q3, largest value <= upper). Outliers are values outside the fences.
+    ``method`` chooses how the exact quartiles are computed (see ``quantiles``).
     """
     data, keys, global_ = _with_group(df.select(*by, F.col(col).cast("double").alias("_x")), by)
     data = data.filter(F.col("_x").isNotNull())
-    q = exact_quantiles(data, "_x", [0.25, 0.5, 0.75], keys)
+    q = quantiles(data, "_x", [0.25, 0.5, 0.75], keys, method=method)
     _, lower, upper = fences_from(F.col("q")[0], F.col("q")[2], k)
     stats = q.select(*keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                      F.col("q")[2].alias("q3"), lower.alias("_lower"), upper.alias("_upper"))
@@ -115,10 +117,11 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5) -
         F.col("_out").cast("bigint").alias("outlier_count"))
 
 
-def outlier_rows(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
+def outlier_rows(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
+                 method: str = "percentile") -> DataFrame:
     """Rows whose ``col`` lies outside their group's Tukey fences, with lower and upper."""
     data, keys, global_ = _with_group(df, by)
-    q = exact_quantiles(data, col, [0.25, 0.75], keys)
+    q = quantiles(data, col, [0.25, 0.75], keys, method=method)
     _, lower, upper = fences_from(F.col("q")[0], F.col("q")[1], k)
     fences = q.select(*keys, lower.alias("lower"), upper.alias("upper"))
     joined = _join_stats(data, fences, keys, global_)

@@ -52,10 +52,17 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
-              approx: bool = False, accuracy: int = 10_000) -> DataFrame:
-    """Per group: n and ``q``, exact (interpolated) or, with ``approx``, within rank error n/accuracy."""
+              approx: bool = False, accuracy: int = 10_000, method: str = "percentile") -> DataFrame:
+    """Per group: n and ``q``, exact (interpolated) or, with ``approx``, within rank error n/accuracy.
+
+    Exact quantiles use ``method``: 'percentile' (weighted by distinct values,
+    for columns with repeated values) or 'bracketed' (for near-unique values
+    in large groups); both give the same numbers.
+    """
     if approx:
         return approx_quantiles(df, col, probs, by, accuracy)
+    if method == "bracketed":
+        return bracketed_quantiles(df, col, probs, by, accuracy)
     return exact_quantiles(df, col, probs, by)
 
 
@@ -74,9 +81,16 @@ def fences_from(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column,
 
 
 def iqr_fences(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
-               keep_empty: bool = False) -> DataFrame:
-    """Per group: n, q1, median, q3, iqr, lower and upper fences (exact quartiles)."""
-    q = exact_quantiles(df, col, [0.25, 0.5, 0.75], by, keep_empty=keep_empty)
+               keep_empty: bool = False, method: str = "percentile") -> DataFrame:
+    """Per group: n, q1, median, q3, iqr, lower and upper fences (exact quartiles).
+
+    ``method='bracketed'`` computes the quartiles with ``bracketed_quantiles``
+    (groups without a value are then left out).
+    """
+    if method == "bracketed":
+        q = bracketed_quantiles(df, col, [0.25, 0.5, 0.75], by)
+    else:
+        q = exact_quantiles(df, col, [0.25, 0.5, 0.75], by, keep_empty=keep_empty)
     iqr, lower, upper = fences_from(F.col("q")[0], F.col("q")[2], k)
     return q.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q3"), iqr.alias("iqr"), lower.alias("lower"),

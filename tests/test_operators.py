@@ -213,3 +213,19 @@ def test_describe_bracketed_matches_percentile(spark):
     one = sorted(tuple(r) for r in describe(df, ["a", "b"]).collect())
     two = sorted(tuple(r) for r in describe(df, ["a", "b"], quantiles="bracketed").collect())
     assert one == two
+
+
+@pytest.mark.parametrize("method", ["percentile", "bracketed"])
+def test_box_stats_and_outliers_agree_across_quantile_methods(spark, method):
+    import random
+    rng = random.Random(5)
+    rows = [(f"g{i % 3}", float(rng.gauss(0, 10)) if i % 11 else float(rng.randint(80, 120)))
+            for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = sorted(tuple(r) for r in box_stats(df, "x", by=["g"], method=method).collect())
+    ref = sorted(tuple(r) for r in box_stats(df, "x", by=["g"]).collect())
+    assert got == ref
+    assert outlier_rows(df, "x", by=["g"], method=method).count() == outlier_rows(df, "x", by=["g"]).count()
+    f1 = iqr_fences(df, "x", by=["g"], method=method).orderBy("g").collect()
+    f2 = iqr_fences(df, "x", by=["g"]).orderBy("g").collect()
+    assert [tuple(r) for r in f1] == [tuple(r) for r in f2]
