@@ -1,9 +1,11 @@
 """Resolving repeats and revisions: one row per business key.
 
 Sources deliver exact repeats and later revisions of the same key. These
-operators keep one row per key with a hash aggregate (``max_by`` over a
-struct of the remaining columns), which combines map-side before the shuffle
-instead of sorting every row as a ``row_number`` window would.
+operators keep one row per key with an aggregate (``max_by`` over a struct
+of the remaining columns). Spark plans it as a sort-based aggregate with a
+partial aggregate before the shuffle, so a key's copies and stale revisions
+collapse in the task that read them: a key with a huge number of copies never
+reaches one task whole, which a ``row_number`` window would send there.
 """
 
 from __future__ import annotations
