@@ -1,8 +1,9 @@
 """Series against ordinal steps, log scales, long form and growth.
 
 Steps are ``row_number`` windows partitioned by entity, so each task sorts
-only its entities' rows. A global numbering would move every row to one task
-and is deliberately not offered here.
+only its entities' rows; for entities that may hold a large share of all
+rows, ``group_position`` numbers them across many tasks instead. A
+single-task global numbering is deliberately not offered.
 """
 
 from __future__ import annotations
@@ -12,14 +13,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import shared_dir
+
 
 def ordinal_series(df: DataFrame, by: Sequence[str], order: Sequence[str],
-                   step: str = "step") -> DataFrame:
-    """Add ``step`` = 0-based position of each row within its entity, by ``order``."""
+                   step: str = "step", method: str = "window") -> DataFrame:
+    """Add ``step`` = 0-based position of each row within its entity, by ``order``.
+
+    ``method='window'`` numbers each entity in one task (right when an entity
+    has a bounded number of rows, such as one per day). ``method='range'``
+    splits entities across tasks (see ``group_position``) for entities that
+    may hold a large share of all rows. ``order`` should make positions
+    unique within an entity.
+    """
+    if method == "range":
+        return group_position(df, by, order, step)
     w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return df.withColumn(step, (F.row_number().over(w) - 1).cast("bigint"))
 
 
+_LOCAL_BITS = 33
+
+
+def group_position(df: DataFrame, by: Sequence[str], order: Sequence[str],
+                   step: str = "step") -> DataFrame:
+    """0-based position of each row within its group, without holding a group in one task.
+
+    Rows are range-partitioned and sorted by (group, order), so a hot group
+    spreads over many partitions. Each row's position is the number of the
+    group's rows in earlier partitions (a running sum over one count per
+    (partition, group), at most partitions + groups rows) plus its place
+    among the group's rows in its own partition. The numbering is
+    materialized once with ``checkpoint()`` in the shared folder, so every use
+    reads the same values.
+    """
+    shared_dir(df.sparkSession)
+    spec = [F.col(c).asc_nulls_last() for c in [*by, *order]]
+    ranked = df.orderBy(*spec).select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mono")).checkpoint(eager=True)
+    local = F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    pieces = ranked.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_size"),
+                                              F.min(local).alias("_first"))
+    running = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = pieces.select(
+        F.col("_part").alias("_opart"), *[F.col(c).alias(f"_key{i}") for i, c in enumerate(by)],
+        "_first", (F.sum("_size").over(running) - F.col("_size")).alias("_before"))
+    # Group keys may be NULL: join them null-safely.
+    cond = F.col("_part") == F.col("_opart")
+    for i, c in enumerate(by):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_key{i}"))
+    joined = ranked.join(offsets, cond, "inner")
+    return joined.select(*df.columns,
+                         (F.col("_before") + local - F.col("_first")).cast("bigint").alias(step))
+
+
 def log10_positive(c: str | Column) -> Column:
     """Base-10 logarithm where the value is > 0, else NULL."""
     c = F.col(c) if isinstance(c, str) else c

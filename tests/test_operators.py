@@ -229,3 +229,17 @@ def test_box_stats_and_outliers_agree_across_quantile_methods(spark, method):
     f1 = iqr_fences(df, "x", by=["g"], method=method).orderBy("g").collect()
     f2 = iqr_fences(df, "x", by=["g"]).orderBy("g").collect()
     assert [tuple(r) for r in f1] == [tuple(r) for r in f2]
+
+
+def test_range_positions_equal_window_positions_with_a_hot_group(spark):
+    from quarry.operators.series import ordinal_series
+    import random
+    rng = random.Random(9)
+    # A hot group holding most rows, a few small groups and a NULL group.
+    rows = [("hot" if i % 4 else rng.choice(["a", "b", None]), i, rng.random()) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, t long, v double").repartition(6)
+    by_window = sorted((tuple(r) for r in ordinal_series(df, ["g"], ["t"]).collect()),
+                       key=lambda r: (r[0] or "", r[1]))
+    by_range = sorted((tuple(r) for r in ordinal_series(df, ["g"], ["t"], method="range").collect()),
+                      key=lambda r: (r[0] or "", r[1]))
+    assert by_range == by_window
