@@ -333,3 +333,22 @@ def test_validation_splits_rows_into_clean_and_quarantine(spark):
     assert clean.count() + bad.count() == total
     assert bad.filter(F.size("rules") == 0).count() == 0
     assert "rules" not in clean.columns
+
+
+def test_outbreak_stream_applies_late_revisions_across_restarts(spark):
+    folder = _folder("odd")
+    raw = outbreak.raw_outbreak(spark, folder)
+    landing = tempfile.mkdtemp(prefix="outbreak-landing-")
+    table = os.path.join(landing, "outbreak_daily.parquet")
+    # Deliver the rows published up to a cut-off first, the later revisions afterwards.
+    cutoff = raw.agg(F.percentile_approx("reported_at", 0.7)).first()[0]
+    raw.filter(F.col("reported_at") <= F.lit(cutoff)).write.mode("errorifexists").parquet(table)
+    run_dir = tempfile.mkdtemp(prefix="outbreak-stream-")
+    streams.outbreak_stream_daily_totals(spark, landing, run_dir).count()
+    raw.filter(F.col("reported_at") > F.lit(cutoff)).write.mode("append").parquet(table)
+    got = sorted(tuple(r) for r in streams.outbreak_stream_daily_totals(spark, landing, run_dir).collect())
+    panel = outbreak.panel_view(raw)
+    expected = sorted(tuple(r) for r in streams.daily_totals(panel.select(*streams.OUTBREAK_COLUMNS)).collect())
+    assert len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert a[:2] == b[:2] and (a[2] == b[2] or abs(a[2] - b[2]) <= 1e-6 * max(1.0, abs(b[2])))
