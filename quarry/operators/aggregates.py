@@ -57,9 +57,14 @@ def value_shares(df: DataFrame, col: str, by: Sequence[str] = (), count_name: st
     """Each non-null value's share of all rows of its group (NULL values count in the total)."""
     by = list(by)
     counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    # The window runs over the already-aggregated (group, value) counts.
-    shares = counts.withColumn("_total", F.sum("_n").over(w)).filter(F.col(col).isNotNull())
+    if by:
+        # A window per group over the already-aggregated (group, value) counts.
+        shares = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy(*by)))
+    else:
+        # The total is one row, joined to every value without a single-task window.
+        total = counts.agg(F.sum("_n").alias("_total")).withColumn("_g", F.lit(0))
+        shares = counts.withColumn("_g", F.lit(0)).join(F.broadcast(total), "_g").drop("_g")
+    shares = shares.filter(F.col(col).isNotNull())
     cols = [*by, col]
     if count_name:
         cols.append(F.col("_n").cast("bigint").alias(count_name))
