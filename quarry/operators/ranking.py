@@ -70,6 +70,7 @@ def top_k(df: DataFrame, order: Sequence[tuple[str, bool]], k: int, rank: str =
     """The rows at positions offset+1 .. offset+k of the ordering, numbered from offset+1."""
     spec = order_spec(order)
     head = df.orderBy(*spec).limit(offset + k)
+    # The numbering window sees only the offset + k rows kept by the limit.
     numbered = head.withColumn(rank, F.row_number().over(Window.orderBy(*spec)).cast("int"))
     return numbered.filter(F.col(rank) > offset) if offset else numbered
 
