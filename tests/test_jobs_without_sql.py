@@ -352,3 +352,22 @@ def test_outbreak_stream_applies_late_revisions_across_restarts(spark):
     assert len(got) == len(expected)
     for a, b in zip(got, expected):
         assert a[:2] == b[:2] and (a[2] == b[2] or abs(a[2] - b[2]) <= 1e-6 * max(1.0, abs(b[2])))
+
+
+def test_listing_stream_counts_late_scrapes_in_their_own_snapshot(spark):
+    folder = _folder("odd")
+    raw = listings.raw_listings(spark, folder)
+    landing = tempfile.mkdtemp(prefix="listing-landing-")
+    table = os.path.join(landing, "listing_snapshots.parquet")
+    # Scrapes after a cut-off arrive in a second delivery, some of them for old snapshots.
+    cutoff = raw.agg(F.percentile_approx("scraped_at", 0.8)).first()[0]
+    raw.filter(F.col("scraped_at") <= F.lit(cutoff)).write.mode("errorifexists").parquet(table)
+    run_dir = tempfile.mkdtemp(prefix="listing-stream-")
+    streams.listings_stream_counts(spark, landing, run_dir).count()
+    raw.filter(F.col("scraped_at") > F.lit(cutoff)).write.mode("append").parquet(table)
+    got = {(r.snapshot_date, r.neighbourhood_group): r.listings
+           for r in streams.listings_stream_counts(spark, landing, run_dir).collect()}
+    view = listings.per_listing_snapshot(raw, ["neighbourhood_group"])
+    expected = {(r.snapshot_date, r.neighbourhood_group): r["count"]
+                for r in view.groupBy("snapshot_date", "neighbourhood_group").count().collect()}
+    assert got == expected
