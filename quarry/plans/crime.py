@@ -19,7 +19,8 @@ from quarry.operators.distributions import histogram
 from quarry.operators.profiling import describe, null_census, null_profile
 from quarry.operators.series import ordinal_series
 from quarry.operators.stats import corr_matrix
-from quarry.session import new_run_dir, read_written
+from quarry.session import new_run_dir
+from quarry.sources.commits import read_newest, replace_table
 from quarry.sources.tables import read_table
 
 #: The 23 monthly counts, in table order.
@@ -78,18 +79,16 @@ def apply_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     return monthly_view(current.unionByName(delivery.select(*current.columns)))
 
 
-def write_monthly(monthly: DataFrame, out_dir: str) -> str:
-    """Write the monthly table partitioned by year; the write commits atomically."""
-    monthly.write.mode("errorifexists").partitionBy("vano").parquet(out_dir)
-    return out_dir
-
-
 def monthly_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the clean monthly table (final over provisional) and read it back."""
+    """Merge the delivered rows into the clean monthly table, partitioned by year, and return it.
+
+    A later delivery into the same ``out_dir`` updates exactly its keys.
+    """
     raw = raw_crime(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "crime_monthly")
-    write_monthly(monthly_view(raw), out_dir)
-    return read_written(spark, out_dir, raw.schema).select(*raw.columns)
+    current = read_newest(spark, out_dir, raw.schema)
+    monthly = monthly_view(raw) if current is None else apply_delivery(current.select(*raw.columns), raw)
+    return replace_table(monthly.select(*raw.columns), out_dir, ["vano"])
 
 
 # --- state-wide series --------------------------------------------------------------
@@ -209,6 +208,26 @@ def crime_describe(spark: SparkSession, folder: str) -> DataFrame:
     return describe(monthly, cols, digits=1)
 
 
+def rolling_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each measure's total over twelve months per area, and its change from the twelve before.
+
+    A total needs a value in each of its months.
+    """
+    values = _monthly(spark, folder).select(
+        "cisp", (F.col("vano") * 12 + F.col("mes")).alias("month"), "vano", "mes",
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])))
+    months = Window.partitionBy("cisp", "measure").orderBy("month")
+
+    def total(first: int, last: int) -> F.Column:
+        year = months.rangeBetween(first, last)
+        return F.when(F.count("value").over(year) == 12, F.sum("value").over(year))
+
+    out = values.select("cisp", "measure", "vano", "mes", total(-11, 0).alias("total_12m"),
+                        total(-23, -12).alias("previous_12m")).filter("total_12m is not null")
+    change = 100 * (F.col("total_12m") - F.col("previous_12m")) / F.nullif(F.col("previous_12m"), F.lit(0))
+    return out.withColumn("change_pct", change)
+
+
 def provisional_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Final minus provisional homicide count for every month that has both."""
     raw = raw_crime(spark, folder).select(*KEY, "fase", "hom_doloso")

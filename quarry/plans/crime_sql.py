@@ -20,7 +20,7 @@ state AS (
 )"""
 
 
-def _round_even(expr: str, digits: int) -> str:
+def round_even(expr: str, digits: int) -> str:
     return f"CAST(round_even(CAST({expr} AS DECIMAL(38, 12)), {digits}) AS DOUBLE)"
 
 
@@ -32,7 +32,7 @@ HOMICIDE_SHARE_OF_YEAR_SQL = f"""
 WITH {STATE_SERIES_CTE},
 y AS (SELECT vano, coalesce(sum(hom_doloso), 0)::BIGINT AS year_total FROM state GROUP BY vano)
 SELECT s.vano, s.mes, s.hom_doloso, y.year_total,
-       CASE WHEN y.year_total <> 0 THEN {_round_even('100.0 * s.hom_doloso / y.year_total', 2)} END
+       CASE WHEN y.year_total <> 0 THEN {round_even('100.0 * s.hom_doloso / y.year_total', 2)} END
            AS share_pct
 FROM state s JOIN y USING (vano)
 """
@@ -56,12 +56,12 @@ FROM years LEFT JOIN per USING (vano)
 
 VEHICLE_RECOVERY_RATE_SQL = f"""
 WITH {STATE_SERIES_CTE},
-m AS (SELECT {_round_even('avg(recuperacao_veiculos)', 3)} AS mean_recovered,
-             {_round_even('avg(roubo_veiculo)', 3)} AS mean_robbed,
-             {_round_even('avg(furto_veiculos)', 3)} AS mean_stolen FROM state)
+m AS (SELECT {round_even('avg(recuperacao_veiculos)', 3)} AS mean_recovered,
+             {round_even('avg(roubo_veiculo)', 3)} AS mean_robbed,
+             {round_even('avg(furto_veiculos)', 3)} AS mean_stolen FROM state)
 SELECT mean_recovered, mean_robbed, mean_stolen,
        CASE WHEN mean_robbed + mean_stolen <> 0
-            THEN {_round_even('mean_recovered / (mean_robbed + mean_stolen) * 100', 2)} END AS rate_pct
+            THEN {round_even('mean_recovered / (mean_robbed + mean_stolen) * 100', 2)} END AS rate_pct
 FROM m
 """
 
@@ -124,14 +124,27 @@ SELECT count(*)::BIGINT AS columns_total, count(*) FILTER (WHERE null_count > 0)
 
 DESCRIBE_SQL = f"WITH {MONTHLY_VIEW_CTE}\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count({c})::BIGINT AS count, "
-    f"{_round_even(f'avg({c})', 1)} AS mean, {_round_even(f'stddev_samp({c})', 1)} AS std, "
-    f"{_round_even(f'min({c})', 1)} AS min, "
-    f"{_round_even(f'quantile_cont({c}::DOUBLE, 0.25)', 1)} AS q25, "
-    f"{_round_even(f'quantile_cont({c}::DOUBLE, 0.5)', 1)} AS q50, "
-    f"{_round_even(f'quantile_cont({c}::DOUBLE, 0.75)', 1)} AS q75, "
-    f"{_round_even(f'max({c})', 1)} AS max FROM monthly"
+    f"{round_even(f'avg({c})', 1)} AS mean, {round_even(f'stddev_samp({c})', 1)} AS std, "
+    f"{round_even(f'min({c})', 1)} AS min, "
+    f"{round_even(f'quantile_cont({c}::DOUBLE, 0.25)', 1)} AS q25, "
+    f"{round_even(f'quantile_cont({c}::DOUBLE, 0.5)', 1)} AS q50, "
+    f"{round_even(f'quantile_cont({c}::DOUBLE, 0.75)', 1)} AS q75, "
+    f"{round_even(f'max({c})', 1)} AS max FROM monthly"
     for c in ["cisp", "vano", "mes", *MEASURES, "fase"])
 
+ROLLING_YEAR_SQL = f"""
+WITH {MONTHLY_VIEW_CTE},
+v AS (""" + " UNION ALL ".join(
+    f"SELECT cisp, vano, mes, vano * 12 + mes AS m, '{c}' AS measure, {c} AS x FROM monthly WHERE {c} IS NOT NULL"
+    for c in MEASURES) + """),
+t AS (SELECT cisp, measure, vano, mes, m, sum(x) OVER w AS total, count(x) OVER w AS n FROM v
+      WINDOW w AS (PARTITION BY cisp, measure ORDER BY m RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)),
+full_years AS (SELECT * FROM t WHERE n = 12)
+SELECT a.cisp, a.measure, a.vano, a.mes, a.total::BIGINT AS total_12m, b.total::BIGINT AS previous_12m,
+       100.0 * (a.total - b.total) / nullif(b.total, 0) AS change_pct
+FROM full_years a LEFT JOIN full_years b ON a.cisp = b.cisp AND a.measure = b.measure AND b.m = a.m - 12
+"""
+
 PROVISIONAL_REVISION_DIFF_SQL = """
 WITH d AS (SELECT DISTINCT * FROM crime_monthly),
 k AS (SELECT cisp, vano, mes, max(hom_doloso) FILTER (WHERE fase = 2) AS p,
@@ -148,7 +161,7 @@ AREA_SHARE_OF_STATE_SQL = f"""
 WITH {MONTHLY_VIEW_CTE},
 tot AS (SELECT vano, mes, coalesce(sum(hom_doloso), 0)::BIGINT AS state_total FROM monthly GROUP BY vano, mes)
 SELECT m.cisp, m.vano, m.mes, m.hom_doloso, t.state_total,
-       CASE WHEN t.state_total <> 0 THEN {_round_even('100.0 * m.hom_doloso / t.state_total', 2)} END
+       CASE WHEN t.state_total <> 0 THEN {round_even('100.0 * m.hom_doloso / t.state_total', 2)} END
            AS share_pct
 FROM monthly m JOIN tot t USING (vano, mes)
 """

@@ -5,9 +5,9 @@
   snapshot queries prune to one folder.
 - The current table has one row per listing ever seen, with its values from
   the latest snapshot containing it. It is maintained by merging snapshots in
-  date order; each merge writes a new committed version, so a stopped run
-  resumes from the snapshot after the last committed version, and merging a
-  snapshot again changes nothing.
+  date order; each merge writes a new version and then notes what it merged,
+  so a stopped run resumes with the next snapshot. Merging a snapshot again
+  changes nothing, and later scrapes of a merged snapshot are merged too.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.exprs import strict_iso_date
 from quarry.plans.listings import per_listing_snapshot, raw_listings
-from quarry.session import new_run_dir, read_written
+from quarry.session import new_run_dir
+from quarry.sources.commits import read_newest, replace_table
 
 CLEAN_COLUMNS = ["id", "name", "host_id", "host_name", "neighbourhood_group", "neighbourhood",
                  "latitude", "longitude", "room_type", "price", "minimum_nights",
@@ -41,9 +42,7 @@ def snapshot_load(spark: SparkSession, folder: str, out_dir: str | None = None)
     clean = clean_snapshots(raw_listings(spark, folder))
     # Sorting each task's rows by snapshot lets the writer keep one file open at a
     # time; a repartition by snapshot would put a whole snapshot in one task.
-    clean.sortWithinPartitions("snapshot_date").write.mode("errorifexists") \
-        .partitionBy("snapshot_date").parquet(out_dir)
-    return read_written(spark, out_dir, clean.schema).select(*CLEAN_COLUMNS)
+    return replace_table(clean.sortWithinPartitions("snapshot_date"), out_dir, ["snapshot_date"])
 
 
 # --- current state --------------------------------------------------------------------
@@ -51,11 +50,11 @@ def snapshot_load(spark: SparkSession, folder: str, out_dir: str | None = None)
 def snapshot_rows(view: DataFrame) -> DataFrame:
     """Per-(id, snapshot) rows shaped as current-table entries seen only in that snapshot."""
     day = F.to_date(F.col("snapshot_date"))
-    return view.select("id", *CURRENT_VALUES, day.alias("first_seen"), day.alias("last_seen"))
+    return view.select("id", *CURRENT_VALUES, "scraped_at", day.alias("first_seen"), day.alias("last_seen"))
 
 
 def merge_into_current(current: DataFrame | None, entries: DataFrame) -> DataFrame:
-    """Merge entries into the current table: newest snapshot's values win per id.
+    """Merge entries into the current table: the newest snapshot's last scrape wins per id.
 
     first_seen and last_seen widen to cover both sides. The merge is
     idempotent and order-insensitive, so one batch of many snapshots gives the
@@ -64,10 +63,9 @@ def merge_into_current(current: DataFrame | None, entries: DataFrame) -> DataFra
     both = entries if current is None else current.unionByName(entries)
     # One aggregate per id: the newest row's values and the widest span.
     merged = both.groupBy("id").agg(
-        F.max_by(F.struct(*CURRENT_VALUES), "last_seen").alias("_row"),
+        F.max_by(F.struct(*CURRENT_VALUES, "scraped_at"), F.struct("last_seen", "scraped_at")).alias("_row"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    return merged.select("id", *[F.col(f"_row.{c}").alias(c) for c in CURRENT_VALUES],
-                         "first_seen", "last_seen")
+    return merged.select("id", "_row.*", "first_seen", "last_seen")
 
 
 def with_active(current: DataFrame) -> DataFrame:
@@ -81,59 +79,46 @@ def with_active(current: DataFrame) -> DataFrame:
 
 def current_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current table from all snapshots in one merge."""
-    view = per_listing_snapshot(raw_listings(spark, folder), CURRENT_VALUES)
+    view = per_listing_snapshot(raw_listings(spark, folder), [*CURRENT_VALUES, "scraped_at"])
     return with_active(merge_into_current(None, snapshot_rows(view)))
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            names.append(name)
-    return sorted(names)
+def snapshot_states(raw: DataFrame) -> DataFrame:
+    """Per snapshot, a digest of its scrapes that changes when one is added; repeats don't count."""
+    scrapes = raw.select("snapshot_date", "id", "scraped_at").distinct()
+    return scrapes.groupBy("snapshot_date").agg(
+        F.sum(F.xxhash64("id", "scraped_at").cast("decimal(20,0)")).cast("string").alias("state"))
 
 
 def upsert_snapshots(spark: SparkSession, raw: DataFrame, table_dir: str,
                      snapshots: list[str] | None = None, one_at_a_time: bool = True) -> DataFrame:
-    """Merge snapshots in date order into the versioned current table at ``table_dir``.
-
-    Version folders are named ``version=<snapshot_date>``; each holds the full
-    current table after merging up to that snapshot. Snapshots at or before
-    the last committed version are skipped (replaying one is a no-op), so a
-    rerun after a stop resumes with the next snapshot. With
-    ``one_at_a_time=False`` all pending snapshots are merged in one step, which
-    gives the same table.
+    """Merge snapshots in date order into the current table at ``table_dir``.
+
+    A snapshot is merged if its scrapes differ from those merged before, so
+    replaying one is a no-op, late scrapes are taken in, and a rerun after a
+    stop resumes with the next snapshot. With ``one_at_a_time=False`` all
+    pending snapshots are merged in one step, which gives the same table.
     """
-    view = per_listing_snapshot(raw, CURRENT_VALUES)
-    if snapshots is None:
-        # One small row per snapshot date: the merge order of the driver loop.
-        snapshots = [r[0] for r in view.select("snapshot_date").distinct().collect()]
-    dates = snapshots
-    versions = _committed_versions(spark, table_dir)
-    done = versions[-1].split("=", 1)[1] if versions else None
-    current = spark.read.parquet(f"{table_dir}/{versions[-1]}") if versions else None
-    pending = [d for d in sorted(dates) if done is None or d > done]
-    steps = [[d] for d in pending] if one_at_a_time else ([pending] if pending else [])
-    for step in steps:
+    table, ledger = f"{table_dir}/listings", f"{table_dir}/merged"
+    merged = read_newest(spark, ledger)
+    # One small row per snapshot date: the merge order of the loop below.
+    done = {r["snapshot_date"]: r["state"] for r in merged.collect()} if merged is not None else {}
+    found = {r["snapshot_date"]: r["state"] for r in snapshot_states(raw).collect()}
+    pending = sorted(d for d in found if done.get(d) != found[d] and (snapshots is None or d in snapshots))
+    view = per_listing_snapshot(raw, [*CURRENT_VALUES, "scraped_at"])
+    current = read_newest(spark, table)
+    for step in [[d] for d in pending] if one_at_a_time else [pending] if pending else []:
         entries = snapshot_rows(view.filter(F.col("snapshot_date").isin(*step)))
-        merged = merge_into_current(current, entries)
-        target = f"{table_dir}/version={step[-1]}"
-        merged.write.mode("errorifexists").parquet(target)
-        current = spark.read.parquet(target)
+        current = replace_table(merge_into_current(current, entries), table)
+        done |= {d: found[d] for d in step}
+        replace_table(spark.createDataFrame(sorted(done.items()), "snapshot_date string, state string"), ledger)
     if current is None:
         raise ValueError("no snapshot to merge")
     return with_active(current)
 
 
 def current_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert every snapshot into the versioned current table and return it.
+    """Upsert every snapshot into the current table and return it.
 
     A fresh table folder is used unless ``table_dir`` names one to resume.
     Pending snapshots are merged in one step (the same table as one at a

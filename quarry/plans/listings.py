@@ -22,6 +22,7 @@ from quarry.operators.ranking import global_position, top_groups
 from quarry.operators.sketches import heavy_hitters
 from quarry.operators.stats import approx_quantiles, corr_matrix
 from quarry.session import new_run_dir, read_written
+from quarry.sources.commits import write_attempt
 from quarry.sources.tables import read_table
 
 #: Numeric columns of a listing, in table order.
@@ -103,6 +104,16 @@ def neighbourhood_listing_count(spark: SparkSession, folder: str, snapshot: str
                 F.col("listing_count").cast("bigint"))
 
 
+def neighbourhood_listings(spark: SparkSession, folder: str, snapshot: str | None = None,
+                           neighbourhood: str | None = None) -> DataFrame:
+    """Full rows of one neighbourhood's listings (default: the one with the top mean price)."""
+    view = _view(spark, folder, snapshot)
+    if neighbourhood is None:
+        top = top_groups(view, "neighbourhood", "price", 1).first()
+        neighbourhood = top["neighbourhood"] if top else None
+    return view.filter(F.col("neighbourhood") == F.lit(neighbourhood))
+
+
 def neighbourhood_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Listings and mean price of every neighbourhood in every snapshot."""
     view = per_listing_snapshot(raw_listings(spark, folder), ["neighbourhood", "price"])
@@ -293,12 +304,11 @@ VALIDATION_RULES = ["price_not_positive", "availability_range", "zero_position",
 def flag_violations(view: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Add ``rules`` = names of the validity rules each row breaks (empty when clean).
 
-    ``neighbourhoods`` is a fixed reference list (one row per neighbourhood),
-    so it is broadcast.
+    ``neighbourhoods`` has one row per neighbourhood.
     """
     ref = neighbourhoods.select(F.col("neighbourhood").alias("_ref_name"),
                                 F.col("neighbourhood_group").alias("_ref_group"))
-    joined = view.join(F.broadcast(ref), view["neighbourhood"] == ref["_ref_name"], "left")
+    joined = view.join(ref, view["neighbourhood"] == ref["_ref_name"], "left")
     known = F.col("_ref_name").isNotNull()
     reviews = F.col("number_of_reviews")
     checks = {
@@ -343,14 +353,12 @@ def write_validated(spark: SparkSession, folder: str, out_dir: str) -> str:
     """Check every (listing, snapshot) row once and write it under ``out_dir``.
 
     One pass writes all rows partitioned by ``valid``: clean rows under
-    valid=true, quarantined rows (with their rules) under valid=false. Read
-    them with ``clean_rows`` and ``quarantined_rows``.
+    valid=true, quarantined rows (with their rules) under valid=false. Returns
+    the path of this attempt; read it with ``clean_rows`` and ``quarantined_rows``.
     """
     view = per_listing_snapshot(raw_listings(spark, folder))
     flagged = flag_violations(view, read_table(spark, folder, "neighbourhoods"))
-    flagged.withColumn("valid", F.size("rules") == 0).write.mode("errorifexists") \
-        .partitionBy("valid").parquet(out_dir)
-    return out_dir
+    return write_attempt(flagged.withColumn("valid", F.size("rules") == 0), out_dir, ["valid"])
 
 
 def _validated(spark: SparkSession, out_dir: str) -> DataFrame:

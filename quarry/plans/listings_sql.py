@@ -144,6 +144,12 @@ SELECT top.neighbourhood, (SELECT count(*) FROM snap WHERE snap.neighbourhood =
 FROM top
 """
 
+NEIGHBOURHOOD_LISTINGS_SQL = f"""
+WITH {SNAPSHOT_VIEW_CTE}
+SELECT * FROM snap WHERE neighbourhood = (
+    SELECT neighbourhood FROM snap GROUP BY neighbourhood ORDER BY avg(price) DESC, neighbourhood LIMIT 1)
+"""
+
 COLUMN_MEANS_SQL = f"""
 WITH {SNAPSHOT_VIEW_CTE}
 SELECT avg(price) AS mean_price, avg(minimum_nights) AS mean_minimum_nights FROM snap

@@ -9,16 +9,18 @@ is pushed into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.exprs import ISO_DATE_PATTERN, date_days, ratio, strict_iso_date, whole_days
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.distributions import box_stats, histogram, outlier_rows
+from quarry.operators.profiling import describe, null_profile
 from quarry.operators.ranking import smallest_nonzero, top_k, top_k_per_group
 from quarry.operators.series import log10_positive, log_slope, long_series, ordinal_series
 from quarry.operators.stats import approx_quantiles, fences_from, iqr_fences, quantile_rows
 from quarry.session import new_run_dir
+from quarry.sources.commits import replace_table
 from quarry.sources.tables import read_table
 
 TOTAL_PREFIX = "AGG_"
@@ -109,9 +111,8 @@ def daily_load(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     """Write the clean panel and the quarantine of malformed dates; read the panel back."""
     raw = raw_outbreak(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "outbreak_daily")
-    clean_panel(raw).write.mode("errorifexists").parquet(f"{out_dir}/panel")
-    quarantine_reasons(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/panel")
+    replace_table(quarantine_reasons(raw), f"{out_dir}/quarantine")
+    return replace_table(clean_panel(raw), f"{out_dir}/panel")
 
 
 def negative_deaths() -> F.Column:
@@ -124,11 +125,14 @@ CLEAN_COLUMNS = ["iso_code", "date", "location", "new_cases", "new_deaths", "tot
 
 
 def clean_negative_deaths(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the panel without negative new deaths (missing kept) and read it back."""
+    """Write the panel without negative new deaths (missing kept) and read it back.
+
+    The row counts before and after are written beside it (``row_counts``).
+    """
     cleaned = _panel(spark, folder, *CLEAN_COLUMNS).filter(~negative_deaths()).select(*CLEAN_COLUMNS)
     out_dir = out_dir or new_run_dir(spark, "outbreak_clean")
-    cleaned.write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    replace_table(cleaning_audit(spark, folder), f"{out_dir}/row_counts")
+    return replace_table(cleaned, f"{out_dir}/panel")
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,6 +224,36 @@ def smallest_nonzero_deaths(spark: SparkSession, folder: str) -> DataFrame:
     return smallest_nonzero(panel, "new_deaths", ["iso_code"], "date")
 
 
+def smallest_nonzero_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location, the row with the smallest non-zero new cases (missing sort last)."""
+    panel = _panel(spark, folder, "new_cases").select("iso_code", "date", "new_cases")
+    return smallest_nonzero(panel, "new_cases", ["iso_code"], "date")
+
+
+def smoothed_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean new cases and deaths of each location's last seven calendar days, also per million people."""
+    week = Window.partitionBy("iso_code").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    panel = _panel(spark, folder, "new_cases", "new_deaths", "population").select(
+        "iso_code", "date", "population", F.avg("new_cases").over(week).alias("cases_7d"),
+        F.avg("new_deaths").over(week).alias("deaths_7d"))
+    return panel.select("iso_code", "date", "cases_7d", "deaths_7d", *[
+        F.when(F.col("population") > 0, F.col(f"{c}_7d") * 1_000_000 / F.col("population")).alias(f"{c}_per_million")
+        for c in ("cases", "deaths")])
+
+
+NUMERIC_COLUMNS = ["total_cases", "new_cases", "total_deaths", "new_deaths", "new_tests", "population"]
+
+
+def outbreak_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of every numeric column of the panel, one decimal."""
+    return describe(_panel(spark, folder, *NUMERIC_COLUMNS), NUMERIC_COLUMNS, digits=1)
+
+
+def outbreak_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of missing values in every column of the table as published, largest first."""
+    return null_profile(raw_outbreak(spark, folder), percent=True)
+
+
 # --- distribution of new deaths ---------------------------------------------------------------
 
 def new_deaths_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,6 +286,11 @@ def new_deaths_histogram(spark: SparkSession, folder: str, bins: int = 10) -> Da
     return histogram(_panel(spark, folder, "new_deaths"), "new_deaths", bins)
 
 
+def cleaned_deaths_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Equal-width histogram of daily new deaths without the negative ones."""
+    return histogram(_panel(spark, folder, "new_deaths").filter(~negative_deaths()), "new_deaths", bins)
+
+
 def approx_box_stats(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Box statistics of new deaths from approximate quartiles; outliers counted exactly."""
     panel = _panel(spark, folder, "new_deaths").select("new_deaths").withColumn("_g", F.lit(0))

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from quarry.plans.crime_sql import round_even
 from quarry.plans.listings_sql import histogram_sql
+from quarry.plans.outbreak import NUMERIC_COLUMNS
+
+#: The table's columns in their order.
+PUBLISHED_COLUMNS = ["iso_code", "continent", "location", "date", "total_cases", "new_cases", "total_deaths",
+                             "new_deaths", "new_tests", "population", "reported_at"]
 
 #: Rows with an exact ISO date, one per (iso_code, date): the latest revision.
 PANEL_CTE = """valid AS (
@@ -93,6 +99,37 @@ WHERE new_deaths IS DISTINCT FROM 0
 QUALIFY row_number() OVER (PARTITION BY iso_code ORDER BY new_deaths ASC NULLS LAST, date) = 1
 """
 
+SMALLEST_NONZERO_CASES_SQL = f"""
+WITH {PANEL_CTE}
+SELECT iso_code, date, new_cases FROM panel
+WHERE new_cases IS DISTINCT FROM 0
+QUALIFY row_number() OVER (PARTITION BY iso_code ORDER BY new_cases ASC NULLS LAST, date) = 1
+"""
+
+SMOOTHED_INCIDENCE_SQL = f"""
+WITH {PANEL_CTE},
+means AS (
+    SELECT iso_code, date, population, avg(new_cases) OVER week AS cases_7d, avg(new_deaths) OVER week AS deaths_7d
+    FROM panel WINDOW week AS (PARTITION BY iso_code ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+)
+SELECT iso_code, date, cases_7d, deaths_7d,
+       CASE WHEN population > 0 THEN cases_7d * 1000000 / population END AS cases_per_million,
+       CASE WHEN population > 0 THEN deaths_7d * 1000000 / population END AS deaths_per_million
+FROM means
+"""
+
+DESCRIBE_SQL = f"WITH {PANEL_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c})::BIGINT AS count, " + ", ".join(
+        f"{round_even(expr, 1)} AS {name}" for name, expr in {
+            "mean": f"avg({c})", "std": f"stddev_samp({c})", "min": f"min({c})", "q25": f"quantile_cont({c}, 0.25)",
+            "q50": f"quantile_cont({c}, 0.5)", "q75": f"quantile_cont({c}, 0.75)", "max": f"max({c})"}.items())
+    + " FROM panel" for c in NUMERIC_COLUMNS)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1}::INTEGER AS position, count(*) FILTER ({c} IS NULL)::BIGINT AS null_count, "
+    f"100.0 * count(*) FILTER ({c} IS NULL) / count(*) AS null_pct FROM outbreak_daily"
+    for i, c in enumerate(PUBLISHED_COLUMNS))
+
 NEW_DEATHS_QUANTILES_SQL = f"""
 WITH {PANEL_CTE}
 SELECT 0.25 AS p, quantile_cont(new_deaths, 0.25) AS value FROM panel
@@ -130,6 +167,11 @@ WHERE new_deaths < q1 - 1.5 * (q3 - q1) OR new_deaths > q3 + 1.5 * (q3 - q1)
 
 NEW_DEATHS_HISTOGRAM_SQL = f"WITH {PANEL_CTE} SELECT * FROM {histogram_sql('panel', 'new_deaths', 10)}"
 
+CLEANED_DEATHS_HISTOGRAM_SQL = f"""
+WITH {PANEL_CTE}, kept AS (SELECT * FROM panel WHERE new_deaths >= 0)
+SELECT * FROM {histogram_sql('kept', 'new_deaths', 10)}
+"""
+
 ORDINAL_SERIES_SQL = f"""
 WITH {PANEL_CTE}
 SELECT iso_code, (row_number() OVER (PARTITION BY iso_code ORDER BY date) - 1)::BIGINT AS step,

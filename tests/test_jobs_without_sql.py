@@ -170,10 +170,8 @@ def test_csv_ingest_rerun_adds_nothing(spark):
     folder = _folder("sf0.01")
     table_dir = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "table")
     raw = landed.raw_landed(spark, folder)
-    landed.ingest(spark, raw, table_dir)
-    first = spark.read.parquet(table_dir).count()
-    landed.ingest(spark, raw, table_dir)
-    table = spark.read.parquet(table_dir)
+    first = landed.ingest(spark, raw, table_dir).count()
+    table = landed.ingest(spark, raw, table_dir)
     assert table.count() == first
     assert table.groupBy("file_id", "record_no").count().filter("count > 1").count() == 0
     bad = landed.quarantined_records(table).collect()

@@ -34,6 +34,7 @@ CASES = [
     (listings.validation_report, S.VALIDATION_REPORT_SQL),
     (listings.duplicate_audit, S.DUPLICATE_AUDIT_SQL),
     (listings.neighbourhood_price_trend, S.NEIGHBOURHOOD_PRICE_TREND_SQL),
+    (listings.neighbourhood_listings, S.NEIGHBOURHOOD_LISTINGS_SQL),
     (listing_tables.snapshot_load, S.SNAPSHOT_LOAD_SQL),
     (listing_tables.current_upsert, S.CURRENT_UPSERT_SQL),
     (streams.listings_stream_counts, S.STREAM_SNAPSHOT_COUNTS_SQL),
