@@ -32,6 +32,8 @@ from quarry.session import shared_dir, table_path
 
 #: Sets in a block of a tile.
 BLOCK = 512
+#: Share of all documents from which on a shingle counts as common. It decides how much work is done, never a link.
+COMMON = 0.001
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -64,33 +66,52 @@ def set_table(docs: DataFrame, width: int) -> DataFrame:
         run, "doc_id bigint, n_shingles bigint, set_id bigint, check bigint")
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
+def common_shingles(docs: DataFrame, width: int, n: int) -> np.ndarray:
+    """Sorted shingles that about COMMON of the n documents have, as passages that many documents share.
+
+    There are at most 1/COMMON times as many as an average document has.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, counts = np.unique(np.concatenate(list(shingle_sets(batch.column(0), width)) or [np.empty(0, np.uint64)]), return_counts=True)
+            often = counts >= max(3, len(batch) * COMMON / 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])],
+                                             names=["shingle", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = counts.filter(F.col("n") >= max(3, n * COMMON)).select("shingle").toArrow()
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
+
+
+def part_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> list[np.ndarray]:
     """Hashes of a set's parts, of which two sets alike by ``percent`` share one at least.
 
     In band k sizes lie from r**k up to r**(k+1), with r = 100/percent. Sets of
     bands k and k+1 with similarity percent/100 differ in at most ``most``
     shingles, so of most + 1 + spare parts, spare + 1 are equal. Parts with
-    under two shingles say little: a set leaves them out if it has no more of
-    them than ``spare``, and then one equal part still remains.
+    none but common shingles say little: a set leaves them out if it has no
+    more of them than ``spare``, and then one equal part still remains.
     """
     ratio, keys = 100 / percent, []
+    telling = ~np.isin(shingles, common, kind="sort") if len(common) < len(shingles) else (
+        common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles)
     own = math.floor(math.log(len(shingles)) / math.log(ratio) + 1e-9)
     for band in (own, own - 1):
         most = math.floor((ratio - 1) * ratio ** (band + 1) + 1e-6)
         if band < 0 or not most:
             continue
-        spare = most // (20 if percent >= 90 else 3)
+        spare = most // (20 if percent >= 90 else 4)
         parts = most + 1 + spare
         part = (wordhash.mix(shingles ^ np.uint64(band + 1)) % np.uint64(parts)).astype(np.int64)
         content = np.zeros(parts, dtype=np.uint64)
         np.add.at(content, part, shingles)
-        weak = np.bincount(part, minlength=parts) < 2
+        weak = np.bincount(part[telling], minlength=parts) == 0
         content = wordhash.mix(content + wordhash.mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
         keys.append(content[~weak] if weak.sum() <= spare else content)
     return keys
 
 
-def meeting_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def meeting_sets(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
     """Edges (a, b) between set ids that meet in a part, enough to connect all that do."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -99,7 +120,7 @@ def meeting_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for shingles in shingle_sets(batch.column(0), width):
                 if len(shingles) and (name := set_id(shingles)) not in seen:
                     seen.add(name)
-                    found = part_keys(shingles, percent)
+                    found = part_keys(shingles, percent, common)
                     keys += found
                     ids.append(name)
                     sizes.append(sum(map(len, found)))
@@ -181,7 +202,8 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     rows = set_table(docs, width).checkpoint()
     sets = (rows.filter("n_shingles > 0").groupBy("set_id", "check", "n_shingles")
             .agg(F.min("doc_id").alias("first_id")))
-    clusters = connected_components(meeting_sets(docs, width, percent)).withColumnRenamed("node", "set_id")
+    common = common_shingles(docs, width, rows.count())
+    clusters = connected_components(meeting_sets(docs, width, percent, common)).withColumnRenamed("node", "set_id")
     members = sets.join(clusters, "set_id").select(
         F.col("first_id").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles")
 
