@@ -84,19 +84,24 @@ def fit(docs: DataFrame) -> Model:
     if not languages:
         return Model([], np.zeros((sum(BUCKETS), 0), dtype=np.float32))
     rows.sort(key=lambda r: (r["lang"], r["grams"]))
-    x = np.unpackbits(np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(len(rows), -1),
-                      axis=1, count=sum(BUCKETS)).astype(np.float32)
-    x /= np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+    packed = np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(len(rows), -1)
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        x = np.unpackbits(rows, axis=1, count=sum(BUCKETS)).astype(np.float32)
+        return x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+
     lang = np.array([r["lang"] for r in rows])
     y = np.where(lang[:, None] == np.array(languages), 1.0, -1.0)
     spread = [np.flatnonzero(lang == name) for name in languages]
-    marks = np.concatenate([i[np.linspace(0, len(i) - 1, min(len(i), LANDMARKS_PER_LANGUAGE)).astype(int)]
-                            for i in spread])
-    between, among = (x @ x[marks].T).astype(np.float64), (x[marks] @ x[marks].T).astype(np.float64)
+    chosen = np.concatenate([i[np.linspace(0, len(i) - 1, min(len(i), LANDMARKS_PER_LANGUAGE)).astype(int)]
+                             for i in spread])
+    marks = unit(packed[chosen])
+    # In slices, since an unpacked row is 32 times as large.
+    between = np.concatenate([unit(packed[i:i + 64]) @ marks.T for i in range(0, len(packed), 64)]).astype(np.float64)
     balance = 1 / np.array([len(spread[languages.index(name)]) for name in lang])[:, None]
-    system = between.T @ (balance * between) + RIDGE * among + 1e-6 * np.eye(len(marks))
-    coefficients = np.linalg.solve(system, between.T @ (balance * y))
-    return Model(languages, (x[marks].T @ coefficients).astype(np.float32))
+    system = between.T @ (balance * between) + RIDGE * between[chosen] + 1e-6 * np.eye(len(marks))
+    coefficients = np.linalg.solve(system, between.T @ (balance * y)).astype(np.float32)
+    return Model(languages, marks.T @ coefficients)
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
