@@ -24,40 +24,41 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def ancestors(nodes: DataFrame) -> list[DataFrame]:
-    """Tables k = 0, 1, ... of (tree, id, up, steps, total), with the ancestor 2**k steps up.
-
-    ``up`` is null where the path ends before; the last table has only such
-    rows. ``total`` sums the scores of the ``steps`` nodes below ``up``. Nodes
-    on or below a cycle never end and are left out.
+def ancestors(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Ancestors at doubling distances, and the whole path above each node.
+
+    Table k of the list has (tree, id, up), with the ancestor 2**k steps up,
+    for the nodes that have one. The other table has (tree, id, up, steps,
+    total), where ``total`` sums the scores of the ``steps`` nodes from the
+    node to its root. A node whose path is complete takes no further part in
+    the doubling, so one long thread doesn't make work for all others. Nodes
+    on or below a cycle never end and are not in that table.
     """
     step = nodes.select("tree", "id", F.col("parent").alias("up"), F.lit(1).cast("bigint").alias("steps"),
                         F.col("score").alias("total")).checkpoint()
-    found, n = [step], step.count()
-    while step.filter("up is not null").head(1):
-        if 1 << len(found) > 2 * n:
-            found.append(step.filter("up is null"))
-            break
-        above = step.select("tree", F.col("id").alias("up"), F.col("up").alias("up2"),
-                            F.col("steps").alias("steps2"), F.col("total").alias("total2"))
-        step = step.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("up2").alias("up"), (F.col("steps") + F.coalesce("steps2", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total")).checkpoint()
-        found.append(step)
-    return found
+    levels, ended, n = [], step.filter("up is null"), step.count()
+    while 1 << len(levels) <= n and (going := step.filter("up is not null")).head(1):
+        levels.append(going.select("tree", "id", "up"))
+        above = going.union(ended).select("tree", F.col("id").alias("up"), F.col("up").alias("up2"),
+                                          F.col("steps").alias("steps2"), F.col("total").alias("total2"))
+        step = going.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("up2").alias("up"), (F.col("steps") + F.col("steps2")).alias("steps"),
+            (F.col("total") + F.col("total2")).alias("total")).checkpoint()
+        ended = ended.union(step.filter("up is null"))
+    return levels, ended
 
 
 def reply_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
     """(tree, leaf, branch, id, above) for the nodes of the best paths of each tree, ``above`` counted from the leaf."""
-    steps = ancestors(nodes)
-    leaves = steps[-1].join(nodes.select("tree", F.col("parent").alias("id")).distinct(), ["tree", "id"], "left_anti")
+    levels, ended = ancestors(nodes)
+    leaves = ended.join(nodes.select("tree", F.col("parent").alias("id")).distinct(), ["tree", "id"], "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), "id")
     leaves = leaves.withColumn("branch", F.row_number().over(best))
     if branches is not None:
         leaves = leaves.filter(F.col("branch") <= branches)
     paths = leaves.select("tree", F.col("id").alias("leaf"), "branch", "id", F.lit(0).cast("bigint").alias("above"))
-    for k, step in enumerate(steps):
-        further = paths.join(step.filter("up is not null").select("tree", "id", "up"), ["tree", "id"]).select(
+    for k, level in enumerate(levels):
+        further = paths.join(level, ["tree", "id"]).select(
             "tree", "leaf", "branch", F.col("up").alias("id"), F.col("above") + (1 << k))
         paths = paths.union(further).checkpoint()
     return paths

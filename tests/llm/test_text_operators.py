@@ -190,6 +190,25 @@ def test_reply_trees_give_ranked_paths_and_round_trip(spark):
     assert chat.format_reply_trees(df, branches=1).count() == 1
 
 
+def test_long_threads_beside_short_ones_give_all_paths(spark):
+    # Made-up trees: one thread of 150 replies, random trees, and replies below a cycle.
+    r = random.Random(4)
+    parents = {("long", i): i - 1 or None for i in range(1, 151)}
+    parents |= {(f"tree{t}", i): r.choice([None, *range(1, i)]) for t in range(20) for i in range(1, r.randrange(2, 12))}
+    parents |= {("ring", 1): 2, ("ring", 2): 1, ("ring", 3): 2, ("ring", 4): None}
+    rows = [(t, i, up, "user", f"{i}", float(i % 5)) for (t, i), up in parents.items()]
+    df = spark.createDataFrame(rows, "tree string, id long, parent long, role string, text string, score double")
+    found = chat.format_reply_trees(df).select("tree", "branch", chat.read_turns(F.col("formatted")).text.alias("turns"))
+    wanted = {}
+    for tree, leaf in parents.keys() - {(t, up) for (t, _), up in parents.items()} - {("ring", 3)}:
+        path = [leaf]
+        while up := parents[tree, path[-1]]:
+            path.append(up)
+        wanted.setdefault(tree, []).append((-sum(i % 5 for i in path) / len(path), leaf, [str(i) for i in path[::-1]]))
+    assert sorted((x.tree, x.branch, x.turns) for x in found.collect()) == sorted(
+        (tree, n, path) for tree, paths in wanted.items() for n, (_, _, path) in enumerate(sorted(paths), 1))
+
+
 def test_every_operator_takes_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     size = spark.createDataFrame([], "doc_id long, size long, text_crc32 long")
