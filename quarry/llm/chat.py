@@ -45,7 +45,8 @@ def ancestors(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             "tree", "id", F.col("up2").alias("up"), (F.col("steps") + F.col("steps2")).alias("steps"),
             (F.col("total") + F.col("total2")).alias("total")).checkpoint()
         ended = ended.union(step.filter("up is null"))
-    return levels, ended
+    # Written as one table, since Spark would repeat a later anti join for each part of the union.
+    return levels, ended.checkpoint()
 
 
 def reply_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
