@@ -239,8 +239,9 @@ def host_portfolio_sizes(spark: SparkSession, folder: str) -> DataFrame:
         "snapshot_date", "host_id", "id")
     per_host = view.groupBy("snapshot_date", "host_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("listings"))
-    totals = view.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("_total"))
-    return per_host.join(totals, "snapshot_date").select(
+    totals = per_host.groupBy("snapshot_date").agg(F.sum("listings").alias("_total"))
+    # One row per snapshot, so the hosts stay where they are.
+    return per_host.join(F.broadcast(totals), "snapshot_date").select(
         "snapshot_date", "host_id", "listings", ratio("listings", "_total").alias("share"))
 
 
