@@ -25,9 +25,9 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str],
     return df.withColumn(_GLOBAL, F.lit(0)), [_GLOBAL], True
 
 
-def _join_stats(df: DataFrame, stats: DataFrame, keys: list[str], global_: bool) -> DataFrame:
-    # A global statistics table has exactly one row, so broadcasting it is safe.
-    right = F.broadcast(stats) if global_ else stats
+def _join_stats(df: DataFrame, stats: DataFrame, keys: list[str], small: bool) -> DataFrame:
+    # Small means one row, or one for each column of a table.
+    right = F.broadcast(stats) if small else stats
     return df.join(right, keys, "inner")
 
 
@@ -49,13 +49,15 @@ def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return total
 
 
-def histogram(df: DataFrame, col: str, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int = 10, by: Sequence[str] = (),
+              few_groups: bool = False) -> DataFrame:
     """Equal-width histogram per group, empty bins included.
 
     Edges are lo + i*(hi - lo)/bins over the non-null min lo and max hi;
     bins are half-open except the last; a constant column uses [v-0.5, v+0.5].
-    A group with no non-null value gives no rows. Output: by..., bin, lower,
-    upper, count.
+    A group with no non-null value gives no rows. ``few_groups`` states that the
+    groups are few at any size of table, so their ranges are broadcast and the
+    rows stay in place. Output: by..., bin, lower, upper, count.
     """
     data, keys, global_ = _with_group(df.select(*by, F.col(col).cast("double").alias("_x")), by)
     data = data.filter(F.col("_x").isNotNull())
@@ -66,7 +68,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10, by: Sequence[str] = ()) -
         F.when(constant, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(constant, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
     lo, hi = F.col("_lo"), F.col("_hi")
-    binned = _join_stats(data, stats, keys, global_).select(
+    binned = _join_stats(data, stats, keys, global_ or few_groups).select(
         *keys, bin_index(F.col("_x"), lo, hi, bins).alias("bin"))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*keys, "_lo", "_hi",
@@ -85,7 +87,7 @@ def histogram_all(df: DataFrame, cols: Sequence[str], bins: int = 15,
     """Histograms of several numeric columns: unpivot to (label, value), then bin per label."""
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias(label), F.col(c).cast("double").alias("_value")) for c in cols])))
-    return histogram(long, "_value", bins, by=[label])
+    return histogram(long, "_value", bins, by=[label], few_groups=True)
 
 
 def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
