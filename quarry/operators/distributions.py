@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import fences_from, quantiles
+from quarry.operators.stats import exact_quantiles, fences_from, match_groups, quantiles_of_counts, ranged_counts
 
 _GLOBAL = "_all"
 
@@ -90,40 +90,37 @@ def histogram_all(df: DataFrame, cols: Sequence[str], bins: int = 15,
     return histogram(long, "_value", bins, by=[label], few_groups=True)
 
 
-def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
-              method: str = "percentile") -> DataFrame:
+def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """Box-plot statistics per group: n, q1, median, q3, whiskers, outlier count.
 
     Whiskers end at the furthest values inside the fences but never inside the
     box: lower_whisker = min(q1, smallest value >= lower), upper_whisker =
     max(q3, largest value <= upper). Outliers are values outside the fences.
-    ``method`` chooses how the exact quartiles are computed (see ``quantiles``).
+    All of it comes from the counts of distinct values, so the rows themselves
+    are not brought to their group.
     """
-    data, keys, global_ = _with_group(df.select(*by, F.col(col).cast("double").alias("_x")), by)
-    data = data.filter(F.col("_x").isNotNull())
-    q = quantiles(data, "_x", [0.25, 0.5, 0.75], keys, method=method)
+    data, keys, global_ = _with_group(df.select(*by, F.col(col).alias("_x")), by)
+    counts = ranged_counts(data, "_x", keys)
+    q = quantiles_of_counts(counts, [0.25, 0.5, 0.75], keys)
     _, lower, upper = fences_from(F.col("q")[0], F.col("q")[2], k)
     stats = q.select(*keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                      F.col("q")[2].alias("q3"), lower.alias("_lower"), upper.alias("_upper"))
-    joined = _join_stats(data, stats, keys, global_)
-    x = F.col("_x")
-    agg = joined.groupBy(*keys).agg(
+    x = F.col("_v")
+    boxes = match_groups(counts, stats, keys, few=global_).groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(x >= F.col("_lower"), x)).alias("_inner_lo"),
         F.max(F.when(x <= F.col("_upper"), x)).alias("_inner_hi"),
-        F.count_if((x < F.col("_lower")) | (x > F.col("_upper"))).alias("_out"))
-    out = stats.join(agg, keys, "inner")
-    return out.select(
+        F.sum(F.when((x < F.col("_lower")) | (x > F.col("_upper")), F.col("_w")).otherwise(0)).alias("_out"))
+    return boxes.select(
         *[F.col(b) for b in by], F.col("n").cast("bigint"), "q1", "median", "q3",
         F.least(F.col("q1"), F.col("_inner_lo")).alias("lower_whisker"),
         F.greatest(F.col("q3"), F.col("_inner_hi")).alias("upper_whisker"),
         F.col("_out").cast("bigint").alias("outlier_count"))
 
 
-def outlier_rows(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
-                 method: str = "percentile") -> DataFrame:
+def outlier_rows(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """Rows whose ``col`` lies outside their group's Tukey fences, with lower and upper."""
     data, keys, global_ = _with_group(df, by)
-    q = quantiles(data, col, [0.25, 0.75], keys, method=method)
+    q = exact_quantiles(data, col, [0.25, 0.75], keys)
     _, lower, upper = fences_from(F.col("q")[0], F.col("q")[1], k)
     fences = q.select(*keys, lower.alias("lower"), upper.alias("upper"))
     joined = _join_stats(data, fences, keys, global_)

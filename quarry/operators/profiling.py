@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.exprs import round_half_even
-from quarry.operators.stats import bracketed_quantiles
+from quarry.operators.stats import exact_quantiles, match_groups
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -92,20 +92,13 @@ def null_census(df: DataFrame, nan_as_null: bool = True) -> DataFrame:
 
 
 def describe(df: DataFrame, cols: Sequence[str] | None = None, digits: int | None = None,
-             by: Sequence[str] = (), column_label: str = "column_name",
-             quantiles: str = "percentile") -> DataFrame:
+             by: Sequence[str] = (), column_label: str = "column_name") -> DataFrame:
     """count, mean, std (sample), min, q25, q50, q75 and max of numeric columns.
 
     Quartiles are exact, linearly interpolated at position p*(n-1). ``digits``
     rounds every statistic half to even. The columns are unpivoted to
     (by..., column, value) rows inside the scan's tasks and aggregated per
     (by..., column): a narrow aggregate whatever the number of columns.
-
-    ``quantiles='percentile'`` computes quartiles in that aggregate (one entry
-    per distinct value per group, in one task: right for counts, prices and
-    other columns with repeated values). ``quantiles='bracketed'`` uses
-    ``bracketed_quantiles`` instead, for near-unique columns (ids,
-    coordinates) in large groups.
     """
     cols = list(cols or numeric_columns(df))
     by = list(by)
@@ -116,14 +109,9 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, digits: int | Non
     aggs = [F.count(x).alias("_n"), F.avg(x).alias("_mean"), F.stddev_samp(x).alias("_std"),
             F.min(x).alias("_min"), F.max(x).alias("_max")]
     keys = [*by, "_col"]
-    if quantiles == "bracketed":
-        stats = long.groupBy(*keys).agg(*aggs)
-        # Without ``by`` there is one group per column: a bounded, small table.
-        q = bracketed_quantiles(long, "_x", QUARTILES, by=keys, few_groups=not by)
-        stats = stats.join(q.select(*keys, F.col("q").alias("_q")), keys, "left")
-    else:
-        aggs.append(F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"))
-        stats = long.groupBy(*keys).agg(*aggs)
+    q = exact_quantiles(long, "_x", QUARTILES, by=keys).select(*keys, F.col("q").alias("_q"))
+    # Without ``by`` there is one group per column: a bounded, small table.
+    stats = match_groups(long.groupBy(*keys).agg(*aggs), q, keys, "left", few=not by)
 
     def stat(e: Column) -> Column:
         e = e.cast("double")

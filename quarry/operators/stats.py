@@ -1,12 +1,12 @@
 """Quantiles, Tukey fences and Pearson correlation.
 
 Exact quantiles interpolate linearly at position p*(n-1) of the sorted
-non-null values. They first count each distinct (group, value) pair, a
-map-side-combined aggregate that shrinks repeated values before the shuffle,
-then run ``percentile`` weighted by those counts, so a hot group carries one
-entry per distinct value rather than one per row. The approximate variants use
-``percentile_approx`` (a mergeable Greenwald-Khanna summary) whose rank error
-is 1/accuracy.
+non-null values. There is one method for every size of group: each distinct
+value is counted, the counts are split into ranges of values, and ranks follow
+from the sizes of the ranges before. So neither a hot group nor a column of
+almost only different values is ever gathered in one task. The approximate
+variants use ``percentile_approx`` (a mergeable Greenwald-Khanna summary) whose
+rank error is 1/accuracy.
 """
 
 from __future__ import annotations
@@ -16,29 +16,81 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import shared_dir
+
 
 def _probs(probs: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(p)) for p in probs])
 
 
+def match_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+                 few: bool = False) -> DataFrame:
+    """Join on group keys of which NULL is one; ``few`` states that ``right`` is small at any size of table."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    on = F.lit(True)
+    for k in keys:
+        on = on & left[k].eqNullSafe(right[f"_right_{k}"])
+    return left.join(F.broadcast(right) if few else right, on, how).drop(*[f"_right_{k}" for k in keys])
+
+
+def ranged_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., _v, _w, _range): how often each non-null value occurs, split into ranges of (by..., value).
+
+    The split is written once to the shared folder, since all ranks depend on it.
+    """
+    shared_dir(df.sparkSession)
+    values = df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    return counts.repartitionByRange(*by, "_v").withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
+def quantiles_of_counts(counts: DataFrame, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``ranged_counts``: n and ``q`` = array of exact quantiles.
+
+    Only ranges that hold a wanted rank are sorted, each in a task of its own.
+    """
+    by = list(by)
+    group = by or [F.lit(0)]
+    sizes = counts.groupBy("_range", *by).agg(F.sum("_w").alias("_size"))
+    so_far = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = sizes.select("*", (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"),
+                         F.sum("_size").over(Window.partitionBy(*group)).alias("_n"))
+
+    def position(p: Column) -> Column:
+        return (F.col("_n") - 1).cast("double") * p
+
+    ranks = F.array_distinct(F.flatten(F.transform(
+        _probs(probs), lambda p: F.array(F.floor(position(p)), F.ceil(position(p))))))
+    wanted = sizes.withColumn("_ranks", F.filter(ranks, lambda r: (r >= F.col("_before")) & (
+        r < F.col("_before") + F.col("_size")))).filter(F.size("_ranks") > 0).drop("_size")
+    within = Window.partitionBy("_range", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = match_groups(counts, wanted, ["_range", *by]).withColumn("_end", F.col("_before") + F.sum("_w").over(within))
+    found = placed.select(*by, "_n", "_v", F.explode(F.filter("_ranks", lambda r: (
+        r >= F.col("_end") - F.col("_w")) & (r < F.col("_end")))).alias("_rank"))
+    at = found.groupBy(*by).agg(F.coalesce(F.max("_n"), F.lit(0)).alias("_n"),
+                                F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+
+    def value(p: Column) -> Column:
+        x, below, above = position(p), F.floor(position(p)), F.ceil(position(p))
+        low, high = F.col("_at")[below], F.col("_at")[above]
+        return F.when(low == high, low).otherwise((above - x) * low + (x - below) * high)
+
+    return at.select(*by, F.col("_n").cast("bigint").alias("n"),
+                     F.when(F.col("_n") > 0, F.transform(_probs(probs), value)).alias("q"))
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
                     by: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
     """Per group: n (non-null count) and ``q`` = array of exact quantiles.
 
     Groups whose values are all NULL appear with n = 0 and NULL quantiles when
-    ``keep_empty`` is set; otherwise only groups with a value appear.
+    ``keep_empty`` is set; otherwise only groups with a value appear. Without
+    groups there is always one row.
     """
-    by = list(by)
-    x = F.col(col).cast("double")
-    base = df.select(*by, x.alias("_v"))
-    if not keep_empty:
-        base = base.filter(F.col("_v").isNotNull())
-    counted = base.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    weighted = F.when(F.col("_v").isNotNull(), F.col("_w")).otherwise(F.lit(0))
-    aggs = [F.sum(weighted).cast("bigint").alias("n"),
-            F.percentile(F.col("_v"), _probs(probs), F.col("_w")).alias("q")]
-    out = counted.groupBy(*by).agg(*aggs) if by else counted.agg(*aggs)
-    return out
+    q = quantiles_of_counts(ranged_counts(df, col, by), probs, by)
+    if not (keep_empty and by):
+        return q
+    return match_groups(df.select(*by).distinct(), q, by, "left").withColumn("n", F.coalesce("n", F.lit(0)))
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
@@ -52,18 +104,9 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
-              approx: bool = False, accuracy: int = 10_000, method: str = "percentile") -> DataFrame:
-    """Per group: n and ``q``, exact (interpolated) or, with ``approx``, within rank error n/accuracy.
-
-    Exact quantiles use ``method``: 'percentile' (weighted by distinct values,
-    for columns with repeated values) or 'bracketed' (for near-unique values
-    in large groups); both give the same numbers.
-    """
-    if approx:
-        return approx_quantiles(df, col, probs, by, accuracy)
-    if method == "bracketed":
-        return bracketed_quantiles(df, col, probs, by, accuracy)
-    return exact_quantiles(df, col, probs, by)
+              approx: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """Per group: n and ``q``, exact (interpolated) or, with ``approx``, within rank error n/accuracy."""
+    return approx_quantiles(df, col, probs, by, accuracy) if approx else exact_quantiles(df, col, probs, by)
 
 
 def quantile_rows(df: DataFrame, col: str, probs: Sequence[float],
@@ -81,22 +124,21 @@ def fences_from(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column,
 
 
 def iqr_fences(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
-               keep_empty: bool = False, method: str = "percentile") -> DataFrame:
-    """Per group: n, q1, median, q3, iqr, lower and upper fences (exact quartiles).
-
-    ``method='bracketed'`` computes the quartiles with ``bracketed_quantiles``
-    (groups without a value are then left out).
-    """
-    if method == "bracketed":
-        q = bracketed_quantiles(df, col, [0.25, 0.5, 0.75], by)
-    else:
-        q = exact_quantiles(df, col, [0.25, 0.5, 0.75], by, keep_empty=keep_empty)
+               keep_empty: bool = False) -> DataFrame:
+    """Per group: n, q1, median, q3, iqr, lower and upper fences (exact quartiles)."""
+    q = exact_quantiles(df, col, [0.25, 0.5, 0.75], by, keep_empty=keep_empty)
     iqr, lower, upper = fences_from(F.col("q")[0], F.col("q")[2], k)
     return q.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q3"), iqr.alias("iqr"), lower.alias("lower"),
                     upper.alias("upper"))
 
 
+def pearson(x: str, y: str) -> Column:
+    """Aggregate: Pearson coefficient of two columns without NULLs; NULL where either is constant."""
+    vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson matrix over pairwise-complete rows, in long form.
 
@@ -131,79 +173,3 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     both_halves = upper.unionByName(lower)
     return both_halves.select(F.element_at(names, F.col("_i") + 1).alias("col_x"),
                               F.element_at(names, F.col("_j") + 1).alias("col_y"), "corr", "n")
-
-
-def bracketed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
-                        accuracy: int = 10_000, few_groups: bool = False) -> DataFrame:
-    """Exact interpolated quantiles for columns with too many distinct values for one task.
-
-    Same output as ``exact_quantiles`` (groups with a value; n and ``q``), in
-    passes that never gather a group's values:
-
-    1. per group, n and approximate values a_i, b_i at p_i -/+ 2/accuracy
-       (mergeable summaries), which bracket the two order statistics that
-       quantile i interpolates between;
-    2. every value is tagged, per quantile, as below its bracket (counted
-       only), inside it (kept) or above it (dropped), and the tags are counted
-       per distinct value, map-side first;
-    3. a window over each bracket's distinct values (about 4n/accuracy of
-       them, after the one "below" entry) turns the counts into exact ranks.
-
-    A bracket can miss its order statistics in a tiny group; those groups fall
-    back to ``exact_quantiles`` (a weighted percentile over few values).
-
-    ``few_groups`` states that the groups are few (for example one per column
-    of a table), so the per-group summaries are broadcast to the rows instead
-    of shuffling the rows to their group.
-    """
-    by = list(by)
-    keys = by or ["_all"]
-    k = len(probs)
-    delta = 2.0 / accuracy
-    edges = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
-    vals = df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if not by:
-        vals = vals.withColumn("_all", F.lit(0))
-    wide = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col("_v"), _probs(edges), accuracy).alias("_br"))
-    # One row per group: a single row without groups, or few rows when stated.
-    joined = vals.join(F.broadcast(wide) if (few_groups or not by) else wide, keys)
-    v = F.col("_v")
-    tags = F.filter(F.array(*[
-        F.struct(F.lit(i).alias("i"),
-                 F.when(v < F.col("_br")[i], F.lit(None)).otherwise(v).alias("v"),
-                 (v <= F.col("_br")[i + k]).alias("keep"))
-        for i in range(k)]), lambda t: t["keep"])
-    tagged = joined.select(*keys, F.inline(tags)).drop("keep")
-    counted = tagged.groupBy(*keys, F.col("i").alias("_i"), F.col("v").alias("_val")).agg(
-        F.count(F.lit(1)).alias("_w"))
-    # The "below" entry (a NULL value) sorts first, so the running count of a
-    # value is one past its last 0-based rank in the whole group.
-    w = Window.partitionBy(*keys, "_i").orderBy(F.col("_val").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    counted = counted.withColumn("_cum", F.sum("_w").over(w)).filter(F.col("_val").isNotNull())
-    sizes = wide.select(*keys, "n")
-    ranked = counted.join(F.broadcast(sizes) if (few_groups or not by) else sizes, keys)
-    pos = (F.col("n") - 1).cast("double") * F.element_at(_probs(probs), F.col("_i") + 1)
-    lo = F.floor(pos)
-    hi = F.least(lo + 1, F.col("n") - 1)
-    start, end = F.col("_cum") - F.col("_w"), F.col("_cum") - 1
-    picks = ranked.withColumn("_pos", pos).groupBy(*keys, "_i", "n", "_pos").agg(
-        F.max(F.when((start <= lo) & (lo <= end), F.col("_val"))).alias("_vlo"),
-        F.max(F.when((start <= hi) & (hi <= end), F.col("_val"))).alias("_vhi"))
-    # The same interpolation as Spark's exact percentile, so both agree to the bit.
-    low = F.floor(F.col("_pos"))
-    value = F.when(F.col("_pos") == low, F.col("_vlo")).otherwise(
-        (low + 1 - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - low) * F.col("_vhi"))
-    per_group = picks.groupBy(*keys).agg(
-        F.max("n").alias("n"), F.count(F.lit(1)).alias("_found"),
-        F.count_if(F.col("_vlo").isNull() | F.col("_vhi").isNull()).alias("_missed"),
-        F.sort_array(F.collect_list(F.struct(F.col("_i"), value.alias("_q")))).alias("_qs"))
-    good = (F.col("_missed") == 0) & (F.col("_found") == k)
-    hits = per_group.filter(good).select(
-        *keys, F.col("n").cast("bigint").alias("n"), F.transform("_qs", lambda s: s["_q"]).alias("q"))
-    missed = wide.select(*keys).join(hits.select(*keys), keys, "left_anti")
-    fallback = exact_quantiles(vals.join(missed, keys, "left_semi"), "_v", probs, keys)
-    out = hits.unionByName(fallback.select(*keys, "n", "q"))
-    return out.drop("_all") if not by else out

@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.exprs import strict_iso_date
@@ -127,3 +127,57 @@ def current_upsert(spark: SparkSession, folder: str, table_dir: str | None = Non
     """
     table_dir = table_dir or new_run_dir(spark, "listings_current")
     return upsert_snapshots(spark, raw_listings(spark, folder), table_dir, one_at_a_time=False)
+
+
+# --- history of offers ------------------------------------------------------------------
+
+OFFER = ["host_id", "room_type", "price", "minimum_nights"]
+
+
+def join_periods(periods: DataFrame) -> DataFrame:
+    """Join neighbouring periods of a listing that have the same offer, and end each where the next begins.
+
+    A single scrape is a period of one snapshot, so this both builds a history
+    and extends one.
+    """
+    own = Window.partitionBy("id").orderBy("valid_from")
+    offer = F.struct(*OFFER)
+    starts = F.when(offer.eqNullSafe(F.lag(offer).over(own)), 0).otherwise(1)
+    runs = periods.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(own))
+    joined = runs.groupBy("id", "_run").agg(F.min("valid_from").alias("valid_from"), F.any_value(offer).alias("_offer"),
+                                            F.sum("snapshots").alias("snapshots"))
+    return joined.select("id", "valid_from", F.lead("valid_from").over(own).alias("valid_to"), "_offer.*", "snapshots")
+
+
+def extend_history(history: DataFrame | None, scrapes: DataFrame) -> DataFrame:
+    """Add scrapes of later snapshots. Periods that have ended stay as they are."""
+    new = scrapes.select("id", F.col("snapshot_date").alias("valid_from"), *OFFER, F.lit(1).cast("bigint").alias("snapshots"))
+    if history is None:
+        return join_periods(new)
+    current = history.filter("valid_to is null").drop("valid_to")
+    return history.filter("valid_to is not null").unionByName(join_periods(current.unionByName(new)))
+
+
+def offer_history(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the table of offers up to the newest snapshot and return it.
+
+    Later snapshots extend the table. If scrapes were added to a snapshot that
+    it holds already, it is built anew. The table says in each row which
+    scrapes it covers, so a stop can't part the two.
+    """
+    table_dir = table_dir or new_run_dir(spark, "listings_offers")
+    raw = raw_listings(spark, folder)
+    # One small row per snapshot date.
+    states = sorted((r["snapshot_date"], r["state"]) for r in snapshot_states(raw).collect())
+    history = read_newest(spark, table_dir)
+    covered = history.select("covers").first() if history is not None else None
+    done = [s for s in states if covered and s[0] <= covered["covers"][-1]["snapshot_date"]]
+    if not covered or [tuple(s) for s in covered["covers"]] != done:
+        history, done = None, []
+    later = [day for day, _ in states[len(done):]]
+    if history is None or later:
+        view = per_listing_snapshot(raw.filter(F.col("snapshot_date").isin(later)), OFFER)
+        covers = F.array(*[F.struct(F.lit(d).alias("snapshot_date"), F.lit(s).alias("state")) for d, s in states])
+        extended = extend_history(history.drop("covers") if history is not None else None, view)
+        history = replace_table(extended.withColumn("covers", covers), table_dir)
+    return history.select("id", "valid_from", "valid_to", *OFFER, "snapshots")

@@ -20,7 +20,7 @@ from quarry.operators.distributions import box_stats, geo_grid, histogram_all, o
 from quarry.operators.profiling import describe, null_counts, null_profile
 from quarry.operators.ranking import global_position, top_groups
 from quarry.operators.sketches import heavy_hitters
-from quarry.operators.stats import approx_quantiles, corr_matrix
+from quarry.operators.stats import approx_quantiles, corr_matrix, exact_quantiles
 from quarry.session import new_run_dir, read_written
 from quarry.sources.commits import write_attempt
 from quarry.sources.tables import read_table
@@ -164,9 +164,7 @@ def snapshot_null_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def listings_describe(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """count, mean, std, min, quartiles and max of every numeric column of a snapshot."""
-    # Ids and coordinates are near-unique, so quartiles use the bracketed method.
-    return describe(_view(spark, folder, snapshot, *NUMERIC_COLUMNS), NUMERIC_COLUMNS,
-                    quantiles="bracketed")
+    return describe(_view(spark, folder, snapshot, *NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def listings_corr_matrix(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
@@ -385,24 +383,37 @@ def host_churn(spark: SparkSession, folder: str) -> DataFrame:
     Per snapshot after the first: hosts = distinct hosts with a listing in it,
     new_hosts = those absent from the previous snapshot, gone_hosts = hosts of
     the previous snapshot absent from this one, kept_hosts = hosts in both.
-    The (snapshot, host) pairs are distinct per snapshot; the snapshot order is
-    a window over the distinct snapshot dates only (a few dozen rows).
+    Snapshots are numbered in order of date, so a host's neighbouring rows tell
+    whether it was there the time before and the time after.
     """
-    hosts = per_listing_snapshot(raw_listings(spark, folder), ["host_id"]).select(
-        "snapshot_date", "host_id").distinct()
-    order = hosts.select("snapshot_date").distinct().withColumn(
-        "previous", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
-    cur = hosts.join(order, "snapshot_date")
-    prev = hosts.select(F.col("snapshot_date").alias("previous"), "host_id", F.lit(True).alias("_was"))
-    now = cur.join(prev, ["previous", "host_id"], "left")
-    per_now = now.groupBy("snapshot_date", "previous").agg(
-        F.count(F.lit(1)).cast("bigint").alias("hosts"),
-        F.count_if(F.col("_was").isNull()).cast("bigint").alias("new_hosts"),
-        F.count_if(F.col("_was").isNotNull()).cast("bigint").alias("kept_hosts"))
-    before = order.join(hosts.groupBy(F.col("snapshot_date").alias("previous")).agg(
-        F.count(F.lit(1)).alias("_prev_hosts")), "previous")
-    out = per_now.filter(F.col("previous").isNotNull()).join(
-        before.select("snapshot_date", "_prev_hosts"), "snapshot_date")
-    return out.select("snapshot_date", "previous", "hosts", "new_hosts",
-                      (F.col("_prev_hosts") - F.col("kept_hosts")).cast("bigint").alias("gone_hosts"),
-                      "kept_hosts")
+    hosts = raw_listings(spark, folder).select("snapshot_date", "host_id").distinct()
+    dates = hosts.select("snapshot_date").distinct()
+    # One row per snapshot.
+    order = dates.select("snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("_no"),
+                         F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("previous"))
+    own = Window.partitionBy("host_id").orderBy("_no")
+    seen = hosts.join(F.broadcast(order), "snapshot_date").select(
+        "_no", (F.lag("_no").over(own) == F.col("_no") - 1).alias("_kept"),
+        (F.lead("_no").over(own) == F.col("_no") + 1).alias("_stays"))
+    counts = seen.groupBy("_no").agg(F.count(F.lit(1)).alias("hosts"), F.count_if("_kept").alias("kept_hosts"),
+                                     F.count_if(~F.coalesce("_stays", F.lit(False))).alias("_leave"))
+    gone = F.lag("_leave").over(Window.orderBy("_no"))
+    return counts.withColumn("gone_hosts", gone).join(F.broadcast(order), "_no").filter("previous is not null").select(
+        "snapshot_date", "previous", "hosts", (F.col("hosts") - F.col("kept_hosts")).alias("new_hosts"),
+        "gone_hosts", "kept_hosts")
+
+
+def exact_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact price at every whole percentile, of all listed prices and of all quoted ones.
+
+    Listed prices count once per listing and snapshot, quoted ones once per
+    quote. NULL and NaN are left out; a series without prices has NULL values.
+    """
+    listed = per_listing_snapshot(raw_listings(spark, folder), ["price"]).select(F.lit("listed").alias("series"), "price")
+    quoted = read_table(spark, folder, "listing_quotes").select("quote_id", "price").distinct().select(
+        F.lit("quoted").alias("series"), "price")
+    prices = listed.withColumn("price", F.col("price").cast("double")).unionByName(quoted)
+    q = exact_quantiles(prices.filter(~F.isnan("price")), "price", [p / 100 for p in range(101)], ["series"])
+    every = spark.createDataFrame([("listed",), ("quoted",)], "series string").join(q, "series", "left")
+    return every.select("series", F.explode(F.sequence(F.lit(0), F.lit(100))).alias("pct"),
+                        F.coalesce("n", F.lit(0)).alias("n"), "q").select("series", "pct", "n", F.col("q")[F.col("pct")].alias("value"))

@@ -297,3 +297,56 @@ SELECT o.snapshot_date, o.previous, c.n::BIGINT AS hosts,
 FROM ord o JOIN cnt c USING (snapshot_date)
 WHERE o.previous IS NOT NULL
 """
+
+LOCATION_REPAIR_SQL = f"""
+WITH {PER_SNAPSHOT_CTE},
+known AS (SELECT id, latitude, longitude FROM per_snap WHERE latitude <> 0 OR longitude <> 0
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC) = 1),
+found AS (SELECT s.id, s.snapshot_date, coalesce(s.neighbourhood_group, n.neighbourhood_group) AS neighbourhood_group,
+                 CASE WHEN s.latitude <> 0 OR s.longitude <> 0 THEN 'own' WHEN k.id IS NOT NULL THEN 'other_snapshot'
+                      WHEN n.neighbourhood IS NOT NULL THEN 'centre' ELSE 'none' END AS position_source,
+                 s.latitude AS own_lat, s.longitude AS own_lon, k.latitude AS other_lat, k.longitude AS other_lon,
+                 n.latitude AS centre_lat, n.longitude AS centre_lon
+          FROM per_snap s LEFT JOIN known k ON s.id = k.id LEFT JOIN neighbourhoods n ON s.neighbourhood = n.neighbourhood)
+SELECT id, snapshot_date, neighbourhood_group,
+       CASE position_source WHEN 'own' THEN own_lat WHEN 'other_snapshot' THEN other_lat ELSE centre_lat END AS latitude,
+       CASE position_source WHEN 'own' THEN own_lon WHEN 'other_snapshot' THEN other_lon ELSE centre_lon END AS longitude,
+       position_source
+FROM found
+"""
+
+NEARBY_PRICE_SQL = f"""
+WITH {SNAPSHOT_VIEW_CTE},
+placed AS (SELECT * FROM snap WHERE latitude <> 0 OR longitude <> 0),
+near AS (SELECT a.id, count(*) AS nearby, avg(b.price) AS mean FROM placed a JOIN placed b
+         ON a.room_type = b.room_type AND a.id <> b.id AND abs(a.latitude - b.latitude) < 0.003
+         WHERE 2 * 6371000 * asin(sqrt(sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude))
+               * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2)) <= 300
+         GROUP BY a.id)
+SELECT id, price, coalesce(nearby, 0) AS nearby, mean, CASE WHEN mean <> 0 THEN price / mean END AS price_ratio
+FROM placed LEFT JOIN near USING (id)
+"""
+
+OFFER_HISTORY_SQL = f"""
+WITH {PER_SNAPSHOT_CTE},
+marked AS (SELECT id, snapshot_date, (host_id, room_type, price, minimum_nights) IS DISTINCT FROM
+                  lag((host_id, room_type, price, minimum_nights)) OVER (PARTITION BY id ORDER BY snapshot_date) AS starts,
+                  host_id, room_type, price, minimum_nights FROM per_snap),
+runs AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY id ORDER BY snapshot_date) AS run FROM marked),
+periods AS (SELECT id, run, min(snapshot_date) AS valid_from, any_value(host_id) AS host_id, any_value(room_type) AS room_type,
+                   any_value(price) AS price, any_value(minimum_nights) AS minimum_nights, count(*) AS snapshots
+            FROM runs GROUP BY id, run)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+       host_id, room_type, price, minimum_nights, snapshots FROM periods
+"""
+
+EXACT_PRICE_PERCENTILES_SQL = f"""
+WITH {PER_SNAPSHOT_CTE},
+prices AS (SELECT 'listed' AS series, price::DOUBLE AS price FROM per_snap
+           UNION ALL SELECT 'quoted', price FROM (SELECT DISTINCT quote_id, price FROM listing_quotes)),
+sorted AS (SELECT series, count(*) AS n, list(price ORDER BY price) AS v FROM prices
+           WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY series),
+places AS (SELECT series, pct, n, v, pct * (n - 1) // 100 AS low, (pct * (n - 1) % 100) / 100 AS part
+       FROM sorted, generate_series(0, 100) g(pct))
+SELECT series, pct, n, v[low + 1] + part * (v[least(low + 1, n - 1) + 1] - v[low + 1]) AS value FROM places
+"""

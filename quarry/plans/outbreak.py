@@ -18,7 +18,7 @@ from quarry.operators.distributions import box_stats, histogram, outlier_rows
 from quarry.operators.profiling import describe, null_profile
 from quarry.operators.ranking import smallest_nonzero, top_k, top_k_per_group
 from quarry.operators.series import log10_positive, log_slope, long_series, ordinal_series
-from quarry.operators.stats import approx_quantiles, fences_from, iqr_fences, quantile_rows
+from quarry.operators.stats import approx_quantiles, fences_from, iqr_fences, pearson, quantile_rows
 from quarry.session import new_run_dir
 from quarry.sources.commits import replace_table
 from quarry.sources.tables import read_table
@@ -360,34 +360,69 @@ def growth_rate(spark: SparkSession, folder: str, window_days: int = 14) -> Data
         "slope", doubling.alias("doubling_days"))
 
 
-def case_forecast(spark: SparkSession, folder: str, history_days: int = 28,
-                  horizon_days: int = 14) -> DataFrame:
-    """Forecast each location's daily new cases for the next ``horizon_days`` days.
+def case_forecast(spark: SparkSession, folder: str, horizon_days: int = 14) -> DataFrame:
+    """Forecast each location's daily new cases for the next ``horizon_days`` days."""
+    return forecast(_panel(spark, folder, "new_cases"), horizon_days)
 
-    Per location, a least-squares line is fitted to log(1 + new_cases) over
-    its last ``history_days`` panel days (negative corrections count as 0) and
-    extended forward; a location with fewer than two usable days repeats its
-    last value. Output: iso_code, date, horizon (1..horizon_days),
+
+def forecast(panel: DataFrame, horizon_days: int = 14, half_life: float = 14.0) -> DataFrame:
+    """Extend the trend of each location's new cases, fitted to its whole history.
+
+    A weighted least-squares line goes through log(1 + new_cases) of all its
+    days; a day counts half as much as one ``half_life`` days later. Negative
+    corrections count as 0. A location with fewer than two known days repeats
+    its last value. Output: iso_code, date, horizon (1..horizon_days),
     forecast_new_cases (>= 0), fit_points.
     """
-    panel = _panel(spark, folder, "new_cases").select("iso_code", "date", "new_cases")
-    last = panel.groupBy("iso_code").agg(F.max("date").alias("_last"),
-                                         F.max_by("new_cases", "date").alias("_last_value"))
-    recent = panel.join(last, "iso_code").filter(
-        F.col("date") >= F.date_sub(F.col("_last"), history_days - 1))
-    x = F.unix_date("date").cast("double")
-    y = F.when(F.col("new_cases").isNotNull(), F.log1p(F.greatest(F.col("new_cases"), F.lit(0.0))))
-    fit = recent.groupBy("iso_code", "_last", "_last_value").agg(
-        F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_intercept"),
-        F.regr_count(y, x).cast("bigint").alias("fit_points"))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon"))
-    day = F.date_add(F.col("_last"), F.col("horizon"))
-    fitted = F.expm1(F.col("_intercept") + F.col("_slope") * F.unix_date(day).cast("double"))
-    value = F.when(F.col("fit_points") >= 2, fitted).otherwise(F.col("_last_value"))
-    return ahead.select("iso_code", day.alias("date"), F.col("horizon").cast("int"),
+    last = panel.groupBy("iso_code").agg(F.max("date").alias("_last"), F.max_by("new_cases", "date").alias("_last_value"))
+    known = panel.join(last, "iso_code").withColumn("_x", F.date_diff("date", "_last").cast("double")).withColumn(
+        "_y", F.log1p(F.greatest("new_cases", F.lit(0.0))))
+    w = F.when(F.col("_y").isNotNull(), F.pow(F.lit(2.0), F.col("_x") / half_life))
+    x, y = F.col("_x"), F.col("_y")
+    sums = known.groupBy("iso_code", "_last", "_last_value").agg(
+        F.count("_y").alias("fit_points"), F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"),
+        F.sum(w * x * x).alias("wxx"), F.sum(w * x * y).alias("wxy"))
+    slope = F.expr("try_divide(w * wxy - wx * wy, w * wxx - wx * wx)")
+    fit = sums.withColumn("_slope", slope).withColumn("_level", F.expr("(wy - _slope * wx) / w"))
+    ahead = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+    value = F.when(F.col("fit_points") >= 2, F.expm1(F.col("_level") + F.col("_slope") * F.col("horizon"))).otherwise(
+        F.col("_last_value"))
+    return ahead.select("iso_code", F.date_add("_last", F.col("horizon")).alias("date"), "horizon",
                         F.greatest(value, F.lit(0.0)).alias("forecast_new_cases"), "fit_points")
 
 
+def total_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose running total differs by more than 0.5 from the day before's total plus the new count."""
+    panel = _panel(spark, folder, "total_cases", "new_cases", "total_deaths", "new_deaths")
+    long = panel.select("iso_code", "date", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"total_{m}").alias("published"), F.col(f"new_{m}").alias("_new"))
+        for m in ("cases", "deaths")])))
+    own = Window.partitionBy("iso_code", "measure").orderBy("date")
+    day_before = F.lag("date").over(own) == F.date_sub("date", 1)
+    expected = F.when(day_before, F.lag("published").over(own)) + F.col("_new")
+    return long.withColumn("expected", expected).withColumn("gap", F.col("published") - F.col("expected")).filter(
+        F.abs("gap") > 0.5).select("iso_code", "date", "measure", "published", "expected", "gap")
+
+
+def case_death_lag(spark: SparkSession, folder: str, longest: int = 42, least_pairs: int = 30) -> DataFrame:
+    """Per location, the lag in days at which daily deaths correlate best with daily cases.
+
+    Each day's cases meet the deaths of every day up to ``longest`` days later.
+    A lag needs ``least_pairs`` pairs and values that vary; coefficients are
+    compared at 6 decimals, and the shortest lag wins a tie. A location
+    without such a lag has only NULLs.
+    """
+    panel = _panel(spark, folder, "new_cases", "new_deaths")
+    cases = panel.filter("new_cases is not null").select(
+        "iso_code", "new_cases", "date", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lag_days"))
+    deaths = panel.filter("new_deaths is not null").select("iso_code", "new_deaths", "date")
+    pairs = cases.withColumn("date", F.date_add("date", F.col("lag_days"))).join(deaths, ["iso_code", "date"])
+    lags = pairs.groupBy("iso_code", "lag_days").agg(
+        F.count(F.lit(1)).alias("pairs"), F.round(pearson("new_cases", "new_deaths"), 6).alias("corr"))
+    best = lags.filter((F.col("pairs") >= least_pairs) & F.col("corr").isNotNull()).groupBy("iso_code").agg(
+        F.max_by(F.struct("lag_days", "corr", "pairs"), F.struct("corr", -F.col("lag_days"))).alias("_best"))
+    return panel.select("iso_code").distinct().join(best, "iso_code", "left").select("iso_code", "_best.*")
+
 
 def weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per location and ISO week (starting Monday): days reported and summed new cases and deaths.

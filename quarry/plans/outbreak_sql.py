@@ -269,3 +269,26 @@ SELECT d.continent, d.week_start, d.locations, d.detail_new_cases, t.published_n
        t.published_new_cases - d.detail_new_cases AS drift
 FROM detail d LEFT JOIN totals t USING (continent, week_start)
 """
+
+TOTAL_AUDIT_SQL = f"""
+WITH {PANEL_CTE},
+long AS (SELECT iso_code, date, 'cases' AS measure, total_cases AS total, new_cases AS new FROM panel
+         UNION ALL SELECT iso_code, date, 'deaths', total_deaths, new_deaths FROM panel)
+SELECT b.iso_code, b.date, b.measure, b.total AS published, a.total + b.new AS expected,
+       b.total - (a.total + b.new) AS gap
+FROM long a JOIN long b ON a.iso_code = b.iso_code AND a.measure = b.measure AND b.date = a.date + 1
+WHERE abs(b.total - (a.total + b.new)) > 0.5
+"""
+
+CASE_DEATH_LAG_SQL = f"""
+WITH {PANEL_CTE},
+lags AS (SELECT a.iso_code, (b.date - a.date)::INTEGER AS lag_days, count(*) AS pairs,
+                CASE WHEN min(a.new_cases) < max(a.new_cases) AND min(b.new_deaths) < max(b.new_deaths)
+                     THEN round(corr(a.new_cases, b.new_deaths), 6) END AS corr
+         FROM panel a JOIN panel b ON a.iso_code = b.iso_code AND b.date BETWEEN a.date AND a.date + 42
+         WHERE a.new_cases IS NOT NULL AND b.new_deaths IS NOT NULL
+         GROUP BY ALL HAVING count(*) >= 30),
+best AS (SELECT * FROM lags WHERE corr IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY iso_code ORDER BY corr DESC, lag_days) = 1)
+SELECT iso_code, lag_days, corr, pairs FROM (SELECT DISTINCT iso_code FROM panel) LEFT JOIN best USING (iso_code)
+"""

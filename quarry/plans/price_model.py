@@ -16,7 +16,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.listings import raw_listings, snapshot_view
+from quarry.operators.dedup import latest_per_key
+from quarry.plans.listings import raw_listings
+from quarry.session import shared_dir
 
 CATEGORIES = ["room_type", "neighbourhood_group"]
 NUMERIC = ["latitude", "longitude", "minimum_nights", "number_of_reviews", "reviews_per_month",
@@ -53,7 +55,17 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("id", "price", F.expm1(F.col("prediction")).alias("predicted_price"))
 
 
-def price_model(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
-    """Train on a snapshot (default: the latest) and predict the price of each of its listings."""
-    view = snapshot_view(raw_listings(spark, folder), snapshot, ["price", *CATEGORIES, *NUMERIC])
+def ever_seen(raw: DataFrame) -> DataFrame:
+    """Every listing of any snapshot as last scraped, with the columns that the model reads."""
+    rows = raw.select("id", "snapshot_date", "scraped_at", "price", *CATEGORIES, *NUMERIC)
+    return latest_per_key(rows, ["id"], F.struct("snapshot_date", "scraped_at"))
+
+
+def price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on all listings ever seen and predict the price of each, from its last scrape.
+
+    The listings are written once, since the fit reads them several times.
+    """
+    shared_dir(spark)
+    view = ever_seen(raw_listings(spark, folder)).checkpoint()
     return predict(fit(view), view)

@@ -67,3 +67,13 @@ SCHEMA_REPORT_SQL = f"""
 SELECT table_name, ordinal_position::INTEGER AS position, column_name, {TYPE_NAMES_CASE} AS data_type
 FROM information_schema.columns WHERE table_name IN ({", ".join(f"'{t}'" for t in TABLE_NAMES)})
 """
+
+RETURN_CORR_SQL = f"""
+WITH typed AS (SELECT DISTINCT ticker, trade_date, {_typed("adj_close", "DOUBLE")} AS price FROM price_bars),
+known AS (SELECT *, lag(price) OVER (PARTITION BY ticker ORDER BY trade_date) AS before FROM typed WHERE price IS NOT NULL),
+r AS (SELECT ticker, trade_date, price / before - 1 AS r FROM known WHERE price > 0 AND before > 0)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS corr
+FROM r a JOIN r b ON a.trade_date = b.trade_date AND a.ticker < b.ticker
+GROUP BY ALL HAVING count(*) >= 2
+"""

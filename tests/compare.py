@@ -12,9 +12,9 @@ from quarry.sources.tables import DOMAIN_TABLES
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per domain table of ``folder``."""
+    """A DuckDB connection with one view per table that the jobs read in ``folder``."""
     con = duckdb.connect()
-    for name in DOMAIN_TABLES:
+    for name in [*DOMAIN_TABLES, "listing_quotes"]:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

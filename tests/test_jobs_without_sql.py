@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import math
 import os
@@ -255,7 +256,7 @@ def test_incremental_upsert_equals_one_batch_and_replay_is_noop(spark):
 
 def test_price_model_beats_the_mean_on_held_out_listings(spark):
     folder = _folder("sf0.1") if os.path.isdir(os.path.join(data_root(), "sf0.1")) else _folder("sf0.01")
-    view = listings.snapshot_view(listings.raw_listings(spark, folder))
+    view = price_model.ever_seen(listings.raw_listings(spark, folder)).checkpoint()
     train, test = view.randomSplit([0.8, 0.2], seed=11)
     model = price_model.fit(train)
     scored = price_model.predict(model, test).toPandas()
@@ -266,24 +267,42 @@ def test_price_model_beats_the_mean_on_held_out_listings(spark):
     assert model_err < 0.9 * mean_err
 
 
-def test_case_forecast_matches_least_squares(spark):
-    folder = _folder("sf0.01")
-    got = outbreak.case_forecast(spark, folder).toPandas()
-    panel = outbreak.panel_view(outbreak.raw_outbreak(spark, folder)).select(
-        "iso_code", "date", "new_cases").toPandas()
-    panel["date"] = pd.to_datetime(panel["date"])
-    for iso, rows in panel.groupby("iso_code"):
-        last = rows.date.max()
-        recent = rows[(rows.date >= last - pd.Timedelta(days=27)) & rows.new_cases.notna()]
-        x = (recent.date - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float)
-        y = np.log1p(recent.new_cases.clip(lower=0).to_numpy())
-        mine = got[got.iso_code == iso].sort_values("horizon")
-        assert list(mine.horizon) == list(range(1, 15))
-        if len(x) >= 2 and np.ptp(x) > 0:
-            slope, intercept = np.polyfit(x, y, 1)
-            day = (last - pd.Timestamp("1970-01-01")).days + 1
-            assert mine.forecast_new_cases.iloc[0] == pytest.approx(
-                max(np.expm1(intercept + slope * day), 0.0), rel=1e-6, abs=1e-6)
+def test_case_forecast_beats_the_last_week_on_held_out_days(spark):
+    panel = outbreak.panel_view(outbreak.raw_outbreak(spark, _folder("sf0.01")), ["new_cases"]).toPandas()
+    cut = panel.date.max() - pd.Timedelta(days=14)
+    past, future = panel[panel.date <= cut], panel[(panel.date > cut) & (panel.new_cases >= 0)]
+    week = past[past.date > cut - pd.Timedelta(days=7)].groupby("iso_code").new_cases.mean().clip(lower=0).rename("week")
+    known = spark.createDataFrame(past[["iso_code", "date", "new_cases"]])
+    both = future.merge(outbreak.forecast(known).toPandas(), on=["iso_code", "date"]).merge(week, on="iso_code")
+    true = np.log1p(both.new_cases)
+    assert len(both) > 50
+    assert (np.log1p(both.forecast_new_cases) - true).abs().mean() < 0.8 * (np.log1p(both.week) - true).abs().mean()
+
+
+def test_case_forecast_of_a_steady_trend_and_of_short_histories(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    rows = [("UP", d, float(np.expm1(0.1 * i))) for i, d in enumerate(days)]
+    rows += [("ONE", days[0], 5.0), ("NONE", days[0], None), ("FLAT", days[0], 3.0), ("FLAT", days[1], 3.0)]
+    got = {(r.iso_code, r.horizon): r for r in outbreak.forecast(
+        spark.createDataFrame(rows, "iso_code string, date date, new_cases double")).collect()}
+    assert got["UP", 14].forecast_new_cases == pytest.approx(np.expm1(0.1 * 73)) and got["UP", 1].fit_points == 60
+    assert got["ONE", 3].forecast_new_cases == 5.0 and got["FLAT", 14].forecast_new_cases == pytest.approx(3.0)
+    assert ("NONE", 1) in got
+
+
+def test_offer_history_extended_by_snapshots_equals_a_rebuild(spark):
+    raw = listings.raw_listings(spark, _folder("sf0.001"))
+    dates = sorted(r[0] for r in raw.select("snapshot_date").distinct().collect())
+    landing, table = tempfile.mkdtemp(prefix="offers-"), tempfile.mkdtemp(prefix="offers-table-")
+    path = os.path.join(landing, "listing_snapshots.parquet")
+    late = (F.col("snapshot_date") == dates[2]) & (F.col("id") % 5 == 0)
+    first, second = F.col("snapshot_date") <= dates[5], F.col("snapshot_date") <= dates[9]
+    # Two deliveries of later snapshots, then late scrapes of a snapshot that the table holds already.
+    for part in (first & ~late, ~first & second, late):
+        raw.filter(part).write.mode("append").parquet(path)
+        got = listing_tables.offer_history(spark, landing, table)
+        whole = listing_tables.offer_history(spark, landing)
+        assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
 
 
 def test_gap_imputation_fills_interior_gaps_linearly(spark):

@@ -8,7 +8,7 @@ import pytest
 
 from compare import check_against_sql
 from conftest import data_root
-from quarry.plans import listing_tables, listings, streams
+from quarry.plans import listing_places, listing_tables, listings, streams
 from quarry.plans import listings_sql as S
 
 CASES = [
@@ -39,6 +39,10 @@ CASES = [
     (listing_tables.current_upsert, S.CURRENT_UPSERT_SQL),
     (streams.listings_stream_counts, S.STREAM_SNAPSHOT_COUNTS_SQL),
     (listings.host_churn, S.HOST_CHURN_SQL),
+    (listings.exact_price_percentiles, S.EXACT_PRICE_PERCENTILES_SQL),
+    (listing_places.location_repair, S.LOCATION_REPAIR_SQL),
+    (listing_places.nearby_price, S.NEARBY_PRICE_SQL),
+    (listing_tables.offer_history, S.OFFER_HISTORY_SQL),
 ]
 
 

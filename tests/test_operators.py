@@ -191,44 +191,26 @@ def test_describe_of_single_value_has_null_std(spark):
     assert e["count"] == 0 and e.mean is None and e.q25 is None and not math.isnan(e["count"])
 
 
-def test_bracketed_quantiles_equal_weighted_percentile(spark):
+def test_exact_quantiles_equal_percentile_with_hot_and_null_groups(spark):
     import random
     rng = random.Random(3)
     rows = [(f"g{i % 4 if i % 10 else 0}", float(rng.randint(0, 50000)) if i % 7 else float(i % 3))
             for i in range(20000)]
-    rows += [("tiny", 1.0), ("tiny", 5.0), ("one", 2.0), ("nulls", None)]
+    rows += [("tiny", 1.0), ("tiny", 5.0), ("one", 2.0), ("nulls", None), (None, 4.0), (None, 8.0)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    from quarry.operators.stats import bracketed_quantiles
-    got = {r.g: (r.n, list(r.q)) for r in bracketed_quantiles(df, "x", probs, ["g"], accuracy=500).collect()}
-    ref = {r.g: (r.n, list(r.q)) for r in exact_quantiles(df, "x", probs, ["g"]).collect()}
-    assert got == ref
-    whole = bracketed_quantiles(df, "x", probs, accuracy=500).collect()[0]
-    assert list(whole.q) == list(exact_quantiles(df, "x", probs).collect()[0].q)
-
-
-def test_describe_bracketed_matches_percentile(spark):
-    df = spark.createDataFrame([(float(i % 97), float(i) * 1.5) for i in range(3000)] + [(None, 1.0)],
-                               "a double, b double")
-    one = sorted(tuple(r) for r in describe(df, ["a", "b"]).collect())
-    two = sorted(tuple(r) for r in describe(df, ["a", "b"], quantiles="bracketed").collect())
-    assert one == two
-
-
-@pytest.mark.parametrize("method", ["percentile", "bracketed"])
-def test_box_stats_and_outliers_agree_across_quantile_methods(spark, method):
-    import random
-    rng = random.Random(5)
-    rows = [(f"g{i % 3}", float(rng.gauss(0, 10)) if i % 11 else float(rng.randint(80, 120)))
-            for i in range(6000)]
-    df = spark.createDataFrame(rows, "g string, x double")
-    got = sorted(tuple(r) for r in box_stats(df, "x", by=["g"], method=method).collect())
-    ref = sorted(tuple(r) for r in box_stats(df, "x", by=["g"]).collect())
-    assert got == ref
-    assert outlier_rows(df, "x", by=["g"], method=method).count() == outlier_rows(df, "x", by=["g"]).count()
-    f1 = iqr_fences(df, "x", by=["g"], method=method).orderBy("g").collect()
-    f2 = iqr_fences(df, "x", by=["g"]).orderBy("g").collect()
-    assert [tuple(r) for r in f1] == [tuple(r) for r in f2]
+    spark_own = F.percentile("x", F.array(*map(F.lit, probs))).alias("q")
+    got = {r.g: (r.n, r.q) for r in exact_quantiles(df, "x", probs, ["g"], keep_empty=True).collect()}
+    assert got == {r.g: (r.n, r.q) for r in df.groupBy("g").agg(F.count("x").alias("n"), spark_own).collect()}
+    assert exact_quantiles(df, "x", probs).first().q == df.agg(spark_own).first().q
+    assert tuple(exact_quantiles(df.limit(0), "x", probs).first()) == (0, None)
+
+
+def test_box_stats_do_not_move_rows_to_their_group(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), (F.col("id") % 50).cast("double").alias("x"))
+    plan = box_stats(df, "x", by=["g"])._jdf.queryExecution().executedPlan().toString()
+    # The counts of values were written before; no row of the table is read after that.
+    assert "Range (" not in plan and "ExistingRDD" in plan
 
 
 def test_range_positions_equal_window_positions_with_a_hot_group(spark):
