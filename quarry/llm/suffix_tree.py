@@ -1,15 +1,17 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's alphabet is the frequent words; all others share one symbol, below
-which they keep their own frequencies. Its nodes are the contexts of one or
-two words that are frequent and whose next-word distribution differs enough
-from that of the shorter context. Each word is scored in the longest context
-that the tree holds, smoothed with the shorter ones down to the plain word
-frequencies.
-
-Strings are frequent relative to the corpus, so at most 1/FREQUENT of each
-length exist and the tree is small enough to send to every task. Exact counts
-of all other words stay in a table as large as the vocabulary and are joined.
+The tree's nodes are the contexts of one or two words whose next-word
+distribution differs enough from that of the shorter context. Each word is
+scored in the longest context that the tree holds, smoothed with the shorter
+ones down to the plain word frequencies.
+
+A string of words joins the tree from LEAST_COUNT occurrences on, however large
+the corpus is, so the tree grows with it and stays in a table. The log
+probability of a text is a sum with one term for each string in it: what the
+string's last word gains over the shorter context, and what the string leaves
+to shorter contexts when it is one itself. Texts are therefore scored by
+joining their strings to the table. Only the common strings, which are few by
+definition, are sent to every task.
 """
 
 from __future__ import annotations
@@ -26,8 +28,14 @@ from quarry.llm import wordhash
 from quarry.llm.language import held_out
 from quarry.session import shared_dir, table_path
 
-#: Least share of all tokens, and least count, of a string that the tree may hold.
-FREQUENT, LEAST_COUNT = 1e-5, 5
+#: Least count of a string of words that the tree holds.
+LEAST_COUNT = 5
+#: Share of all tokens from which a string is common. At most 1/COMMON strings of each length are.
+COMMON = 1e-5
+#: Most symbols in a string: a context of two and the word after it.
+LONGEST = 3
+#: Bits of the filters that spare most rare strings a shuffle; a power of two, 32 MB.
+FILTER_BITS = 1 << 28
 #: A context stays if its count times its divergence (in nats) from the shorter context is more than this.
 DIVERGENCE = 10.0
 #: Taken off each count of a continuation and given to the shorter context.
@@ -60,21 +68,6 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Tree(NamedTuple):
-    """Arrays sorted for lookup; entry i of ``strings[k]`` is a string of k+2 symbols.
-
-    A string is coded as (code of all but its last symbol) * len(words) + last
-    symbol. ``chance`` is the discounted probability of its last symbol after
-    the others, and ``rest`` what a context leaves to the shorter one.
-    """
-
-    words: np.ndarray
-    base: np.ndarray
-    strings: list[np.ndarray]
-    chance: list[np.ndarray]
-    rest: list[np.ndarray]
-
-
 def find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Position of each value in a sorted table, -1 if absent."""
     if not len(table):
@@ -83,86 +76,122 @@ def find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def string_codes(tree: Tree, text: np.ndarray, symbols: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each token, the number in the tree of the strings of 1, 2, ... symbols that end there, or -1."""
-    found = [symbols]
-    for k in range(length - 1):
-        before = np.concatenate(([-1], found[-1][:-1]))
-        before[1:][text[1:] != text[:-1]] = -1
-        code = np.where((before >= 0) & (symbols >= 0), before * len(tree.words) + symbols, -1)
-        found.append(find(tree.strings[k], code) if k < len(tree.strings) else code)
-    return found
+def turn(length: int) -> int:
+    """Bits by which the first part of a string is rotated; one number for all lengths would cancel the middle word."""
+    return 5 * length
+
+
+def longer(text: np.ndarray, strings: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(text number, hash, first part, last part) of the strings one symbol longer than these of ``length``.
+
+    The parts are the strings without the last and without the first symbol.
+    """
+    together = text[1:] == text[:-1]
+    before, last = strings[:-1][together], strings[1:][together]
+    up, down = np.uint64(turn(length)), np.uint64(64 - turn(length))
+    return text[1:][together], (before << up | before >> down) ^ last, before, last
+
+
+def string_filter(strings: DataFrame) -> np.ndarray:
+    """A bit for each hash in the column ``string``, in words of 64 bits."""
+    bit = F.col("string").bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = strings.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int))) as mask")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    bits[found["at"].to_numpy()] = found["mask"].to_numpy().view(np.uint64)
+    return bits
+
+
+def passes(bits: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """Whether each string's bit is set: true for all strings in the filter and few others."""
+    return bits[(strings % np.uint64(FILTER_BITS) >> np.uint64(6)).astype(np.int64)] >> (
+        strings & np.uint64(63)) & np.uint64(1) == 1
 
 
-def string_counts(docs: DataFrame, tree: Tree, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of the frequent strings one symbol longer than those in the tree."""
-    length = len(tree.strings) + 2
+def string_counts(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """before, last (the parts) and n of the strings one symbol longer than ``shorter`` that occur LEAST_COUNT times.
+
+    Both parts of such a string occur as often, so they are in ``shorter``.
+    """
+    bits = string_filter(shorter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [np.empty(0, dtype=np.int64)]
-            for _, _, text, words in token_hashes(batch.column(0)):
-                found = string_codes(tree, text, find(tree.words, words), length)[-1]
-                codes.append(found[found >= 0])
-            yield counted(codes, ["code", "n"])
+            kept = [np.empty((3, 0), dtype=np.uint64)]
+            for _, _, text, strings in token_hashes(batch.column(0)):
+                for k in range(1, length + 1):
+                    text, strings, before, last = longer(text, strings, k)
+                both = passes(bits, before)
+                both[both] = passes(bits, last[both])
+                kept.append(np.stack((strings[both], before[both], last[both])))
+            strings, before, last = np.concatenate(kept, axis=1)
+            _, at, n = np.unique(strings, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(before[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n)],
+                names=["before", "last", "n"])
 
-    rows = (docs.select("text").mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-            .filter(F.col("n") >= least).toArrow().sort_by("code"))
-    return rows["code"].to_numpy(), rows["n"].to_numpy()
+    return (docs.select("text").mapInArrow(run, "before bigint, last bigint, n bigint")
+            .groupBy("before", "last").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT))
 
 
-def grow(tree: Tree, counts: np.ndarray, codes: np.ndarray, n: np.ndarray) -> Tree:
-    """Add the strings with these codes; ``counts`` has those of the strings one symbol shorter.
+def grow(shorter: DataFrame, counts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The counted strings (string, n, chance, gain) and the contexts among ``shorter`` (before, rest).
 
-    A context whose continuations say nothing new gets no chances of its own
-    and leaves all to the shorter context.
+    ``chance`` is the smoothed probability of a string's last symbol after the
+    others, ``gain`` its log10 ratio to what the shorter context gives, and
+    ``rest`` what a context leaves to the shorter one. A context whose
+    continuations say nothing new is left out and leaves all to the shorter.
     """
-    context, last = np.divmod(codes, len(tree.words))
-    size = len(counts)
-    raw = n / counts[context]
-    if tree.strings:  # the shorter context is the same string without its first symbol
-        shorter = find(tree.strings[-1], tree.strings[-1][context] % len(tree.words) * len(tree.words) + last)
-        known = tree.rest[0][tree.strings[-1][context] % len(tree.words)] * tree.base[last]
-        expected = known + np.where(shorter >= 0, tree.chance[-1][shorter], 0) if len(tree.chance[-1]) else known
-    else:
-        expected = tree.base[last]
-    total, other = np.bincount(context, raw, size), np.bincount(context, expected, size)
-    left, left_before = np.maximum(1 - total, 1e-12), np.maximum(1 - other, 1e-12)
-    apart = np.bincount(context, raw * np.log(raw / expected), size) + left * np.log(left / left_before)
-    kept = apart * counts > DIVERGENCE
-    chance = np.where(kept[context], (n - DISCOUNT) / counts[context], 0.0)
-    return tree._replace(strings=[*tree.strings, codes], chance=[*tree.chance, chance],
-                         rest=[*tree.rest, 1 - np.bincount(context, chance, size)])
+    rows = (counts.join(shorter.select(F.col("string").alias("before"), F.col("n").alias("size")), "before")
+            .join(shorter.select(F.col("string").alias("last"), F.col("chance").alias("expected")), "last")
+            .withColumn("raw", F.col("n") / F.col("size")))
+    least = F.lit(1e-12)
+    left = F.greatest(1 - F.sum("raw"), least)
+    left_before = F.greatest(1 - F.sum("expected"), least)
+    apart = F.sum(F.col("raw") * F.log(F.col("raw") / F.col("expected"))) + left * F.log(left / left_before)
+    contexts = (rows.groupBy("before").agg((F.max("size") * apart).alias("apart"),
+                                           (1 - F.sum((F.col("n") - DISCOUNT) / F.col("size"))).alias("rest"))
+                .filter(F.col("apart") > DIVERGENCE).select("before", "rest").checkpoint())
+    passed_on = F.col("rest") * F.col("expected")
+    chance = F.coalesce((F.col("n") - DISCOUNT) / F.col("size") + passed_on, "expected")
+    string = F.shiftleft("before", turn(length)).bitwiseOR(
+        F.shiftrightunsigned("before", 64 - turn(length))).bitwiseXOR(F.col("last"))
+    strings = rows.join(contexts, "before", "left").select(
+        string.alias("string"), "n", chance.alias("chance"),
+        F.coalesce(F.log10(chance / passed_on), F.lit(0.0)).alias("gain"))
+    return strings.checkpoint(), contexts
 
 
 class Model(NamedTuple):
-    tree: Tree
-    #: Checkpointed table of word and n.
-    counts: DataFrame
+    #: string, n, known (1 for a single word), base and gain: what each occurrence adds to a text's sums.
+    terms: DataFrame
     tokens: int
     words: int
 
-    def chance(self, n: F.Column | np.ndarray) -> F.Column | np.ndarray:
+    def chance(self, n: F.Column | int) -> F.Column | float:
         """Plain probability of a word that occurs n times; n = 0 stands for all unknown words."""
         return (n + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
 
 def fit(docs: DataFrame) -> Model:
-    """Count all words and the frequent strings of two and three words, and keep the contexts that tell."""
+    """Count all words and the strings of two and three words, and keep the contexts that tell."""
     shared_dir(docs.sparkSession)
     counts = word_counts(docs).checkpoint()
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(LEAST_COUNT, FREQUENT * tokens)
-    frequent = counts.filter(F.col("n") >= least).toArrow()
-    hashes, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, n = hashes[order], n[order]
-    model = Model(Tree(hashes, np.empty(0), [], [], []), counts, tokens, words)
-    tree = model.tree._replace(base=model.chance(n))
-    for _ in range(2):
-        codes, longer = string_counts(docs, tree, least)
-        tree, n = grow(tree, n, codes, longer), longer
-    return model._replace(tree=tree)
+    model = Model(counts, tokens, words)
+    over_unknown = F.log10(model.chance(F.col("n")) / model.chance(0))
+    singles = counts.select(F.col("word").alias("string"), "n", F.lit(1).cast("bigint").alias("known"),
+                            over_unknown.alias("base"), over_unknown.alias("gain"))
+    nothing = [F.lit(0).cast("bigint").alias("known"), F.lit(0.0).alias("base")]
+    shorter = counts.filter(F.col("n") >= LEAST_COUNT).select(
+        F.col("word").alias("string"), "n", model.chance(F.col("n")).alias("chance"))
+    terms = singles.filter(F.col("n") >= LEAST_COUNT)
+    for length in range(1, LONGEST):
+        shorter, contexts = grow(shorter, string_counts(docs, shorter, length).checkpoint(), length)
+        terms = terms.union(shorter.filter("gain != 0").select("string", "n", *nothing, "gain")).union(
+            contexts.select(F.col("before").alias("string"), F.lit(0).cast("bigint"), *nothing, F.log10("rest")))
+    terms = terms.groupBy("string").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")])
+    return model._replace(terms=terms.checkpoint().union(singles.filter(F.col("n") < LEAST_COUNT)))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -172,49 +201,53 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     counts as empty. Repeated rows with one doc_id are not told apart, so
     doc_id must be unique. Other columns are not read.
     """
-    tree = model.tree
-
-    def tokens_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for low, high, text, words in token_hashes(batch.column(1)):
-            yield low, high, text, words, find(tree.words, words)
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    is_common = F.col("n") >= max(LEAST_COUNT, COMMON * model.tokens)
+    table = model.terms.filter(is_common).toArrow()
+    hashes = table["string"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    common, terms = hashes[order], [table[c].to_numpy()[order] for c in ("known", "base", "gain")]
+    rare = model.terms.filter(~is_common)
+    bits = string_filter(rare.filter("known = 0"))
+    unknown = float(np.log10(model.chance(0)))
+
+    def strings_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for low, high, text, strings in token_hashes(batch.column(1)):
+            for length in range(1, LONGEST + 1):
+                yield low, high, length, text, strings, find(common, strings)
+                text, strings, *_ = longer(text, strings, length)
+
+    def of_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.zeros((4, len(batch)))
-            for low, high, text, _, symbols in tokens_of(batch):
-                found = string_codes(tree, text, symbols, 3)
-                known = symbols >= 0
-                plain = np.where(known, tree.base[symbols] if len(tree.base) else 1.0, 1.0)
-                value = plain
-                for k, (chance, rest) in enumerate(zip(tree.chance, tree.rest, strict=True)):
-                    before = np.concatenate(([-1], found[k][:-1]))
-                    before[1:][text[1:] != text[:-1]] = -1
-                    if len(rest):
-                        value = np.where(before >= 0, rest[before], 1.0) * value
-                    if len(chance):
-                        value = value + np.where(found[k + 1] >= 0, chance[found[k + 1]], 0.0)
-                for row, values in zip(sums, (np.ones(len(text)), known, np.log10(plain), np.log10(value)), strict=True):
-                    row[low:high] = np.bincount(text, values, high - low)
+            tokens, sums = np.zeros(len(batch), dtype=np.int64), np.zeros((3, len(batch)))
+            for low, high, length, text, _, found in strings_of(batch):
+                if length == 1:
+                    tokens[low:high] = np.bincount(text, minlength=high - low)
+                text, found = text[found >= 0], found[found >= 0]
+                for row, values in zip(sums, terms, strict=True):
+                    row[low:high] += np.bincount(text, values[found], high - low)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
+                [batch.column(0), pa.array(tokens), pa.array(sums[0].astype(np.int64)),
+                 *(pa.array(x + unknown * tokens) for x in sums[1:])],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, _, text, words, symbols in tokens_of(batch):
-                rare = symbols < 0
+            for low, _, length, text, strings, found in strings_of(batch):
+                keep = found < 0
+                if length > 1:
+                    keep[keep] = passes(bits, strings[keep])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(low + text[rare])), pa.array(words[rare].view(np.int64))],
-                    names=["doc_id", "word"])
+                    [batch.column(0).take(pa.array(low + text[keep])), pa.array(strings[keep].view(np.int64))],
+                    names=["doc_id", "string"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sums = texts.mapInArrow(frequent, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    chance = F.log10(model.chance(F.coalesce("n", F.lit(0))))
-    # Words in this join are rare by definition, so no key is hot.
-    rare = texts.mapInArrow(others, "doc_id bigint, word bigint").join(model.counts, "word", "left").select(
-        "doc_id", F.lit(0).cast("bigint").alias("n_tokens"), F.col("n").isNotNull().cast("bigint").alias("n_known"),
-        chance.alias("base_score"), chance.alias("score"))
-    return sums.union(rare).groupBy("doc_id").agg(
+    sums = texts.mapInArrow(of_common,
+                            "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    # Strings in this join are rare by definition, so no key is hot.
+    joined = texts.mapInArrow(others, "doc_id bigint, string bigint").join(rare, "string").select(
+        "doc_id", F.lit(0).cast("bigint").alias("n_tokens"), F.col("known").alias("n_known"),
+        F.col("base").alias("base_score"), F.col("gain").alias("score"))
+    return sums.union(joined).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import random
 import re
@@ -126,9 +127,50 @@ def test_suffix_tree_scores_and_counts(docs, texts):
     for d, words in tokens.items():
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
         assert rows[d].n_tokens == rows[d].n_known == len(words) and np.isclose(rows[d].base_score, base)
-    tree = model.tree  # each context's chances and its rest add up to 1
-    for codes, chance, rest in zip(tree.strings, tree.chance, tree.rest):
-        assert np.allclose(np.bincount(codes // len(tree.words), chance, len(rest)) + rest, 1)
+    chance = tree_by_hand(tokens.values())
+    for d, words in tokens.items():
+        score = sum(np.log10(chance(tuple(words[max(0, i - 2):i]), w)) for i, w in enumerate(words))
+        assert np.isclose(rows[d].score, score)
+
+
+def tree_by_hand(texts):
+    """chance(context, word) of the tree over these lists of words; each context's chances add up to 1."""
+    n = collections.Counter(tuple(t[i:i + k]) for t in texts for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    words = [s[0] for s in n if len(s) == 1]
+    total = sum(n[w,] for w in words) + 0.5 * (len(words) + 1)
+    after = collections.defaultdict(dict)
+    for s, count in n.items():
+        if len(s) > 1 and count >= suffix_tree.LEAST_COUNT:
+            after[s[:-1]][s[-1]] = count
+    kept = {}
+
+    def chance(context, word):
+        if not context:
+            return (n[word,] + 0.5) / total
+        if context not in kept:
+            return chance(context[1:], word)
+        own = after[context].get(word, suffix_tree.DISCOUNT) - suffix_tree.DISCOUNT
+        return own / n[context] + kept[context] * chance(context[1:], word)
+
+    for context in sorted(after, key=len):
+        raw = {w: count / n[context] for w, count in after[context].items()}
+        expected = {w: chance(context[1:], w) for w in raw}
+        left, before = (max(1 - sum(x.values()), 1e-12) for x in (raw, expected))
+        apart = sum(x * np.log(x / expected[w]) for w, x in raw.items()) + left * np.log(left / before)
+        if apart * n[context] > suffix_tree.DIVERGENCE:
+            kept[context] = 1 - sum(count - suffix_tree.DISCOUNT for count in after[context].values()) / n[context]
+    assert {len(c) for c in kept} == {1, 2}
+    for context in kept:
+        assert np.isclose(sum(chance(context, w) for w in words) + kept[context] * (
+            kept.get(context[1:], 1) if len(context) > 1 else 1) * 0.5 / total, 1)
+    return chance
+
+
+def test_rare_contexts_stay_in_a_large_corpus(spark):
+    rows = [(i, "so it goes " * 50_000) for i in range(10)] + [(i, "quick brown fox") for i in range(10, 18)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = suffix_tree.score(df.filter("doc_id = 10"), suffix_tree.fit(df)).first()
+    assert found.base_score < -15 and found.score > -8
 
 
 def test_reworded_benchmark_questions_are_found(spark):
