@@ -5,6 +5,11 @@ are counted in the same hashed buckets. A document's weight is the ratio of
 its likelihoods under the two. Documents are then drawn without replacement
 with chances in proportion to their weights: each log weight gets Gumbel noise
 and the largest sums win.
+
+The target documents count with weights that give them the corpus's mix of
+languages and sources, since a text is not better for being in a language that
+is frequent among them. What difference remains is allowed for in each n-gram,
+or it would add up in long texts.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.llm import wordhash
 from quarry.operators.ranking import global_position
@@ -26,6 +32,10 @@ BUCKETS = 10_000
 TARGET_ROWS = 20_000
 #: N-grams that the target model is taken to have seen beforehand, spread like the raw model's.
 PRIOR = 5 * BUCKETS
+#: Columns whose mix in the target is made that of the corpus, where the documents have them.
+MIX = ("lang", "source")
+#: Added to each n-gram's log ratio. Clean texts average above -0.07 also with few labels, most junk below -0.12.
+ALLOWANCE = 0.08
 
 
 def ngram_buckets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -40,6 +50,39 @@ def ngram_buckets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield low, high, np.concatenate((text, text[1:][together])), grams.astype(np.int64)
 
 
+def balanced(marked: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``weight``: 0 outside the target, and in it such that each column's values have the corpus's shares of text.
+
+    Only groups with target documents come to the driver, TARGET_ROWS of each kind at most.
+    """
+    size = F.octet_length("text").cast("double")
+    rows = marked.cube(*columns).agg(F.grouping_id().alias("_kind"), F.sum(size).alias("_all"),
+                                     F.sum(F.when(F.col("wanted"), size)).alias("_target")).filter("_target > 0").collect()
+    cells = [r for r in rows if r["_kind"] == 0]
+    if not cells:
+        return marked.withColumn("weight", F.col("wanted").cast("double"))
+    own = np.array([r["_target"] for r in cells])
+    weight = np.ones(len(cells))
+    groups = []
+    for i, name in enumerate(columns):
+        whole = {r[name]: r["_all"] for r in rows if r["_kind"] == (1 << len(columns)) - 1 - (1 << len(columns) - 1 - i)}
+        number = {value: n for n, value in enumerate(whole)}
+        groups.append((np.array([number[r[name]] for r in cells]), np.array(list(whole.values()))))
+    for _ in range(20):
+        for group, wanted in groups:
+            weight *= (wanted / wanted.sum() * own.sum() / np.bincount(group, weight * own))[group]
+    # Multiples of 1/1024 add up to the same sum in any order.
+    weight = np.maximum(np.round(weight * 1024), 1) / 1024
+    schema = StructType([*(marked.schema[c] for c in columns), StructField("weight", DoubleType())])
+    table = marked.sparkSession.createDataFrame(
+        [(*(r[c] for c in columns), float(w)) for r, w in zip(cells, weight, strict=True)], schema)
+    table = table.select(*[F.col(c).alias(f"_{c}") for c in columns], "weight")
+    same = F.col("wanted")
+    for c in columns:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return marked.join(F.broadcast(table), same, "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+
+
 def bucket_weights(docs: DataFrame, target: DataFrame) -> np.ndarray:
     """Log ratio of the target model's to the whole corpus's probability, per bucket.
 
@@ -47,19 +90,21 @@ def bucket_weights(docs: DataFrame, target: DataFrame) -> np.ndarray:
     which is why it may be broadcast.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), dtype=np.int64)
+        total = np.zeros((2, BUCKETS))
         for batch in batches:
-            wanted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            weight = batch.column(1).to_numpy()
             for low, _, text, grams in ngram_buckets(batch.column(0)):
                 total[0] += np.bincount(grams, minlength=BUCKETS)
-                total[1] += np.bincount(grams[wanted[low:][text]], minlength=BUCKETS)
+                total[1] += np.bincount(grams, weight[low:][text], BUCKETS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(BUCKETS)), pa.array(total[0]), pa.array(total[1])], names=["bucket", "raw", "target"])
 
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(target.select("doc_id", F.lit(True).alias("wanted"))), "doc_id", "left")
-    rows = (marked.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-            .mapInArrow(count, "bucket bigint, raw bigint, target bigint")
+    columns = [c for c in MIX if c in docs.columns]
+    marked = docs.select("doc_id", "text", *columns).join(
+        F.broadcast(target.select("doc_id", F.lit(True).alias("wanted"))), "doc_id", "left").withColumn(
+        "wanted", F.coalesce("wanted", F.lit(False)))
+    marked = balanced(marked, columns) if columns else marked.withColumn("weight", F.col("wanted").cast("double"))
+    rows = (marked.select("text", "weight").mapInArrow(count, "bucket bigint, raw double, target double")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect())
     counts = np.zeros((2, BUCKETS))
     for r in rows:
@@ -86,23 +131,32 @@ def gumbel(seed: int) -> F.Column:
     return -F.log(-F.log(uniform))
 
 
+def target_likeness(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and log_weight of every document, above 0 for those like the ones with quality 1 in ``labels``.
+
+    The sign tells whether the mean log ratio of the n-grams is above -ALLOWANCE.
+    Of the good documents, the TARGET_ROWS with the smallest hashes make the
+    target model; without any, no log weight is below 0.
+    """
+    target = (labels.filter("quality = 1").select("doc_id").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS))
+    weights = bucket_weights(docs, target) if target.head(1) else np.zeros(BUCKETS)
+    return log_weights(docs, weights + ALLOWANCE)
+
+
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
     """Draw k documents by importance: doc_id, log_weight and sample_rank (1 for the first drawn).
 
-    ``labels`` (doc_id, quality) names good documents with quality 1; of these
-    the TARGET_ROWS with the smallest hashes make the target model. By default
+    ``labels`` (doc_id, quality) names good documents with quality 1. By default
     k is the expected number of target-like documents, the sum of
     min(1, weight) over all documents.
 
     A null text counts as empty, whose weight is 1. Rows with the same doc_id
     and text share weight and noise; ties go by doc_id. Without any good label
-    all weights are near 1 and all documents are drawn. Other columns are not
-    read.
+    all weights are 1 or more and all documents are drawn. Of the other columns
+    only those in MIX are read.
     """
-    target = (labels.filter("quality = 1").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS))
-    weights = bucket_weights(docs, target) if target.head(1) else np.zeros(BUCKETS)
-    scored = log_weights(docs, weights)
+    scored = target_likeness(docs, labels)
     ranked = global_position(scored.withColumn("_key", F.col("log_weight") + gumbel(seed)),
                              [("_key", False), ("doc_id", True)], "sample_rank").drop("_key")
     if k is None:

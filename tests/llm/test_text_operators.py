@@ -206,6 +206,17 @@ def test_resampling_prefers_the_target(spark):
     assert quality.resample(df, labels.filter("quality > 5")).count() == 201
 
 
+def test_clean_texts_stay_in_languages_with_few_good_labels(spark):
+    r = random.Random(6)
+    words = {"aa": [f"a{i}" for i in range(50)], "bb": [f"b{i}" for i in range(50)]}  # invented languages
+    rows = [(i, " ".join(r.choices(words[lang], k=300)), lang, f"s{i % 3}") for i, lang in enumerate(["aa", "bb"] * 150)]
+    rows += [(i, "%% !! && || " * 30, "aa", "s0") for i in range(300, 330)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1) for i in range(200) if i % 2 == 0 or i % 10 == 1], "doc_id long, quality int")
+    assert {x.doc_id for x in quality.resample(df, labels).collect()} == set(range(300))
+    assert {x.doc_id for x in quality.target_likeness(df, labels).filter("log_weight >= 0").collect()} == set(range(300))
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     r = random.Random(2)
     rows = [(i, r.choice([10, 10, r.randrange(5000)]), zlib.crc32(str(i // 3).encode())) for i in range(3000)]
