@@ -4,12 +4,13 @@ Texts become templates: numbers, capitalised words and units after a number
 are replaced by placeholders of their type. Windows of template tokens from
 documents and benchmark items are joined by hash. Where windows meet, the
 values behind the placeholders are compared: in a re-parameterised copy, equal
-values of the item stand for equal values in the document.
+values of the item stand for equal values in the document. Windows that go
+against what most others say of a value do not count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,12 +109,35 @@ def window_filter(items: DataFrame) -> np.ndarray:
     return bits
 
 
+def once(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use`` applied to a value that is computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def supported(held: str) -> F.Column:
+    """Places of a passage's windows (place, values) without those that hold an outvoted value."""
+    def votes(pairs: F.Column) -> F.Column:
+        return F.transform(F.array_distinct(pairs), lambda x: F.struct(
+            x["item_slots"].alias("item"), F.size(F.filter(pairs, lambda y: y == x)).alias("n"),
+            (x["item_slots"] == x["slots"]).alias("same"), x["slots"].alias("slots"), x.alias("pair")))
+
+    def outvoted(found: F.Column) -> F.Column:
+        return F.transform(F.filter(found, lambda x: F.exists(
+            found, lambda y: (y["item"] == x["item"]) & (y > x))), lambda x: x["pair"])
+
+    def places(pairs: F.Column) -> F.Column:
+        return F.transform(F.filter(held, lambda w: ~F.arrays_overlap(w["values"], pairs)), lambda w: w["place"])
+
+    return once(F.flatten(F.col(held)["values"]), lambda x: once(votes(x), lambda y: once(outvoted(y), places)))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, coverage and same_values.
 
     ``benchmark`` has item_id and text. ``coverage`` is the share of the
     item's windows found in the document with consistent values, COVERAGE at
-    least; ``same_values`` tells whether all values are the item's own. An item
+    least. Where a value of the item meets several in one passage, the one in
+    most windows holds and the windows with another are left out; ``same_values`` tells whether all values are the item's own. An item
     shorter than a window is found only where it is the whole text. Null,
     empty and wordless texts match nothing; repeated documents or items are
     reported once. Other columns are not read.
@@ -127,12 +151,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
     passages = (found.join(items, "template")
                 .groupBy(F.col("id").alias("doc_id"), "item_id", shift)
-                .agg(F.collect_set("item_place").alias("places"),
-                     F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
+                .agg(F.collect_set(F.struct(F.col("item_place").alias("place"), values.alias("values"))).alias("held"))
+                .withColumn("values", F.array_distinct(F.flatten("held.values"))))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["item_slots"])))
+    passages = passages.withColumn("places", F.when(consistent, F.col("held.place")).otherwise(supported("held")))
     same = F.forall("values", lambda x: x["item_slots"] == x["slots"])
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("n"))
-    return (passages.filter(consistent).select("doc_id", "item_id", same.alias("same"), F.explode("places").alias("p"))
+    return (passages.select("doc_id", "item_id", same.alias("same"), F.explode("places").alias("p"))
             .groupBy("doc_id", "item_id").agg(F.count_distinct("p").alias("held"), F.min("same").alias("same_values"))
             .join(sizes, "item_id").withColumn("coverage", F.col("held") / F.col("n"))
             .filter(F.col("coverage") >= COVERAGE).select("doc_id", "item_id", "coverage", "same_values"))

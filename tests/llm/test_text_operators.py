@@ -186,6 +186,17 @@ def test_reworded_benchmark_questions_are_found(spark):
     assert found == {(1, 9): True, (2, 9): False}
 
 
+def test_one_changed_value_does_not_hide_a_copy(spark):
+    # A question made up for this test; the number 3 and the name Alice occur twice, and one of each is changed.
+    question = ("on the first day of the fair Alice bought 3 apples and 3 pears from the old man at the gate and then "
+                "walked home along the river where her sister was waiting for Alice with a basket full of bread")
+    docs = spark.createDataFrame([(1, question.replace("3 pears", "4 pears")), (2, question.replace("for Alice", "for Carol"))],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(9, question)], "item_id long, text string")
+    found = {r.doc_id: (r.coverage > 0.5, r.same_values) for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {1: (True, False), 2: (True, False)}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     r = random.Random(1)
     parts = {"aa": ["tion", "the", "ing", "er"], "bb": ["eaux", "que", "le", "ou"]}  # invented languages
