@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (chat, decontamination, fingerprints, language, near_duplicates, packing, quality, sharding,
                         suffix_tree, token_counts)
 from quarry.llm.components import connected_components
@@ -65,6 +66,12 @@ def test_duplicate_groups_match_all_pairs(docs, texts, width, percent):
     assert found == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_repeated_rows_leave_one_document(spark):
+    df = spark.createDataFrame([(1, "a b c d e f g")] * 3 + [(2, "a b c d e f g"), (3, "p q r s t u v")],
+                               "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()) == [1, 3]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3), (None, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
