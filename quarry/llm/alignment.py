@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -31,14 +33,14 @@ _BLANKS = f" {_BREAKS}"
 UNITS = re.compile(f"[{_BLANKS}]*[^{_BLANKS}]+(?:[{_BREAKS}][{_BLANKS}]*[^{_BLANKS}]*)*|[{_BLANKS}]+")
 #: Parts of a text that are read as one row of tokens.
 UNITS_A_ROW = 128
-LONGEST_REMEMBERED = 64
-MOST_REMEMBERED = 1 << 19
-#: Tokens of the first tokenizer in one Arrow batch of results, unless one text has more.
-BATCH_IDS = 1 << 21
+#: So many parts are remembered with their ids, if they are no longer than this.
+MOST_REMEMBERED, LONGEST_REMEMBERED = 1 << 19, 64
+#: Tokens of the first tokenizer that are aligned at once, unless one text has more.
+BATCH_IDS = 1 << 19
 
-ALIGNED = "doc_id bigint, a_ids array<int>, a_last array<boolean>, b_ids array<int>, b_last array<boolean>"
-MEASURED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
-            "count_sum bigint, groups_sha256 string")
+ALIGNED = ("doc_id bigint, text_no bigint, part int, a_ids array<int>, a_last array<boolean>, b_ids array<int>, "
+           "b_last array<boolean>, groups_sha256 string")
+MEASURED = "doc_id bigint, text_no bigint, n_a bigint, n_b bigint, n_groups bigint, n_best bigint, count_sum bigint"
 
 
 def read_pieces(path: str | None = None) -> bytes:
@@ -47,41 +49,47 @@ def read_pieces(path: str | None = None) -> bytes:
         return file.read()
 
 
-class TokenPair(dict):
-    """Both tokenizers; as a dict, part of a text to its ids by each, or None where their bytes are not the text's."""
+class TokenPair:
+    """Both tokenizers, and the bytes that their tokens stand for."""
 
     def __init__(self, definition: str, model: bytes):
-        super().__init__()
         self.first = Encoder(definition)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        if any("▁" in piece.lstrip("▁") for piece in pieces):
+        if any("\u2581" in piece.lstrip("\u2581") for piece in pieces):
             raise ValueError("a piece goes on after a space, so texts can't be encoded in parts")
-        self.pieces = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
-                       for i, piece in enumerate(pieces)]
+        self.pieces = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i)
+                       else piece.replace("\u2581", " ").encode() for i, piece in enumerate(pieces)]
         self.a_sizes = self.first.sizes
         self.b_sizes = np.array([len(piece) for piece in self.pieces], dtype=np.int64)
 
-    def __missing__(self, unit: str) -> tuple[bytes, bytes] | None:
-        b = self.second.encode(unit[1:])  # which puts a space in front
-        both = None
-        if b"".join(map(self.pieces.__getitem__, b)) == unit.encode():
-            both = self.first.encode(unit), np.array(b, dtype="<i4").tobytes()
-        if len(unit) <= LONGEST_REMEMBERED:
-            if len(self) >= MOST_REMEMBERED:
-                self.clear()
-            self[unit] = both
-        return both
+        self.known: dict[str, tuple[bytes, bytes]] = {}
+
+    def encode(self, units: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """Ids of each part by both tokenizers, as little-endian 32-bit numbers."""
+        # The second tokenizer puts a space in front itself.
+        for unit, b in zip(units, self.second.encode([unit[1:] for unit in units], num_threads=1)):
+            if b"".join(map(self.pieces.__getitem__, b)) == unit.encode():
+                a = array("I", self.first.fast.encode_ordinary(unit)) if unit.isascii() else self.first.encode(unit)
+                yield bytes(a), bytes(array("I", b))
+            else:
+                yield None
 
     def rows(self, text: str | None) -> list[tuple[bytes, bytes]]:
         """Ids by both tokenizers of a space and the text, in rows that begin and end at the same byte.
 
         Empty if the text is null, empty or not kept by the tokenizers.
         """
-        units = [self[unit] for unit in UNITS.findall(f" {text}")] if text else []
-        if None in units:
+        units = UNITS.findall(f" {text}") if text else []
+        new = [unit for unit in set(units) if unit not in self.known]
+        found = dict(zip(new, self.encode(new)))
+        if None in found.values():  # not remembered, so it is found again
             return []
-        return [tuple(map(b"".join, zip(*units[i:i + UNITS_A_ROW]))) for i in range(0, len(units), UNITS_A_ROW)]
+        ids = [found[unit] if unit in found else self.known[unit] for unit in units]
+        if len(self.known) > MOST_REMEMBERED:
+            self.known.clear()
+        self.known |= {unit: both for unit, both in found.items() if len(unit) <= LONGEST_REMEMBERED}
+        return [tuple(map(b"".join, zip(*ids[i:i + UNITS_A_ROW]))) for i in range(0, len(ids), UNITS_A_ROW)]
 
 
 def last_in_groups(a_sizes: np.ndarray, a_edges: np.ndarray, b_sizes: np.ndarray,
@@ -108,65 +116,89 @@ def last_in_groups(a_sizes: np.ndarray, a_edges: np.ndarray, b_sizes: np.ndarray
     return a_last, b_last
 
 
-def lists(values: np.ndarray, edges: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values))
+@dataclass
+class Side:
+    """One tokenizer's ids in a batch, which of them are the last of their group, and where each row begins."""
+
+    ids: np.ndarray
+    last: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, name: str) -> Side:
+        ids, last = batch.column(f"{name}_ids"), batch.column(f"{name}_last")
+        return cls(ids.flatten().to_numpy(), last.flatten().to_numpy(zero_copy_only=False),
+                   np.cumsum([0, *ids.value_lengths().to_numpy()]))
+
+    def linked(self) -> np.ndarray:
+        return self.ids[self.last].astype(np.int64)
+
+    def columns(self) -> list[pa.Array]:
+        edges = pa.array(self.edges.astype(np.int32))
+        return [pa.ListArray.from_arrays(edges, pa.array(x)) for x in (self.ids, self.last)]
+
+
+def group_texts(a: Side, b: Side, texts: np.ndarray) -> Iterator[str]:
+    """The groups of each text as "a1,a2|b1;a3|b2,b3"; text k has the rows from texts[k] to texts[k + 1]."""
+    marked = np.empty(len(a.ids) + len(b.ids), dtype=object)
+    for side, other, marks in ((a, b, ",|"), (b, a, ",;")):
+        # A group's tokens of the first side come before those of the second.
+        starts = np.concatenate(([0], np.flatnonzero(other.last) + 1))
+        places = np.arange(len(side.ids)) + starts[np.cumsum(side.last) - side.last + (side is b)]
+        ids, which = np.unique(side.ids * 2 + side.last, return_inverse=True)
+        marked[places] = np.array([f"{i // 2}{marks[i % 2]}" for i in ids.tolist()], dtype=object)[which]
+    for start, end in pairwise((a.edges + b.edges)[texts].tolist()):
+        yield "".join(marked[start:end])[:-1]
 
 
 def align_texts(docs: DataFrame, definition: str, model: bytes, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Token ids of every whole text by both tokenizers, and which tokens are the last of their group.
 
-    The texts are encoded with a space in front and without special tokens.
-    The k-th token marked in ``a_last`` and the k-th in ``b_last`` end at the
-    same byte. Null and empty texts have no tokens, nor have texts whose tokens
-    don't stand for exactly their bytes. Repeated documents give repeated rows,
-    an empty table gives no rows, and other columns are not read.
+    The texts are encoded with a space in front and without special tokens. A
+    text has one row per part of some hundred tokens: ``text_no`` is its own
+    number, ``part`` counts from 0. The k-th token marked in ``a_last`` and the
+    k-th in ``b_last`` end at the same byte. Part 0 also has a digest of the
+    text's groups, written as "a1,a2|b1;a3|b2,b3", or an empty one.
+
+    Null and empty texts have one part without tokens, and so have texts whose
+    tokens don't stand for exactly their bytes. Repeated documents are separate
+    texts, an empty table gives no rows, and other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenPair(definition, model)
 
-        def aligned(ids: pa.Array, texts: list[list[tuple[bytes, bytes]]]) -> pa.RecordBatch:
-            columns = []
-            for side in (0, 1):
-                rows = [row[side] for text in texts for row in text]
-                row_edges = np.cumsum([0, *(len(row) // 4 for row in rows)])
-                columns.append((np.frombuffer(b"".join(rows), dtype="<i4"), row_edges,
-                                row_edges[np.cumsum([0, *map(len, texts)])]))
-            (a, a_rows, a_texts), (b, b_rows, b_texts) = columns
-            a_last, b_last = last_in_groups(pair.a_sizes[a], a_rows, pair.b_sizes[b], b_rows)
+        def aligned(keys: pa.RecordBatch, texts: list[list[tuple[bytes, bytes]]]) -> pa.RecordBatch:
+            parts = [max(len(rows), 1) for rows in texts]
+            edges = np.cumsum([0, *parts])
+            # A text without tokens has a row without tokens, which takes no part in the alignment.
+            sides = [[row[side] for rows in texts for row in rows or [(b"", b"")]] for side in (0, 1)]
+            (a, a_edges), (b, b_edges) = [(np.frombuffer(b"".join(rows), dtype="<i4"),
+                                           np.cumsum([0, *(len(row) // 4 for row in rows)])) for rows in sides]
+            a_last, b_last = last_in_groups(pair.a_sizes[a], np.unique(a_edges), pair.b_sizes[b], np.unique(b_edges))
+            a, b = Side(a, a_last, a_edges), Side(b, b_last, b_edges)
+            digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in group_texts(a, b, edges)]
+            text = np.repeat(np.arange(len(texts)), parts)
+            part = np.arange(len(text)) - edges[text]
             return pa.RecordBatch.from_arrays(
-                [ids, lists(a, a_texts), lists(a_last, a_texts), lists(b, b_texts), lists(b_last, b_texts)],
-                names=["doc_id", "a_ids", "a_last", "b_ids", "b_last"])
+                [*(column.take(pa.array(text)) for column in keys.columns[:2]), pa.array(part.astype(np.int32)),
+                 *a.columns(), *b.columns(),
+                 pa.array([None if p else digests[t] for t, p in zip(text, part)], type=pa.string())],
+                names=["doc_id", "text_no", "part", "a_ids", "a_last", "b_ids", "b_last", "groups_sha256"])
 
         for batch in batches:
             first, held, texts = 0, 0, []
-            for k, text in enumerate(batch.column(1), 1):
+            for k, text in enumerate(batch.column(2), 1):
                 texts.append(pair.rows(text.as_py()))
                 held += sum(len(a) // 4 for a, _ in texts[-1])
                 if held >= BATCH_IDS or k == len(batch):
-                    yield aligned(batch.column(0).slice(first, len(texts)), texts)
+                    yield aligned(batch.slice(first, len(texts)), texts)
                     first, held, texts = k, 0, []
 
-    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
+    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.monotonically_increasing_id().alias("text_no"),
                        F.col(text_col).alias("text")).mapInArrow(run, ALIGNED)
 
 
-class Side:
-    """One tokenizer's ids in a batch of aligned texts, with their groups."""
-
-    def __init__(self, batch: pa.RecordBatch, name: str):
-        ids, last = batch.column(f"{name}_ids"), batch.column(f"{name}_last")
-        self.ids = ids.flatten().to_numpy()
-        self.last = last.flatten().to_numpy(zero_copy_only=False)
-        self.edges = np.cumsum([0, *ids.value_lengths().to_numpy()])
-        #: Groups before each token, and before each text.
-        self.group = np.cumsum(self.last) - self.last
-        self.groups = np.concatenate(([0], np.cumsum(self.last)))[self.edges]
-        #: Tokens before each group.
-        self.starts = np.concatenate(([0], np.flatnonzero(self.last) + 1))
-        self.linked = self.ids[self.last].astype(np.int64)
-
-
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How many links hold each pair of ids, as a_id, b_id, links.
 
@@ -176,22 +208,22 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, counts = np.unique(Side(batch, "a").linked << 32 | Side(batch, "b").linked, return_counts=True)
+            a, b = Side.read(batch, "a"), Side.read(batch, "b")
+            codes, counts = np.unique(a.linked() << 32 | b.linked(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array((codes >> 32).astype(np.int32)),
                                               pa.array((codes & 0xFFFFFFFF).astype(np.int32)), pa.array(counts)],
                                              names=["a_id", "b_id", "links"])
 
-    found = aligned.mapInArrow(run, "a_id int, b_id int, links bigint")
+    found = aligned.select("a_ids", "a_last", "b_ids", "b_last").mapInArrow(run, "a_id int, b_id int, links bigint")
     return found.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
 
 
 def measure_alignments(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per text, how its links compare with those of the whole corpus, and a digest of its groups.
+    """Per text, how many tokens, groups and links it has, and how its links compare with those of all texts.
 
     ``n_best`` counts the links whose pair is the most frequent one of its
-    second id, ties included. ``counts`` (see ``link_counts``) is sent to all
-    tasks. The digest is of the groups as text, "a1,a2|b1;a3|b2,b3"; a text
-    without tokens has an empty one.
+    second id, ties included; ``count_sum`` adds up the pairs' counts. These
+    (see ``link_counts``) are sent to all tasks.
     """
     table = counts.toPandas()
     codes = (table["a_id"].to_numpy(np.int64) << 32) | table["b_id"].to_numpy(np.int64)
@@ -201,31 +233,25 @@ def measure_alignments(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     np.maximum.at(most, codes & 0xFFFFFFFF, links)
     shared = aligned.sparkSession.sparkContext.broadcast((codes, links, most))
 
-    def texts(a: Side, b: Side) -> Iterator[str]:
-        """Each text's groups, every id with the mark that follows it."""
-        marked = np.empty(len(a.ids) + len(b.ids), dtype=object)
-        for side, places, marks in (
-                (a, np.arange(len(a.ids)) + b.starts[a.group], (",", "|")),
-                (b, np.arange(len(b.ids)) + a.starts[b.group + 1], (",", ";"))):
-            ids, which = np.unique(side.ids * 2 + side.last, return_inverse=True)
-            marked[places] = np.array([f"{i // 2}{marks[i % 2]}" for i in ids.tolist()], dtype=object)[which]
-        for start, end in pairwise(a.edges + b.edges):
-            yield "".join(marked[start:end])[:-1]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, links, most = shared.value
         for batch in batches:
-            a, b = Side(batch, "a"), Side(batch, "b")
-            count = links[np.searchsorted(codes, a.linked << 32 | b.linked)] if len(codes) else links
-            per_text = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[a.groups])
-            digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in texts(a, b)]
+            a, b = Side.read(batch, "a"), Side.read(batch, "b")
+            groups = np.concatenate(([0], np.cumsum(a.last)))[a.edges]
+            second = b.linked()
+            count = links[np.searchsorted(codes, a.linked() << 32 | second)]
+            per_row = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[groups])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(x.astype(np.int64)) for x in (
-                    np.diff(a.edges), np.diff(b.edges), np.diff(a.groups), np.diff(a.groups),
-                    per_text(count == most[b.linked]), per_text(count))), pa.array(digests, type=pa.string())],
-                names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return aligned.mapInArrow(run, MEASURED)
+                [batch.column("doc_id"), batch.column("text_no"), *(pa.array(x.astype(np.int64)) for x in (
+                    np.diff(a.edges), np.diff(b.edges), np.diff(groups), per_row(count == most[second]),
+                    per_row(count))), batch.column("groups_sha256")],
+                names=["doc_id", "text_no", "n_a", "n_b", "n_groups", "n_best", "count_sum", "groups_sha256"])
+
+    rows = aligned.drop("part").mapInArrow(run, f"{MEASURED}, groups_sha256 string")
+    return rows.groupBy("doc_id", "text_no").agg(
+        *(F.sum(x).alias(x) for x in ("n_a", "n_b", "n_groups")), F.sum("n_groups").alias("n_links"),
+        *(F.sum(x).alias(x) for x in ("n_best", "count_sum")), F.max("groups_sha256").alias("groups_sha256"),
+    ).drop("text_no")
 
 
 def corpus_alignment(spark: SparkSession, folder: str) -> DataFrame:
