@@ -29,8 +29,10 @@ from quarry.session import new_run_dir, table_path
 #: White space as the byte-level split pattern sees it, without and with the plain space.
 _BREAKS = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BLANKS = f" {_BREAKS}"
-#: A text in parts that each begin at a space after something else. No token of either tokenizer goes across.
-UNITS = re.compile(f"[{_BLANKS}]*[^{_BLANKS}]+(?:[{_BREAKS}][{_BLANKS}]*[^{_BLANKS}]*)*|[{_BLANKS}]+")
+#: A text in parts that each begin at a space after something else and aren't blank, unless the text is. No token of
+#: either tokenizer goes across.
+UNITS = re.compile(rf"[{_BLANKS}]*[^{_BLANKS}]+(?:[{_BREAKS}][{_BLANKS}]*[^{_BLANKS}]*)*(?: [{_BLANKS}]*\Z)?"
+                   rf"|[{_BLANKS}]+")
 #: Parts of a text that are read as one row of tokens.
 UNITS_A_ROW = 128
 #: So many parts are remembered with their ids, if they are no longer than this.
