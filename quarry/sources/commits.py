@@ -29,7 +29,9 @@ def _attempts(spark: SparkSession, table_dir: str) -> list[tuple[str, bool]]:
 
 def write_attempt(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the newest attempt and return its path."""
-    number = len(_attempts(df.sparkSession, table_dir))
+    # One more than the newest, whose number is not their count once old attempts have been cleaned up.
+    number = max((int(path.rsplit("/", 1)[1].split("-")[1]) + 1 for path, _ in _attempts(df.sparkSession, table_dir)),
+                 default=0)
     path = f"{table_dir}/attempt-{number:09d}-{uuid.uuid4().hex[:8]}"
     df.write.partitionBy(*partition_by).parquet(path)
     return path

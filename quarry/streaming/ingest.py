@@ -1,21 +1,7 @@
-"""Exactly-once streaming ingestion into keyed tables.
-
-A source table is read with Structured Streaming's file source and appended,
-row for row (after stateless filters and parsing), to a Parquet table through
-the file sink. The sink's commit log and the query checkpoint make the append
-exactly-once: a query restarted from its checkpoint neither loses nor repeats
-rows, and readers of the table see committed batches only.
-
-The keyed "current" table is resolved on read (merge-on-read): per key, the
-row that wins by its ordering column. This keeps micro-batches append-only
-and stateless, so no streaming state grows with the number of keys, while
-late revisions still replace earlier ones however late they arrive.
-"""
+"""Reading a table as a stream of deliveries."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import table_path
@@ -43,38 +29,3 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-
-
-def append_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                    query_name: str | None = None, partition_by: list[str] | None = None) -> None:
-    """Run ``stream`` over all available input into ``table_dir`` and wait for it.
-
-    The run uses ``trigger(availableNow=True)``: it processes everything that
-    has arrived, commits, and stops. Running it again with the same checkpoint
-    picks up only files that arrived since.
-    """
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir)
-              .option("path", table_dir)
-              .trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def run_stream_job(spark: SparkSession, folder: str, source: str, transform: Callable[[DataFrame], DataFrame],
-                   run_dir: str, resolve: Callable[[DataFrame], DataFrame],
-                   max_files: int | None = None) -> DataFrame:
-    """Stream ``source`` through ``transform`` into ``run_dir``/table and resolve it.
-
-    The checkpoint lives in ``run_dir``/checkpoint, beside the table, so the
-    pair can be restarted together. ``max_files`` bounds each micro-batch.
-    """
-    stream = transform(read_stream(spark, folder, source, max_files))
-    append_to_table(stream, f"{run_dir}/table", f"{run_dir}/checkpoint")
-    return resolve(spark.read.parquet(f"{run_dir}/table"))

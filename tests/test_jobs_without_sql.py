@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import glob
 import io
 import math
 import os
 import re
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from quarry.functions.exprs import MISSING_TOKENS
 from quarry.operators.sketches import heavy_hitters
 from quarry.plans import crime, landed, listing_tables, listings, outbreak, price_model, streams
 from quarry.sources.csv_text import tokenize
+from quarry.streaming.keyed import KeyedTable
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -212,29 +215,46 @@ def test_type_inference_matches_brute_force(spark, name):
 
 # --- streaming restarts --------------------------------------------------------------------
 
-def test_crime_stream_restart_adds_no_duplicates(spark):
+def _files(run_dir):
+    return sorted(glob.glob(f"{run_dir}/table/rows/**/*.parquet", recursive=True))
+
+
+def test_crime_stream_restart_changes_nothing(spark):
     folder = _folder("sf0.01")
     run_dir = tempfile.mkdtemp(prefix="crime-stream-")
     first = sorted(tuple(r) for r in streams.crime_stream_load(spark, folder, run_dir).collect())
-    log_rows = spark.read.parquet(f"{run_dir}/table").count()
+    files = _files(run_dir)
     again = sorted(tuple(r) for r in streams.crime_stream_load(spark, folder, run_dir).collect())
     assert first == again
-    assert spark.read.parquet(f"{run_dir}/table").count() == log_rows
-
-
-def test_outbreak_stream_late_revision_replaces_earlier(spark):
-    # Made-up revisions of one location-day, arriving out of order.
-    rows = [("AAA", "Asia", "Aland", "2020-01-05", 10.0, 1.0, 0.0, 0.0, None, 5.0, "2020-01-06 00:00:00"),
-            ("AAA", "Asia", "Aland", "2020-01-05", 12.0, 3.0, 0.0, 0.0, None, 5.0, "2020-01-09 00:00:00"),
-            ("AAA", "Asia", "Aland", "2020-01-05", 11.0, 2.0, 0.0, 0.0, None, 5.0, "2020-01-07 00:00:00")]
-    schema = ("iso_code string, continent string, location string, date string, total_cases double, "
-              "new_cases double, total_deaths double, new_deaths double, new_tests double, "
-              "population double, reported_at string")
-    df = spark.createDataFrame(rows, schema).withColumn("reported_at", F.to_timestamp_ntz("reported_at"))
-    got = streams.resolve_outbreak(streams.valid_outbreak_rows(df)).collect()
-    assert len(got) == 1 and got[0].new_cases == 3.0
-    totals = streams.daily_totals(streams.resolve_outbreak(streams.valid_outbreak_rows(df))).collect()
-    assert totals[0].new_cases == 3.0 and totals[0].locations == 1
+    assert _files(run_dir) == files
+
+
+def test_keyed_table_rewrites_only_the_buckets_of_a_delivery(spark):
+    """Made-up readings: the greatest version wins whenever it comes, and a repeated delivery is not merged twice."""
+    table = KeyedTable(os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t"), ("day", "place"), "version", near=("day",))
+    schema = "day int, place string, version int, value string"
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    rows = [(day, place, 2, f"{day}{place}") for day in range(100) for place in "abc"] + [(None, None, 2, "no key")]
+    assert len(table.merge(frame(rows), "one")) > 32
+    before = table.places(spark)
+    late = [(7, "a", 1, "older"), (7, "b", 3, "newer"), (7, "d", 1, "added"), (None, None, 3, "still no key")]
+    written = table.merge(frame(late), "two")
+    after = table.places(spark)
+    assert 0 < len(written) <= 4
+    assert {b for b in after if after[b] != before.get(b)} == set(written)
+    assert table.merge(frame(late), "two") == [] and table.merge(frame([]), "three") == []
+    assert table.places(spark) == after
+    want = {(r[0], r[1]): r for r in rows} | {(r[0], r[1]): r for r in late[1:]}
+    found = table.read(spark, frame([]).schema).select("day", "place", "version", "value")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want.values(), key=str)
+    with pytest.raises(ValueError):
+        replace(table, groups=5).places(spark)
+
+
+def test_outbreak_totals_count_reporting_locations(spark):
+    rows = [("AAA", 3.0), ("BBB", None), ("AGG_X", 9.0)]
+    df = spark.createDataFrame(rows, "iso_code string, new_cases double").withColumn("date", F.lit("2020-01-05"))
+    assert [(r.locations, r.new_cases) for r in streams.daily_totals(df).collect()] == [(2, 3.0)]
 
 
 # --- listing tables ---------------------------------------------------------------------------
@@ -338,7 +358,6 @@ def test_crime_stream_picks_up_a_later_delivery_without_duplicates(spark):
     expected = sorted(tuple(r) for r in crime.monthly_view(raw).select(
         "cisp", "vano", "mes", "hom_doloso", "fase").collect())
     assert after == expected
-    assert spark.read.parquet(f"{run_dir}/table").count() == raw.count()
 
 
 def test_validation_splits_rows_into_clean_and_quarantine(spark):

@@ -10,6 +10,7 @@ from conftest import data_root
 from pyspark.sql import functions as F
 
 from quarry.plans import crime, landed, listing_tables, listings, outbreak, prices
+from quarry.sources import commits
 
 #: Each load job, and the tables below its folder that it writes.
 JOBS = [(listing_tables.snapshot_load, [""]), (listing_tables.current_upsert, ["listings", "merged"]),
@@ -64,3 +65,12 @@ def test_no_csv_text_is_lost(spark):
     assert names == {(1, 1): 'Cozy "loft" room', (1, 2): "a\rb", (1, 3): 'x, "y"\nz', (1, 5): "ok", (2, 1): "fine"}
     reasons = {k: r.reason for k, r in rows.items() if r.reason}
     assert reasons == {(1, 4): "quotes", (2, 2): "quotes", (3, 1): "repeated_header"}
+
+
+def test_new_version_is_read_after_old_ones_were_cleaned_up(spark):
+    """Only a later attempt is left, as after a clean-up; the next one must still be the newest."""
+    table_dir = tempfile.mkdtemp(prefix="versions-")
+    frame = lambda value: spark.createDataFrame([(value,)], "value string")
+    frame("old").write.parquet(os.path.join(table_dir, "attempt-000000005-kept"))
+    commits.write_attempt(frame("new"), table_dir)
+    assert [r.value for r in commits.read_newest(spark, table_dir).collect()] == ["new"]
