@@ -16,6 +16,7 @@ from quarry.functions.exprs import ratio, round_half_even
 from quarry.operators.aggregates import column_range, extreme_rows, period_share, sum_or_zero
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.distributions import histogram
+from quarry.operators.gaps import fill_gaps
 from quarry.operators.profiling import describe, null_census, null_profile
 from quarry.operators.series import ordinal_series
 from quarry.operators.stats import corr_matrix
@@ -244,53 +245,8 @@ def provisional_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
 # --- imputation ----------------------------------------------------------------------------
 
 def gap_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill missing monthly counts inside each area's series, in long form.
-
-    Per (area, measure) on the month index vano*12 + mes:
-
-    - a gap between two observed months is filled by linear interpolation
-      between them ('interpolated');
-    - a gap after the last observed month is filled with the area's mean for
-      that calendar month, or the area's overall mean of the measure
-      ('seasonal_mean' / 'area_mean');
-    - months before a series starts stay NULL: a series that had not started
-      is not a gap.
-
-    Output: cisp, vano, mes, measure, value, imputed, method. Observed values
-    are passed through with imputed = false.
-    """
-    monthly = _monthly(spark, folder)
-    long = monthly.select("cisp", "vano", "mes", F.inline(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("observed"))
-        for m in MEASURES])))
-    long = long.withColumn("_t", F.col("vano") * 12 + F.col("mes") - 1)
-    seen = F.when(F.col("observed").isNotNull(),
-                  F.struct(F.col("_t").alias("t"), F.col("observed").alias("v")))
-    w = Window.partitionBy("cisp", "measure").orderBy("_t")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    filled = long.select(
-        "*",
-        F.last(seen, ignorenulls=True).over(before).alias("_prev"),
-        F.first(seen, ignorenulls=True).over(after).alias("_next"),
-        F.avg("observed").over(Window.partitionBy("cisp", "measure", "mes")).alias("_season"),
-        F.avg("observed").over(Window.partitionBy("cisp", "measure")).alias("_overall"))
-    prev_t, prev_v = F.col("_prev.t"), F.col("_prev.v")
-    next_t, next_v = F.col("_next.t"), F.col("_next.v")
-    interpolated = prev_v + (next_v - prev_v) * (F.col("_t") - prev_t) / (next_t - prev_t)
-    missing = F.col("observed").isNull()
-    inside = missing & F.col("_prev").isNotNull() & F.col("_next").isNotNull()
-    trailing = missing & F.col("_prev").isNotNull() & F.col("_next").isNull()
-    value = (F.when(~missing, F.col("observed"))
-             .when(inside, interpolated)
-             .when(trailing, F.coalesce(F.col("_season"), F.col("_overall"))))
-    method = (F.when(~missing, F.lit("observed"))
-              .when(inside, F.lit("interpolated"))
-              .when(trailing & F.col("_season").isNotNull(), F.lit("seasonal_mean"))
-              .when(trailing, F.lit("area_mean"))
-              .otherwise(F.lit("not_started")))
-    return filled.select("cisp", "vano", "mes", "measure", value.alias("value"),
-                         (missing & value.isNotNull()).alias("imputed"), method.alias("method"))
+    """Missing monthly counts estimated from the area's own history and from its other measures of that month."""
+    return fill_gaps(_monthly(spark, folder), "cisp", MEASURES, "vano", "mes")
 
 
 def area_share_of_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from quarry.functions.exprs import MISSING_TOKENS
+from quarry.operators.gaps import fill_gaps
 from quarry.operators.sketches import heavy_hitters
 from quarry.plans import crime, landed, listing_tables, listings, outbreak, price_model, streams
 from quarry.sources.csv_text import tokenize
@@ -325,22 +326,35 @@ def test_offer_history_extended_by_snapshots_equals_a_rebuild(spark):
         assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
 
 
-def test_gap_imputation_fills_interior_gaps_linearly(spark):
-    folder = _folder("sf0.01")
+def test_gap_imputation_keeps_what_was_observed(spark):
+    folder = _folder("odd")
     got = crime.gap_imputation(spark, folder).toPandas()
-    assert set(got.method) <= {"observed", "interpolated", "seasonal_mean", "area_mean", "not_started"}
-    assert got[got.method == "not_started"].value.isna().all()
-    assert got[got.method != "not_started"].value.notna().all()
     monthly = crime.monthly_view(crime.raw_crime(spark, folder)).toPandas()
-    monthly["t"] = monthly.vano * 12 + monthly.mes - 1
-    interp = got[got.method == "interpolated"].head(50)
-    for r in interp.itertuples():
-        area = monthly[monthly.cisp == r.cisp].sort_values("t")
-        t = r.vano * 12 + r.mes - 1
-        obs = area[area[r.measure].notna()]
-        before, after = obs[obs.t < t].iloc[-1], obs[obs.t > t].iloc[0]
-        expected = before[r.measure] + (after[r.measure] - before[r.measure]) * (t - before.t) / (after.t - before.t)
-        assert r.value == pytest.approx(expected)
+    truth = monthly.melt(["cisp", "vano", "mes"], crime.MEASURES, "measure", "truth")
+    both = got.merge(truth, on=["cisp", "vano", "mes", "measure"], how="outer", validate="one_to_one")
+    seen = both.truth.notna()
+    assert (both[seen].value == both[seen].truth).all() and (both[seen].method == "observed").all()
+    assert (both.imputed == (both.method == "estimated")).all() and set(both[~seen].method) <= {"estimated", "not_started"}
+    assert both[both.imputed].value.ge(0).all() and both[both.method == "not_started"].value.isna().all()
+
+
+def test_hidden_counts_are_estimated_better_than_by_interpolation(spark):
+    monthly = crime.monthly_view(crime.raw_crime(spark, _folder("sf0.01"))).toPandas()
+    monthly["t"] = monthly.vano * 12 + monthly.mes
+    monthly = monthly.sort_values(["cisp", "t"]).reset_index(drop=True)
+    truth = monthly[crime.MEASURES].astype(float)
+    hidden = truth.mask(np.random.default_rng(4).random(truth.shape) < 0.05)
+    table = pd.concat([monthly[["cisp", "vano", "mes"]], hidden], axis=1).astype(object)
+    schema = ", ".join(["cisp long, vano long, mes long", *(f"{m} double" for m in crime.MEASURES)])
+    df = spark.createDataFrame(table.where(table.notna(), None).values.tolist(), schema)
+    got = fill_gaps(df, "cisp", crime.MEASURES, "vano", "mes").filter("imputed").toPandas()
+    got = got.pivot(index=["cisp", "vano", "mes"], columns="measure", values="value")
+    got = got.reindex(pd.MultiIndex.from_frame(monthly[["cisp", "vano", "mes"]]))[crime.MEASURES].to_numpy()
+    line = hidden.groupby(monthly.cisp).transform(lambda x: x.interpolate(limit_area="inside")).to_numpy()
+    judged = hidden.isna().to_numpy() & truth.notna().to_numpy() & ~np.isnan(line) & ~np.isnan(got)
+    error = lambda estimate: np.nanmean(np.where(judged, np.abs(estimate - truth.to_numpy()), np.nan), axis=0)
+    better = error(got) / error(line)
+    assert judged.sum() > 1000 and better.mean() < 0.9 and (better < 1.05).all()
 
 
 def test_crime_stream_picks_up_a_later_delivery_without_duplicates(spark):
