@@ -350,3 +350,10 @@ places AS (SELECT series, pct, n, v, pct * (n - 1) // 100 AS low, (pct * (n - 1)
        FROM sorted, generate_series(0, 100) g(pct))
 SELECT series, pct, n, v[low + 1] + part * (v[least(low + 1, n - 1) + 1] - v[low + 1]) AS value FROM places
 """
+
+TITLE_WORDS_SQL = r"""
+WITH latest AS (SELECT * FROM listing_snapshots
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, scraped_at DESC) = 1),
+words AS (SELECT DISTINCT id, price, lower(unnest(regexp_extract_all(name, '[\p{L}\p{N}]+'))) AS word FROM latest)
+SELECT word, count(*) AS listings, avg(price) AS mean_price FROM words GROUP BY word
+"""

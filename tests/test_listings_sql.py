@@ -8,7 +8,7 @@ import pytest
 
 from compare import check_against_sql
 from conftest import data_root
-from quarry.plans import listing_places, listing_tables, listings, streams
+from quarry.plans import listing_places, listing_prices, listing_tables, listings, streams
 from quarry.plans import listings_sql as S
 
 CASES = [
@@ -43,6 +43,7 @@ CASES = [
     (listing_places.location_repair, S.LOCATION_REPAIR_SQL),
     (listing_places.nearby_price, S.NEARBY_PRICE_SQL),
     (listing_tables.offer_history, S.OFFER_HISTORY_SQL),
+    (listing_prices.title_words, S.TITLE_WORDS_SQL),
 ]
 
 
