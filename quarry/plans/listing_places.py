@@ -73,3 +73,41 @@ def nearby_price(spark: SparkSession, folder: str, snapshot: str | None = None,
     mean = F.try_divide(F.col("_sum") - F.col("price"), F.col("nearby"))
     return view.join(totals, spot).withColumn("nearby", F.col("_n") - 1).withColumn("nearby_mean_price", mean).select(
         "id", "price", "nearby", "nearby_mean_price", F.try_divide("price", "nearby_mean_price").alias("price_ratio"))
+
+
+# --- a map that adapts to density -----------------------------------------------------------
+
+#: The map's side is 2 to this power, in steps of 0.00001 degrees from longitude -180 and latitude -90.
+MAP_LEVELS = 26
+
+
+def density_cells(points: DataFrame, most: int = 50) -> DataFrame:
+    """Split a square map into four again and again wherever a square holds over ``most`` points.
+
+    Needs columns x, y (whole numbers from 0 to below 2**26) and price. Returns
+    the squares that aren't split and hold a point. Points of one position
+    can't be parted, so they may exceed the limit in a square of side 1.
+    Counts of single positions are made first, and those of all levels from
+    them, so a dense place reaches the larger squares as a few sums.
+    """
+    places = points.groupBy("x", "y").agg(F.count("*").alias("n"), F.sum("price").alias("total"))
+    cell = lambda level: F.struct(
+        F.lit(level).alias("level"), F.shiftright("x", MAP_LEVELS - level).alias("cell_x"),
+        F.shiftright("y", MAP_LEVELS - level).alias("cell_y"))
+    cells = places.select("n", "total", F.inline(F.array(*[cell(level) for level in range(MAP_LEVELS + 1)]))).groupBy(
+        "level", "cell_x", "cell_y").agg(F.sum("n").alias("listings"), F.sum("total").alias("total"))
+    split = cells.filter((F.col("listings") > most) & (F.col("level") < MAP_LEVELS)).select(
+        (F.col("level") + 1).alias("_level"), F.col("cell_x").alias("_x"), F.col("cell_y").alias("_y"))
+    inside = (F.col("level") == F.col("_level")) & (F.shiftright("cell_x", 1) == F.col("_x")) & (
+        F.shiftright("cell_y", 1) == F.col("_y"))
+    reached = cells.filter("level > 0").join(split, inside, "left_semi").unionByName(cells.filter("level = 0"))
+    return reached.filter((F.col("listings") <= most) | (F.col("level") == MAP_LEVELS)).select(
+        "level", "cell_x", "cell_y", "listings", (F.col("total") / F.col("listings")).alias("mean_price"))
+
+
+def density_map(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
+    """A price map of a snapshot whose squares are small where listings are dense and large where they are few."""
+    view = snapshot_view(raw_listings(spark, folder), snapshot, ["latitude", "longitude", "price"])
+    steps = lambda c, offset: F.round(F.col(c) * 100_000 + offset).cast("bigint")
+    return density_cells(view.select(steps("longitude", 18_000_000).alias("x"), steps("latitude", 9_000_000).alias("y"),
+                                     "price"))

@@ -1,12 +1,12 @@
-"""What listing prices go with: words in titles, and percentiles over a moving year of scrapes."""
+"""What listing prices go with: words in titles, a moving year of scrapes, and neighbourhoods of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.dedup import latest_per_key
-from quarry.plans.listings import per_listing_snapshot, raw_listings
+from quarry.plans.listings import per_listing_snapshot, raw_listings, snapshot_view
 from quarry.session import new_run_dir
 from quarry.sources.commits import committed, write_attempt
 
@@ -83,3 +83,36 @@ def price_trailing_quantiles(spark: SparkSession, folder: str, table_dir: str |
     table_dir = table_dir or new_run_dir(spark, "price_sketches")
     add_snapshots(raw_listings(spark, folder), table_dir)
     return trailing_quantiles(stored_sketches(spark, table_dir))
+
+
+# --- groups of very different size --------------------------------------------------------------
+
+def shrunken_means(rows: DataFrame, by: str, value: str) -> DataFrame:
+    """Per group, its size, its mean and ``fair``: the mean drawn to that of all rows, the more the fewer rows it has.
+
+    How much depends on how far the groups really differ, next to how much the
+    rows within them do. Only four sums over the groups reach the driver.
+    """
+    groups = rows.groupBy(by).agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
+                                  (F.var_pop(value) * F.count(value)).alias("_scatter")).filter("n > 0")
+    n, mean = F.col("n"), F.col("mean")
+    s = groups.agg(F.sum("n").alias("rows"), F.count("*").alias("groups"), F.sum("_scatter").alias("scatter"),
+                   F.sum(n * n).alias("squares"), (F.sum(n * mean) / F.sum("n")).alias("mean")).first()
+    if not s["rows"]:
+        return groups.select(by, "n", "mean", F.col("mean").alias("fair"))
+    within = s["scatter"] / (s["rows"] - s["groups"]) if s["rows"] > s["groups"] else None
+    apart = groups.agg(F.sum(n * (mean - s["mean"]) ** 2)).first()[0]
+    divisor = s["rows"] - s["squares"] / s["rows"]
+    between = max(0.0, (apart - (s["groups"] - 1) * within) / divisor) if within is not None and divisor else None
+    if between is None or between + within == 0:
+        return groups.select(by, "n", "mean", F.col("mean").alias("fair"))
+    return groups.select(by, "n", "mean", (s["mean"] + (mean - s["mean"]) * n * between / (n * between + within)).alias("fair"))
+
+
+def neighbourhood_fair_ranking(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
+    """Neighbourhoods by nightly price, where one or two unusual listings can't put a tiny one on top."""
+    view = snapshot_view(raw_listings(spark, folder), snapshot, ["neighbourhood", "price"])
+    order = Window.orderBy(F.desc("fair"), "neighbourhood")  # one row per neighbourhood
+    return shrunken_means(view, "neighbourhood", "price").select(
+        F.row_number().over(order).cast("bigint").alias("rank"), "neighbourhood", F.col("n").alias("listings"),
+        F.col("mean").alias("mean_price"), F.col("fair").alias("fair_price"))

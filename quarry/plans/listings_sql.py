@@ -357,3 +357,28 @@ WITH latest AS (SELECT * FROM listing_snapshots
 words AS (SELECT DISTINCT id, price, lower(unnest(regexp_extract_all(name, '[\p{L}\p{N}]+'))) AS word FROM latest)
 SELECT word, count(*) AS listings, avg(price) AS mean_price FROM words GROUP BY word
 """
+
+DENSITY_MAP_SQL = f"""
+WITH {SNAPSHOT_VIEW_CTE},
+points AS (SELECT round(longitude * 100000 + 18000000)::BIGINT AS x, round(latitude * 100000 + 9000000)::BIGINT AS y, price
+           FROM snap),
+cells AS (SELECT level::INTEGER AS level, x >> (26 - level)::INTEGER AS cell_x, y >> (26 - level)::INTEGER AS cell_y,
+                 count(*) AS listings, avg(price) AS mean_price FROM points, generate_series(0, 26) g(level) GROUP BY ALL)
+SELECT * FROM cells c
+WHERE (listings <= 50 OR level = 26)
+  AND (level = 0 OR EXISTS (FROM cells p WHERE p.level = c.level - 1 AND p.cell_x = c.cell_x >> 1 AND p.cell_y = c.cell_y >> 1
+                            AND p.listings > 50))
+"""
+
+NEIGHBOURHOOD_FAIR_RANKING_SQL = f"""
+WITH {SNAPSHOT_VIEW_CTE},
+g AS (SELECT neighbourhood, count(*) AS n, avg(price) AS m FROM snap GROUP BY neighbourhood),
+t AS (SELECT count(*) AS rows, avg(price) AS mean, count(DISTINCT neighbourhood) AS groups FROM snap),
+w AS (SELECT sum((price - m) ** 2) / (any_value(rows) - any_value(groups)) AS within FROM snap JOIN g USING (neighbourhood), t),
+b AS (SELECT greatest(0, (sum(n * (m - mean) ** 2) - (any_value(groups) - 1) * any_value(within))
+                         / (any_value(rows) - sum(n * n) / any_value(rows))) AS between_ FROM g, t, w),
+f AS (SELECT neighbourhood, n, m, coalesce(mean + (m - mean) * n * between_ / nullif(n * between_ + within, 0), m) AS fair
+      FROM g, t, w, b)
+SELECT row_number() OVER (ORDER BY fair DESC, neighbourhood) AS rank, neighbourhood, n AS listings, m AS mean_price,
+       fair AS fair_price FROM f
+"""

@@ -292,3 +292,28 @@ best AS (SELECT * FROM lags WHERE corr IS NOT NULL
          QUALIFY row_number() OVER (PARTITION BY iso_code ORDER BY corr DESC, lag_days) = 1)
 SELECT iso_code, lag_days, corr, pairs FROM (SELECT DISTINCT iso_code FROM panel) LEFT JOIN best USING (iso_code)
 """
+
+UNUSUAL_DAYS_SQL = f"""
+WITH {PANEL_CTE},
+v AS (SELECT iso_code, date, measure, value FROM panel UNPIVOT (value FOR measure IN (new_cases, new_deaths))),
+pairs AS (SELECT a.*, b.value AS other FROM v a JOIN v b ON a.iso_code = b.iso_code AND a.measure = b.measure
+          AND abs(a.date - b.date) IN (7, 14, 21)),
+e AS (SELECT iso_code, date, measure, value, median(other) AS expected, list(other) AS others FROM pairs
+      GROUP BY ALL HAVING count(*) >= 4),
+s AS (SELECT * EXCLUDE others, list_aggregate(list_transform(others, lambda x: abs(x - expected)), 'median') AS spread FROM e)
+SELECT iso_code, date, measure, value, expected, spread FROM s
+WHERE abs(value - expected) > 5 * greatest(1, spread, sqrt(greatest(expected, 0)))
+"""
+
+CHART_SERIES_SQL = f"""
+WITH {PANEL_CTE},
+v AS (SELECT iso_code, date, series, value FROM panel
+      UNPIVOT (value FOR series IN (total_cases, new_cases, total_deaths, new_deaths))),
+s AS (SELECT *, 100 * (date - min(date) OVER w) // (max(date) OVER w - min(date) OVER w + 1) AS slot FROM v
+      WINDOW w AS (PARTITION BY iso_code, series))
+SELECT iso_code, series, date, value FROM s
+QUALIFY row_number() OVER (PARTITION BY iso_code, series, slot ORDER BY date) = 1
+     OR row_number() OVER (PARTITION BY iso_code, series, slot ORDER BY date DESC) = 1
+     OR row_number() OVER (PARTITION BY iso_code, series, slot ORDER BY value, date) = 1
+     OR row_number() OVER (PARTITION BY iso_code, series, slot ORDER BY value DESC, date) = 1
+"""

@@ -44,6 +44,8 @@ CASES = [
     (listing_places.nearby_price, S.NEARBY_PRICE_SQL),
     (listing_tables.offer_history, S.OFFER_HISTORY_SQL),
     (listing_prices.title_words, S.TITLE_WORDS_SQL),
+    (listing_places.density_map, S.DENSITY_MAP_SQL),
+    (listing_prices.neighbourhood_fair_ranking, S.NEIGHBOURHOOD_FAIR_RANKING_SQL),
 ]
 
 
