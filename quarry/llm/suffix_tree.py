@@ -17,6 +17,7 @@ definition, are sent to every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,10 @@ FILTER_BITS = 1 << 28
 DIVERGENCE = 10.0
 #: Taken off each count of a continuation and given to the shorter context.
 DISCOUNT = 0.75
+#: Parts, by hash, in which rare strings are looked up one after the other, to keep shuffles small; a power of two.
+ROUNDS = 2
+#: The setting by which Spark removes a query's shuffle files when it ends.
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Stands for the end of a text.
 END = np.uint64(0x656E64)
 
@@ -173,9 +178,28 @@ class Model(NamedTuple):
         return (n + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside give back their shuffles' disk at their end, not when the driver collects garbage.
+
+    For queries whose results are written or checkpointed, as nothing reads their shuffles again.
+    """
+    before = spark.conf.get(RELEASE, "false")
+    spark.conf.set(RELEASE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE, before)
+
+
 def fit(docs: DataFrame) -> Model:
     """Count all words and the strings of two and three words, and keep the contexts that tell."""
     shared_dir(docs.sparkSession)
+    with shuffles_released(docs.sparkSession):
+        return grow_tree(docs)
+
+
+def grow_tree(docs: DataFrame) -> Model:
     counts = word_counts(docs).checkpoint()
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = Model(counts, tokens, words)
@@ -230,10 +254,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                  *(pa.array(x + unknown * tokens) for x in sums[1:])],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def others(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, _, length, text, strings, found in strings_of(batch):
-                keep = found < 0
+                keep = (found < 0) & (strings & np.uint64(ROUNDS - 1) == part)
                 if length > 1:
                     keep[keep] = passes(bits, strings[keep])
                 yield pa.RecordBatch.from_arrays(
@@ -243,12 +267,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sums = texts.mapInArrow(of_common,
                             "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    # Strings in this join are rare by definition, so no key is hot.
-    joined = texts.mapInArrow(others, "doc_id bigint, string bigint").join(rare, "string").select(
-        "doc_id", F.lit(0).cast("bigint").alias("n_tokens"), F.col("known").alias("n_known"),
-        F.col("base").alias("base_score"), F.col("gain").alias("score"))
-    return sums.union(joined).groupBy("doc_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    columns = ["n_tokens", "n_known", "base_score", "score"]
+    with shuffles_released(docs.sparkSession):
+        for part in range(ROUNDS):
+            # Strings in this join are rare by definition, so no key is hot.
+            found = texts.mapInArrow(lambda rows, part=part: others(rows, part), "doc_id bigint, string bigint").join(
+                rare.filter(F.col("string").bitwiseAND(F.lit(ROUNDS - 1)) == part), "string")
+            sums = sums.union(found.groupBy("doc_id").agg(
+                F.lit(0).cast("bigint").alias("n_tokens"), F.sum("known").alias("n_known"),
+                F.sum("base").alias("base_score"), F.sum("gain").alias("score")).checkpoint())
+    return sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in columns])
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
