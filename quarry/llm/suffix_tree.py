@@ -41,6 +41,8 @@ FILTER_BITS = 1 << 28
 DIVERGENCE = 10.0
 #: Taken off each count of a continuation and given to the shorter context.
 DISCOUNT = 0.75
+#: Strings that a task counts together before it passes them on.
+HELD_STRINGS = 1 << 21
 #: Parts, by hash, in which rare strings are looked up one after the other, to keep shuffles small; a power of two.
 ROUNDS = 2
 #: The setting by which Spark removes a query's shuffle files when it ends.
@@ -120,20 +122,28 @@ def string_counts(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame
     """
     bits = string_filter(shorter)
 
+    def together(kept: list[np.ndarray]) -> pa.RecordBatch:
+        strings, before, last = np.concatenate(kept, axis=1)
+        _, at, n = np.unique(strings, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(before[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n)],
+            names=["before", "last", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, held = [], 0
         for batch in batches:
-            kept = [np.empty((3, 0), dtype=np.uint64)]
             for _, _, text, strings in token_hashes(batch.column(0)):
                 for k in range(1, length + 1):
                     text, strings, before, last = longer(text, strings, k)
                 both = passes(bits, before)
                 both[both] = passes(bits, last[both])
                 kept.append(np.stack((strings[both], before[both], last[both])))
-            strings, before, last = np.concatenate(kept, axis=1)
-            _, at, n = np.unique(strings, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(before[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n)],
-                names=["before", "last", "n"])
+                held += kept[-1].shape[1]
+                if held >= HELD_STRINGS:
+                    yield together(kept)
+                    kept, held = [], 0
+        if kept:
+            yield together(kept)
 
     return (docs.select("text").mapInArrow(run, "before bigint, last bigint, n bigint")
             .groupBy("before", "last").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT))
