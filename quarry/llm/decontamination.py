@@ -6,11 +6,14 @@ documents and benchmark items are joined by hash. Where windows meet, the
 values behind the placeholders are compared: in a re-parameterised copy, equal
 values of the item stand for equal values in the document. Windows that go
 against what most others say of a value do not count.
+
+A window of mostly numbers and names would have the template of many others,
+and so would a short question. These are compared word for word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ from quarry.session import table_path
 
 #: Template tokens in a window, and how many of them must be plain words.
 WINDOW, PLAIN = 8, 4
+#: Fewest words of an item that is looked for inside texts; a shorter one is ordinary speech and must be the whole text.
+SHORTEST = 4
 #: Share of an item's windows that a document must hold consistently to count as contaminated.
 COVERAGE = 0.3
 #: Words that are units when they follow a number.
@@ -32,7 +37,7 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "ft", "feet", "mile", "miles",
 #: Bits of the filter that spares most document windows the join; a power of two, 4 MB.
 FILTER_BITS = 1 << 25
 
-WINDOWS = "id bigint, place bigint, template bigint, slots array<bigint>"
+WINDOWS = "id bigint, place bigint, template bigint, verbatim boolean, size int, slots array<bigint>"
 
 
 def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,43 +62,58 @@ def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return text, np.where(kind > 0, kind, words), np.where(kind > 0, words, np.uint64(0))
 
 
-def template_windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(text number, first token, template hash, values) of each window with enough plain words, in slices.
+def template_windows(column: pa.Array, short: Sequence[int], inside: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text number, first token, hash, verbatim, tokens, values) of each window, in slices.
 
-    A text shorter than a window is one window.
+    Windows of WINDOW tokens, or of all in a shorter text, are hashed by their
+    template if they have enough plain words, else by the words themselves.
+    Windows of the lengths in ``short`` are hashed by their words: all those
+    ``inside`` the texts, from SHORTEST on, or only those that are a whole text.
     """
     data, offsets = wordhash.text_bytes(column)
     for low, high in wordhash.slices(offsets):
         text, tokens, values = template_tokens(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
         if not len(text):
             continue
+        words = np.where(values > 0, values, tokens)
         edges = wordhash.bounds(text, high - low)
+        sizes = np.diff(edges)[text]
         place = np.arange(len(text)) - edges[text]
-        whole, hashes = wordhash.hash_shingles(text, tokens, WINDOW)
-        length = np.minimum(np.diff(edges), WINDOW)[whole]
-        firsts = np.flatnonzero((place + WINDOW <= np.diff(edges)[text]) | (place == 0))
         plain = np.concatenate(([0], np.cumsum(values == 0)))
-        keep = plain[firsts + length] - plain[firsts] >= np.minimum(PLAIN, length)
         padded = np.concatenate((values, np.zeros(WINDOW, np.uint64)))
-        found = padded[firsts[keep][:, None] + np.arange(WINDOW)]
-        found[np.arange(WINDOW) >= length[keep][:, None]] = 0
-        yield low + whole[keep], place[firsts[keep]], hashes[keep], found
-
-
-def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of all texts (id, text), or only those whose bit is set in the filter."""
+        for width in (WINDOW, *short):
+            whole, hashes = wordhash.hash_shingles(text, words, width)
+            firsts = np.flatnonzero((place + width <= sizes) | (place == 0))
+            length = np.minimum(sizes[firsts], width)
+            verbatim = np.ones(len(firsts), dtype=bool)
+            keep = slice(None)
+            if width == WINDOW:
+                verbatim = plain[firsts + length] - plain[firsts] < np.minimum(PLAIN, length)
+                hashes = np.where(verbatim, hashes, wordhash.hash_shingles(text, tokens, width)[1])
+            else:
+                keep = (sizes[firsts] >= width) if inside and width >= SHORTEST else (sizes[firsts] == width)
+            firsts, length = firsts[keep], length[keep]
+            found = padded[firsts[:, None] + np.arange(WINDOW)]
+            found[np.arange(WINDOW) >= length[:, None]] = 0
+            yield low + whole[keep], place[firsts], hashes[keep], verbatim[keep], length, found
+
+
+def windows(texts: DataFrame, short: Sequence[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of items (id, text), or those inside documents whose bit is set in the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, place, template, values in template_windows(batch.column(1)):
+            for found in template_windows(batch.column(1), short, wanted is not None):
                 if wanted is not None:
-                    bit = (template % np.uint64(FILTER_BITS)).astype(np.int64)
+                    bit = (found[2] % np.uint64(FILTER_BITS)).astype(np.int64)
                     keep = wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
-                    text, place, template, values = text[keep], place[keep], template[keep], values[keep]
+                    found = [x[keep] for x in found]
+                text, place, template, verbatim, size, values = found
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text)), pa.array(place), pa.array(template.view(np.int64)),
+                     pa.array(verbatim), pa.array(size.astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, WINDOW, dtype=np.int32)),
                                               pa.array(values.ravel().view(np.int64)))],
-                    names=["id", "place", "template", "slots"])
+                    names=["id", "place", "template", "verbatim", "size", "slots"])
 
     return texts.mapInArrow(run, WINDOWS)
 
@@ -115,7 +135,7 @@ def once(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
 
 
 def supported(held: str) -> F.Column:
-    """Places of a passage's windows (place, values) without those that hold an outvoted value."""
+    """Places of a passage's windows (at, values) without those that hold an outvoted value."""
     def votes(pairs: F.Column) -> F.Column:
         return F.transform(F.array_distinct(pairs), lambda x: F.struct(
             x["item_slots"].alias("item"), F.size(F.filter(pairs, lambda y: y == x)).alias("n"),
@@ -126,7 +146,7 @@ def supported(held: str) -> F.Column:
             found, lambda y: (y["item"] == x["item"]) & (y > x))), lambda x: x["pair"])
 
     def places(pairs: F.Column) -> F.Column:
-        return F.transform(F.filter(held, lambda w: ~F.arrays_overlap(w["values"], pairs)), lambda w: w["place"])
+        return F.transform(F.filter(held, lambda w: ~F.arrays_overlap(w["values"], pairs)), lambda w: w["at"])
 
     return once(F.flatten(F.col(held)["values"]), lambda x: once(votes(x), lambda y: once(outvoted(y), places)))
 
@@ -135,31 +155,46 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, coverage and same_values.
 
     ``benchmark`` has item_id and text. ``coverage`` is the share of the
-    item's windows found in the document with consistent values, COVERAGE at
-    least. Where a value of the item meets several in one passage, the one in
-    most windows holds and the windows with another are left out; ``same_values`` tells whether all values are the item's own. An item
-    shorter than a window is found only where it is the whole text. Null,
-    empty and wordless texts match nothing; repeated documents or items are
-    reported once. Other columns are not read.
+    item's windows found in the document with consistent values, or of those
+    compared by template if that is more; COVERAGE at least. Where a value of
+    the item meets several in one passage, the one in most windows holds and
+    the windows with another are left out; ``same_values`` tells whether all
+    values are the item's own. An item shorter than a window is found word for
+    word inside texts, but for one under SHORTEST words, and with other values
+    only where it is the whole text. Null, empty and wordless texts match
+    nothing; repeated documents or items are reported once. Other columns are
+    not read.
     """
-    items = windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()).select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "template",
-        F.col("slots").alias("item_slots"))
-    found = windows(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text"), window_filter(items))
+    items = windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").distinct(),
+                    range(1, WINDOW)).select(
+        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "template", "size",
+        F.col("slots").alias("item_slots"), "verbatim")
+    # Less than WINDOW lengths; documents are searched only for those that occur.
+    short = [r["size"] for r in items.filter(F.col("size") < WINDOW).select("size").distinct().collect()]
+    found = windows(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text"), short, window_filter(items)).select(
+        "id", "place", "template", "size", "verbatim", "slots")
     # The same passage at the same distance; its windows are few, as an item is.
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     values = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    passages = (found.join(items, "template")
+    at = F.struct(F.col("item_place").alias("place"), "verbatim")
+    passages = (found.join(items, ["template", "size", "verbatim"])
                 .groupBy(F.col("id").alias("doc_id"), "item_id", shift)
-                .agg(F.collect_set(F.struct(F.col("item_place").alias("place"), values.alias("values"))).alias("held"))
+                .agg(F.collect_set(F.struct(at.alias("at"), values.alias("values"))).alias("held"))
                 .withColumn("values", F.array_distinct(F.flatten("held.values"))))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["item_slots"])))
-    passages = passages.withColumn("places", F.when(consistent, F.col("held.place")).otherwise(supported("held")))
+    passages = passages.withColumn("places", F.when(consistent, F.col("held.at")).otherwise(supported("held")))
     same = F.forall("values", lambda x: x["item_slots"] == x["slots"])
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("n"))
+
+    def counts(place: str, verbatim: str, names: tuple[str, str]) -> list[F.Column]:
+        return [F.count_distinct(place).alias(names[0]),
+                F.count_distinct(F.when(~F.col(verbatim), F.col(place))).alias(names[1])]
+
+    sizes = items.groupBy("item_id").agg(*counts("item_place", "verbatim", ("n", "n_templates")))
+    templates = F.when(F.col("n_templates") > 0, F.col("held_templates") / F.col("n_templates"))
     return (passages.select("doc_id", "item_id", same.alias("same"), F.explode("places").alias("p"))
-            .groupBy("doc_id", "item_id").agg(F.count_distinct("p").alias("held"), F.min("same").alias("same_values"))
-            .join(sizes, "item_id").withColumn("coverage", F.col("held") / F.col("n"))
+            .groupBy("doc_id", "item_id").agg(*counts("p.place", "p.verbatim", ("held", "held_templates")),
+                                              F.min("same").alias("same_values"))
+            .join(sizes, "item_id").withColumn("coverage", F.greatest(F.col("held") / F.col("n"), templates))
             .filter(F.col("coverage") >= COVERAGE).select("doc_id", "item_id", "coverage", "same_values"))
 
 

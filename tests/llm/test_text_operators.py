@@ -204,6 +204,48 @@ def test_one_changed_value_does_not_hide_a_copy(spark):
     assert found == {1: (True, False), 2: (True, False)}
 
 
+def test_short_items_and_items_of_names_and_numbers_are_found_inside_texts(spark):
+    # Items made up for this test.
+    items = {1: "Who wrote Hamlet and in which year?", 2: "Name 3 primes", 3: "What is the capital of France?",
+             4: "Alice 12, Bob 7, Carol 31, Dave 5, Erin 18, Frank 2: who has 18?", 5: "Yes", 6: "?!"}
+    around = "the weather was fine and nobody in the small town expected any rain before the end of the week"
+    texts = [f"{around} {text} {around}" for text in items.values()]
+    texts += ["Berlin is the capital of Germany, and Rome is the capital of Italy", "name 3 primes", "yes", around, None,
+              f"{around} Alice 13, Bob 9, Carol 30, Dave 6, Erin 11, Frank 4 {around}"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 3), (4, 4), (8, 2), (9, 5)}
+
+
+def test_verbatim_passages_match_a_search_of_all_pairs(spark):
+    r = random.Random(8)
+    words = [*(f"w{i}" for i in range(300)), *(f"N{i}x" for i in range(300)), *map(str, range(300))]
+    items = {i: r.choices(words, k=r.choice([1, 3, 4, 5, 7, 8, 9, 20, 40])) for i in range(60)}
+    texts = {}
+    for d in range(120):
+        part = items[r.randrange(60)]
+        first = r.choice([0, 0, r.randrange(len(part))])
+        texts[d] = r.choices(words, k=30) + part[first:first + r.choice([4, 10, 40])] + r.choices(words, k=30)
+
+    def runs(text, n):
+        return [tuple(text[i:i + n]) for i in range(len(text) - n + 1)]
+
+    wanted = set()
+    for d, i in itertools.product(texts, items):
+        width = min(8, len(items[i]))
+        held = [x in set(runs(texts[d], width)) for x in runs(items[i], width)]
+        plain = [sum(w[0] == "w" for w in x) >= 4 for x in runs(items[i], width)]
+        shares = [sum(held) / len(held)]
+        if width == 8 and any(plain):
+            shares.append(sum(h for h, p in zip(held, plain) if p) / sum(plain))
+        if width >= 4 and max(shares) >= decontamination.COVERAGE:
+            wanted.add((d, i))
+    found = decontamination.contaminated(
+        spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == wanted and len(wanted) > 50
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     r = random.Random(1)
     parts = {"aa": ["tion", "the", "ing", "er"], "bb": ["eaux", "que", "le", "ou"]}  # invented languages
