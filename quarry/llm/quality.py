@@ -1,15 +1,16 @@
 """Choose documents that read like a target corpus, by importance resampling.
 
 Two bag-of-n-grams models, one of target documents and one of all documents,
-are counted in the same hashed buckets. A document's weight is the ratio of
-its likelihoods under the two. Documents are then drawn without replacement
-with chances in proportion to their weights: each log weight gets Gumbel noise
-and the largest sums win.
+are counted in the same hashed buckets. A document's weight comes from the
+ratio of its likelihoods under the two, taken per n-gram so that length has no
+say. Documents are then drawn without replacement with chances in proportion
+to their weights: each log weight gets Gumbel noise and the largest sums win.
 
 The target documents count with weights that give them the corpus's mix of
 languages and sources, since a text is not better for being in a language that
-is frequent among them. What difference remains is allowed for in each n-gram,
-or it would add up in long texts.
+is frequent among them. A third of them is left out of the model and shows how
+documents like the target score that the model has not seen: their median and
+the spread below it set the scale of the log weights.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ TARGET_ROWS = 20_000
 PRIOR = 5 * BUCKETS
 #: Columns whose mix in the target is made that of the corpus, where the documents have them.
 MIX = ("lang", "source")
-#: Added to each n-gram's log ratio. Clean texts average above -0.07 also with few labels, most junk below -0.12.
-ALLOWANCE = 0.08
+#: Log weight of the median document left out of the model, and of one at the lower 5 % of them.
+MEDIAN, LOWER = 4.0, 2.0
+#: Least distance between those two, in nats per n-gram, for targets that hardly differ.
+LEAST_SPREAD = 0.005
 
 
 def ngram_buckets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -113,16 +116,18 @@ def bucket_weights(docs: DataFrame, target: DataFrame) -> np.ndarray:
     return np.log((counts[1] + PRIOR * raw) / (counts[1].sum() + PRIOR) / raw)
 
 
-def log_weights(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """doc_id and log_weight of every document: the sum of its n-grams' log ratios (0 for an empty text)."""
+def mean_ratios(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """doc_id and ``ratio`` of every document: the mean log ratio of its n-grams, null without any."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = np.zeros(len(batch))
+            total, n = np.zeros((2, len(batch)))
             for low, high, text, grams in ngram_buckets(batch.column(1)):
                 total[low:high] = np.bincount(text, weights=weights[grams], minlength=high - low)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total)], names=["doc_id", "log_weight"])
+                n[low:high] = np.bincount(text, minlength=high - low)
+            mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), mean], names=["doc_id", "ratio"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, "doc_id bigint, log_weight double")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, "doc_id bigint, ratio double")
 
 
 def gumbel(seed: int) -> F.Column:
@@ -134,14 +139,24 @@ def gumbel(seed: int) -> F.Column:
 def target_likeness(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id and log_weight of every document, above 0 for those like the ones with quality 1 in ``labels``.
 
-    The sign tells whether the mean log ratio of the n-grams is above -ALLOWANCE.
-    Of the good documents, the TARGET_ROWS with the smallest hashes make the
-    target model; without any, no log weight is below 0.
+    Of the good documents, the TARGET_ROWS with the smallest hashes are used:
+    two thirds for the target model, the rest to set the scale. A single one
+    serves for both; without any, and for texts without n-grams, log weights are 0.
     """
-    target = (labels.filter("quality = 1").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS))
-    weights = bucket_weights(docs, target) if target.head(1) else np.zeros(BUCKETS)
-    return log_weights(docs, weights + ALLOWANCE)
+    good = (labels.filter("quality = 1").select("doc_id").distinct()
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS)
+            .withColumn("out", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0))
+    parts = good.groupBy("out").count().collect()
+    if not parts:
+        return docs.select(F.col("doc_id").cast("bigint"), F.lit(0.0).alias("log_weight"))
+    model, left_out = (good.filter(~F.col("out")), good.filter("out")) if len(parts) == 2 else (good, good)
+    weights = bucket_weights(docs, model.select("doc_id"))
+    seen = docs.join(F.broadcast(left_out.select("doc_id")), "doc_id", "left_semi")
+    lower, median = (mean_ratios(seen, weights).agg(F.percentile("ratio", F.array(F.lit(0.05), F.lit(0.5)))).first()[0]
+                     or (0.0, 0.0))
+    scale = (MEDIAN - LOWER) / max(median - lower, LEAST_SPREAD)
+    return mean_ratios(docs, weights).select(
+        "doc_id", F.coalesce(MEDIAN + (F.col("ratio") - median) * scale, F.lit(0.0)).alias("log_weight"))
 
 
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
@@ -153,7 +168,7 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
 
     A null text counts as empty, whose weight is 1. Rows with the same doc_id
     and text share weight and noise; ties go by doc_id. Without any good label
-    all weights are 1 or more and all documents are drawn. Of the other columns
+    all weights are 1 and all documents are drawn. Of the other columns
     only those in MIX are read.
     """
     scored = target_likeness(docs, labels)

@@ -266,6 +266,21 @@ def test_resampling_prefers_the_target(spark):
     assert quality.resample(df, labels.filter("quality > 5")).count() == 201
 
 
+def test_draws_follow_the_weights_and_not_the_length(spark):
+    r = random.Random(9)
+    rows = [(i, " ".join(r.choices([f"a{j}" for j in range(60)], k=r.choice([40, 100, 1000])))) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    ranked = quality.resample(df, spark.createDataFrame([(i, 1) for i in range(150)], "doc_id long, quality int"), 300)
+    lengths = {i: len(text) for i, text in rows}
+    found = ranked.toPandas()
+    assert abs(found.sample_rank.corr(found.doc_id.map(lengths).rank())) < 0.3
+    # The first drawn over many seeds: chances in proportion to weights 1, 2 and 5.
+    weights = spark.createDataFrame([(1, 0.0), (2, float(np.log(2))), (3, float(np.log(5)))], "doc_id long, w double")
+    keys = [F.max_by("doc_id", F.col("w") + quality.gumbel(seed)) for seed in range(1000)]
+    first = collections.Counter(weights.agg(F.array(*keys)).first()[0])
+    assert all(abs(first[i] / 1000 - share) < 0.05 for i, share in ((1, 1 / 8), (2, 2 / 8), (3, 5 / 8)))
+
+
 def test_clean_texts_stay_in_languages_with_few_good_labels(spark):
     r = random.Random(6)
     words = {"aa": [f"a{i}" for i in range(50)], "bb": [f"b{i}" for i in range(50)]}  # invented languages
