@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import wordhash
 
-#: 64-bit lanes that identify, one of which counts line breaks; 16-bit lanes that compare.
+#: 64-bit lanes that identify, one of which counts line breaks; 32-bit lanes that compare.
 IDENTITY, LIKENESS = 8, 256
 SHINGLE = 3
 
@@ -32,10 +32,10 @@ def line_classes() -> np.ndarray:
 
 
 def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Summed vectors of each text: (n, IDENTITY) modulo 2**64 and (n, LIKENESS) modulo 2**16."""
+    """Summed vectors of each text: (n, IDENTITY) modulo 2**64 and (n, LIKENESS) modulo 2**32."""
     data, offsets = wordhash.text_bytes(column)
     identity = np.zeros((len(column), IDENTITY), dtype=np.uint64)
-    likeness = np.zeros((len(column), LIKENESS), dtype=np.int16)
+    likeness = np.zeros((len(column), LIKENESS), dtype=np.int32)
     for low, high in wordhash.slices(offsets):
         part, at = data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
         text, lines, starts, _ = wordhash.hash_words(part, at, line_classes())
@@ -50,7 +50,7 @@ def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lanes = text[line] * LIKENESS + (shingles % np.uint64(LIKENESS)).astype(np.int64)
         signs = np.where(shingles >> np.uint64(63), 1, -1)
         sums = np.bincount(lanes, weights=signs, minlength=(high - low) * LIKENESS).astype(np.int64)
-        likeness[low:high] = sums.astype(np.int16).reshape(-1, LIKENESS)
+        likeness[low:high] = sums.astype(np.int32).reshape(-1, LIKENESS)
     return identity, likeness
 
 
@@ -63,7 +63,7 @@ def pack(identity: np.ndarray, likeness: np.ndarray) -> list[str]:
 def unpack(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     """The two vectors of one fingerprint."""
     data = base64.b64decode(fingerprint)
-    return np.frombuffer(data[:8 * IDENTITY], np.uint64), np.frombuffer(data[8 * IDENTITY:], np.int16)
+    return np.frombuffer(data[:8 * IDENTITY], np.uint64), np.frombuffer(data[8 * IDENTITY:], np.int32)
 
 
 def update(fingerprint: str, inserted: Sequence[str] = (), deleted: Sequence[str] = ()) -> str:
@@ -74,7 +74,7 @@ def update(fingerprint: str, inserted: Sequence[str] = (), deleted: Sequence[str
             more, counts = vectors(pa.array(lines, type=pa.string()))
             more[:, 0] = 1
             identity += np.uint64(sign % (1 << 64)) * more.sum(axis=0, dtype=np.uint64)
-            likeness += np.int16(sign) * counts.sum(axis=0, dtype=np.int16)
+            likeness += np.int32(sign) * counts.sum(axis=0, dtype=np.int32)
     return pack(identity[None], likeness[None])[0]
 
 

@@ -122,6 +122,22 @@ def test_fingerprints_ignore_order_and_can_be_updated(spark):
     assert fingerprints.update(first, deleted=["c d e f"]) == print_ and fingerprints.update(print_, ["c d e f"]) == first
 
 
+def test_likeness_is_the_cosine_of_counted_triples(spark):
+    # The last pair repeats three words more often than 16 bits can count.
+    r = random.Random(7)
+    words = [f"w{i}" for i in range(5000)]
+    pairs = [("a b c " * 32_000, "a b c " * 33_000), ("", "a b c")]
+    for share in (0.1, 0.5, 0.9):
+        text = r.choices(words, k=4000)
+        pairs.append((" ".join(text), " ".join(text[:int(4000 * share)] + r.choices(words, k=4000 - int(4000 * share)))))
+    df = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "doc_id long, text string, other string")
+    found = {x.doc_id: x.near for x in fingerprints.add_fingerprints(df, {}, {"near": ("text", "other")}).collect()}
+    for i, pair in enumerate(pairs):
+        a, b = (collections.Counter(zip(w, w[1:], w[2:])) for w in (text.split() for text in pair))
+        size = (sum(n * n for n in a.values()) * sum(n * n for n in b.values())) ** 0.5
+        assert abs(found[i] - (sum(n * b[x] for x, n in a.items()) / size if size else 0)) < 0.2
+
+
 def test_suffix_tree_scores_and_counts(docs, texts):
     model = suffix_tree.fit(docs)
     rows = {r.doc_id: r for r in suffix_tree.score(docs, model).collect()}
