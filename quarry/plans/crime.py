@@ -275,3 +275,28 @@ def municipality_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return monthly.groupBy("munic", "vano", "mes").agg(
         F.count(F.lit(1)).cast("bigint").alias("areas"),
         *[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+
+
+def similar_areas(spark: SparkSession, folder: str, months: int = 12, nearest: int = 5) -> DataFrame:
+    """For each police area, those most like it in amount and mix of crime over the last year.
+
+    A measure's mean is taken on a log scale and set against all areas, so that
+    frequent offences don't outweigh rare ones. Areas are compared in the
+    measures that both report. Their pairs are few, since geography bounds
+    the number of areas.
+    """
+    monthly = _monthly(spark, folder, *MEASURES).withColumn("_month", F.col("vano") * 12 + F.col("mes"))
+    recent = monthly.join(F.broadcast(raw_crime(spark, folder).agg(F.max(F.col("vano") * 12 + F.col("mes")).alias("_last"))),
+                          F.col("_month") > F.col("_last") - months)
+    means = recent.groupBy("cisp").agg(*[F.avg(m).alias(m) for m in MEASURES])
+    levels = means.unpivot("cisp", MEASURES, "measure", "mean").filter("mean is not null").select(
+        "cisp", "measure", F.log1p("mean").alias("level"))
+    usual = levels.groupBy("measure").agg(F.avg("level").alias("usual"), F.stddev_samp("level").alias("spread"))
+    scores = levels.join(usual.filter("spread > 0"), "measure").select(
+        "measure", "cisp", ((F.col("level") - F.col("usual")) / F.col("spread")).alias("score"))
+    others = scores.select("measure", F.col("cisp").alias("similar_cisp"), F.col("score").alias("other"))
+    pairs = scores.join(others, "measure").filter("cisp != similar_cisp").groupBy("cisp", "similar_cisp").agg(
+        F.sqrt(F.avg(F.pow(F.col("score") - F.col("other"), 2))).alias("distance"), F.count("*").alias("measures"))
+    order = Window.partitionBy("cisp").orderBy("distance", "similar_cisp")
+    return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest).select(
+        "cisp", "rank", "similar_cisp", "distance", "measures")

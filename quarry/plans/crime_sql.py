@@ -172,3 +172,19 @@ SELECT munic, vano, mes, count(*)::BIGINT AS areas, """ + ", ".join(
     f"sum({m})::BIGINT AS {m}" for m in MEASURES) + """
 FROM monthly GROUP BY munic, vano, mes
 """
+
+SIMILAR_AREAS_SQL = f"""
+WITH {MONTHLY_VIEW_CTE},
+recent AS (SELECT * FROM monthly WHERE vano * 12 + mes > (SELECT max(vano * 12 + mes) FROM monthly) - 12),
+levels AS (""" + " UNION ALL ".join(
+    f"SELECT cisp, '{m}' AS measure, ln(1 + avg({m})) AS level FROM recent GROUP BY cisp" for m in MEASURES) + """),
+scores AS (
+    SELECT cisp, measure, (level - avg(level) OVER w) / nullif(stddev_samp(level) OVER w, 0) AS score
+    FROM levels WINDOW w AS (PARTITION BY measure)
+)
+SELECT a.cisp, row_number() OVER (PARTITION BY a.cisp ORDER BY sqrt(avg((a.score - b.score) ** 2)), b.cisp)::INTEGER AS rank,
+       b.cisp AS similar_cisp, sqrt(avg((a.score - b.score) ** 2)) AS distance, count(*)::BIGINT AS measures
+FROM scores a JOIN scores b ON a.measure = b.measure AND a.cisp <> b.cisp
+WHERE a.score IS NOT NULL AND b.score IS NOT NULL
+GROUP BY a.cisp, b.cisp QUALIFY rank <= 5
+"""

@@ -18,6 +18,22 @@ def has_position() -> Column:
     return (F.col("latitude") != 0) | (F.col("longitude") != 0)
 
 
+def distance(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
+    """Great-circle distance of two positions in metres."""
+    lat, lon, other_lat, other_lon = (F.radians(c) for c in (lat, lon, other_lat, other_lon))
+    half = F.pow(F.sin((other_lat - lat) / 2), 2) + F.cos(lat) * F.cos(other_lat) * F.pow(F.sin((other_lon - lon) / 2), 2)
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(half))
+
+
+def grid_cubes(metres: float) -> dict[str, Column]:
+    """The cube of a grid through the globe that a position lies in; places within ``metres`` are at most one cube apart."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    # Slightly wider than the distance, so that rounding can't put neighbours two cubes apart.
+    side = EARTH_RADIUS / (metres * 1.001)
+    cube = {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}
+    return {name: F.floor(axis * side) for name, axis in cube.items()}
+
+
 def repair_locations(scrapes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Fill a missing borough and an unknown position of each scrape (one per id and snapshot).
 
@@ -56,19 +72,14 @@ def nearby_price(spark: SparkSession, folder: str, snapshot: str | None = None,
     columns = ["room_type", "latitude", "longitude", "price"]
     view = snapshot_view(raw_listings(spark, folder), snapshot, columns).filter(has_position())
     spot = columns[:3]
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    # Slightly wider than the distance, so that rounding can't put neighbours two cubes apart.
-    side = EARTH_RADIUS / (metres * 1.001)
-    cube = {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}
-    spots = view.groupBy(*spot).agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum")).withColumns(
-        {name: F.floor(axis * side) for name, axis in cube.items()})
+    cube = grid_cubes(metres)
+    spots = view.groupBy(*spot).agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum")).withColumns(cube)
     around = spots.select("room_type", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "_n", "_sum", *cube)
     centres = spots.select(*spot, *cube)
     for axis in cube:
         centres = centres.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    half = F.pow(F.sin((F.radians("_lat") - lat) / 2), 2) + F.cos(lat) * F.cos(F.radians("_lat")) * F.pow(
-        F.sin((F.radians("_lon") - lon) / 2), 2)
-    near = centres.join(around, ["room_type", *cube]).filter(2 * EARTH_RADIUS * F.asin(F.sqrt(half)) <= metres)
+    near = centres.join(around, ["room_type", *cube]).filter(
+        distance("latitude", "longitude", "_lat", "_lon") <= metres)
     totals = near.groupBy(*spot).agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
     mean = F.try_divide(F.col("_sum") - F.col("price"), F.col("nearby"))
     return view.join(totals, spot).withColumn("nearby", F.col("_n") - 1).withColumn("nearby_mean_price", mean).select(

@@ -382,3 +382,39 @@ f AS (SELECT neighbourhood, n, m, coalesce(mean + (m - mean) * n * between_ / nu
 SELECT row_number() OVER (ORDER BY fair DESC, neighbourhood) AS rank, neighbourhood, n AS listings, m AS mean_price,
        fair AS fair_price FROM f
 """
+
+ROOM_TYPE_BOOKINGS_SQL = f"""
+WITH {PER_SNAPSHOT_CTE},
+gains AS (
+    SELECT snapshot_date, room_type, row_number() OVER w AS n,
+           greatest(number_of_reviews - lag(number_of_reviews) OVER w, 0) AS gain
+    FROM per_snap WINDOW w AS (PARTITION BY id ORDER BY snapshot_date)
+)
+SELECT snapshot_date, room_type, count(*)::BIGINT AS listings, sum(gain)::BIGINT AS new_reviews,
+       sum(gain) / count(*) AS reviews_per_listing,
+       sum(gain) / nullif(sum(sum(gain)) OVER (PARTITION BY snapshot_date), 0) AS share
+FROM gains WHERE n > 1 GROUP BY snapshot_date, room_type
+"""
+
+RELISTED_SQL = f"""
+WITH {PER_SNAPSHOT_CTE},
+ends AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_date) AS up,
+           row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC) AS down
+    FROM per_snap
+),
+pairs AS (
+    SELECT o.id AS old_id, n.id AS new_id, o.host_id, o.snapshot_date AS left_on, n.snapshot_date AS returned_on,
+           floor(2 * 6371000 * asin(sqrt(sin(radians(n.latitude - o.latitude) / 2) ** 2 + cos(radians(o.latitude))
+               * cos(radians(n.latitude)) * sin(radians(n.longitude - o.longitude) / 2) ** 2)))::BIGINT AS distance_m,
+           o.price AS old_price, n.price AS new_price
+    FROM ends o JOIN ends n ON o.host_id = n.host_id AND o.room_type = n.room_type AND o.snapshot_date < n.snapshot_date
+    WHERE o.down = 1 AND n.up = 1 AND (o.latitude <> 0 OR o.longitude <> 0) AND (n.latitude <> 0 OR n.longitude <> 0)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY new_id ORDER BY left_on DESC, distance_m, old_id) AS a,
+           row_number() OVER (PARTITION BY old_id ORDER BY returned_on, distance_m, new_id) AS b
+    FROM pairs WHERE distance_m <= 150
+)
+SELECT * EXCLUDE (a, b) FROM ranked WHERE a = 1 AND b = 1
+"""

@@ -317,3 +317,20 @@ QUALIFY row_number() OVER (PARTITION BY iso_code, series, slot ORDER BY date) =
      OR row_number() OVER (PARTITION BY iso_code, series, slot ORDER BY value, date) = 1
      OR row_number() OVER (PARTITION BY iso_code, series, slot ORDER BY value DESC, date) = 1
 """
+
+BULLETIN_HISTORY_SQL = f"""
+WITH {PANEL_CTE},
+days AS (SELECT DISTINCT CAST(reported_at AS DATE) AS bulletin_date FROM valid),
+known AS (
+    SELECT bulletin_date, v.* FROM days JOIN valid v ON CAST(v.reported_at AS DATE) <= bulletin_date
+    QUALIFY v.date = max(v.date) OVER (PARTITION BY bulletin_date)
+),
+newest AS (
+    SELECT * FROM known WHERE NOT starts_with(iso_code, 'AGG_')
+    QUALIFY row_number() OVER (PARTITION BY bulletin_date, iso_code ORDER BY reported_at DESC) = 1
+)
+SELECT k.bulletin_date, k.date AS data_date,
+       row_number() OVER (PARTITION BY k.bulletin_date ORDER BY k.total_cases DESC NULLS LAST, k.iso_code)::INTEGER AS rank,
+       k.iso_code, k.location, k.total_cases, p.total_cases AS revised_total_cases
+FROM newest k LEFT JOIN panel p ON p.iso_code = k.iso_code AND p.date = k.date QUALIFY rank <= 5
+"""

@@ -8,10 +8,12 @@ import pytest
 
 from compare import check_against_sql
 from conftest import data_root
-from quarry.plans import listing_places, listing_prices, listing_tables, listings, streams
+from quarry.plans import listing_places, listing_prices, listing_tables, listing_turnover, listings, streams
 from quarry.plans import listings_sql as S
 
 CASES = [
+    (listing_turnover.room_type_bookings, S.ROOM_TYPE_BOOKINGS_SQL),
+    (listing_turnover.relisted, S.RELISTED_SQL),
     (listings.expensive_neighbourhoods, S.EXPENSIVE_NEIGHBOURHOODS_SQL),
     (listings.borough_mean_price, S.BOROUGH_MEAN_PRICE_SQL),
     (listings.listings_null_profile, S.NULL_PROFILE_SQL),

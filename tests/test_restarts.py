@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 from conftest import data_root
 from pyspark.sql import functions as F
 
-from quarry.plans import crime, landed, listing_tables, listings, outbreak, prices
+from quarry.plans import crime, landed, listing_tables, listings, outbreak, outbreak_bulletins, prices
 from quarry.sources import commits
 
 #: Each load job, and the tables below its folder that it writes.
@@ -74,3 +75,14 @@ def test_new_version_is_read_after_old_ones_were_cleaned_up(spark):
     frame("old").write.parquet(os.path.join(table_dir, "attempt-000000005-kept"))
     commits.write_attempt(frame("new"), table_dir)
     assert [r.value for r in commits.read_newest(spark, table_dir).collect()] == ["new"]
+
+
+def test_bulletins_after_a_delivery_equal_a_rebuild(spark, sf0001, tmp_path):
+    raw = outbreak.raw_outbreak(spark, sf0001)
+    day = raw.agg(F.percentile_approx(F.unix_date(F.col("reported_at").cast("date")), 0.6)).first()[0]
+    since = datetime.date(1970, 1, 1) + datetime.timedelta(days=day)
+    before = raw.filter(F.col("reported_at") < F.lit(str(since)).cast("timestamp_ntz"))
+    outbreak_bulletins.write_bulletins(before, str(tmp_path / "grown"))
+    grown = outbreak_bulletins.write_bulletins(raw, str(tmp_path / "grown"), since)
+    whole = outbreak_bulletins.write_bulletins(raw, str(tmp_path / "whole"))
+    assert 0 < before.count() < raw.count() and sorted(grown.collect()) == sorted(whole.collect())
