@@ -17,6 +17,7 @@ from quarry.operators.aggregates import column_range, extreme_rows, period_share
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.distributions import histogram
 from quarry.operators.gaps import fill_gaps
+from quarry.operators.pairs import nearest_rows
 from quarry.operators.profiling import describe, null_census, null_profile
 from quarry.operators.series import ordinal_series
 from quarry.operators.stats import corr_matrix
@@ -282,21 +283,17 @@ def similar_areas(spark: SparkSession, folder: str, months: int = 12, nearest: i
 
     A measure's mean is taken on a log scale and set against all areas, so that
     frequent offences don't outweigh rare ones. Areas are compared in the
-    measures that both report. Their pairs are few, since geography bounds
-    the number of areas.
+    measures that both report.
     """
     monthly = _monthly(spark, folder, *MEASURES).withColumn("_month", F.col("vano") * 12 + F.col("mes"))
     recent = monthly.join(F.broadcast(raw_crime(spark, folder).agg(F.max(F.col("vano") * 12 + F.col("mes")).alias("_last"))),
                           F.col("_month") > F.col("_last") - months)
     means = recent.groupBy("cisp").agg(*[F.avg(m).alias(m) for m in MEASURES])
-    levels = means.unpivot("cisp", MEASURES, "measure", "mean").filter("mean is not null").select(
-        "cisp", "measure", F.log1p("mean").alias("level"))
-    usual = levels.groupBy("measure").agg(F.avg("level").alias("usual"), F.stddev_samp("level").alias("spread"))
-    scores = levels.join(usual.filter("spread > 0"), "measure").select(
-        "measure", "cisp", ((F.col("level") - F.col("usual")) / F.col("spread")).alias("score"))
-    others = scores.select("measure", F.col("cisp").alias("similar_cisp"), F.col("score").alias("other"))
-    pairs = scores.join(others, "measure").filter("cisp != similar_cisp").groupBy("cisp", "similar_cisp").agg(
-        F.sqrt(F.avg(F.pow(F.col("score") - F.col("other"), 2))).alias("distance"), F.count("*").alias("measures"))
-    order = Window.partitionBy("cisp").orderBy("distance", "similar_cisp")
-    return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest).select(
-        "cisp", "rank", "similar_cisp", "distance", "measures")
+    levels = means.select("cisp", *[F.log1p(m).alias(m) for m in MEASURES])
+    usual = levels.agg(*[f(m).alias(f"_{f.__name__}_{m}") for m in MEASURES for f in (F.avg, F.stddev_samp)])
+    scores = levels.filter("cisp is not null").join(F.broadcast(usual)).select("cisp", F.array(*[
+        F.when(F.col(f"_stddev_samp_{m}") > 0, (F.col(m) - F.col(f"_avg_{m}")) / F.col(f"_stddev_samp_{m}"))
+        for m in MEASURES]).alias("scores"))
+    return nearest_rows(scores, "cisp", "scores", nearest).select(
+        F.col("key").alias("cisp"), "rank", F.col("other").alias("similar_cisp"), "distance",
+        F.col("compared").alias("measures"))
