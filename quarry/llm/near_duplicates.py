@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,14 @@ from pyspark.sql import functions as F
 from quarry.llm import wordhash
 from quarry.llm.components import connected_components
 from quarry.operators.series import group_position
-from quarry.session import shared_dir, table_path
+from quarry.session import shared_dir, shuffles_released, table_path
 
 #: Sets in a block of a tile.
 BLOCK = 512
 #: Share of all documents from which on a shingle counts as common. It decides how much work is done, never a link.
 COMMON = 0.001
+#: Parts, by hash, in which sets are brought together one after the other, to keep shuffles small; a power of two.
+ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -113,14 +116,14 @@ def part_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> list[np
 
 def meeting_sets(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
     """Edges (a, b) between set ids that meet in a part, enough to connect all that do."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
             keys, ids, sizes = [], [], []
             for shingles in shingle_sets(batch.column(0), width):
                 if len(shingles) and (name := set_id(shingles)) not in seen:
                     seen.add(name)
-                    found = part_keys(shingles, percent, common)
+                    found = [k[k & np.uint64(ROUNDS - 1) == turn] for k in part_keys(shingles, percent, common)]
                     keys += found
                     ids.append(name)
                     sizes.append(sum(map(len, found)))
@@ -129,9 +132,12 @@ def meeting_sets(docs: DataFrame, width: int, percent: int, common: np.ndarray)
                     [pa.array(np.concatenate(keys).view(np.int64)),
                      pa.array(np.repeat(np.array(ids, dtype=np.int64), sizes))], names=["key", "set_id"])
 
-    keys = docs.select("text").filter("text is not null").mapInArrow(run, "key bigint, set_id bigint")
+    texts = docs.select("text").filter("text is not null")
     previous = F.lag("set_id").over(Window.partitionBy("key").orderBy("set_id"))
-    return (keys.withColumn("a", previous).filter("a <> set_id").select("a", F.col("set_id").alias("b")).distinct())
+    edges = [texts.mapInArrow(lambda rows, turn=turn: run(rows, turn), "key bigint, set_id bigint")
+             .withColumn("a", previous).filter("a <> set_id").select("a", F.col("set_id").alias("b")).distinct().checkpoint()
+             for turn in range(ROUNDS)]
+    return reduce(DataFrame.union, edges)
 
 
 def tiles(sets: DataFrame, percent: int) -> DataFrame:
@@ -199,6 +205,11 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     read.
     """
     shared_dir(docs.sparkSession)
+    with shuffles_released(docs.sparkSession):
+        return linked_groups(docs, width, percent)
+
+
+def linked_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     rows = set_table(docs, width).checkpoint()
     sets = (rows.filter("n_shingles > 0").groupBy("set_id", "check", "n_shingles")
             .agg(F.min("doc_id").alias("first_id")))

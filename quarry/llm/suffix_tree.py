@@ -17,7 +17,6 @@ definition, are sent to every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import wordhash
 from quarry.llm.language import held_out
-from quarry.session import shared_dir, table_path
+from quarry.session import shared_dir, shuffles_released, table_path
 
 #: Least count of a string of words that the tree holds.
 LEAST_COUNT = 5
@@ -45,8 +44,6 @@ DISCOUNT = 0.75
 HELD_STRINGS = 1 << 21
 #: Parts, by hash, in which rare strings are looked up one after the other, to keep shuffles small; a power of two.
 ROUNDS = 2
-#: The setting by which Spark removes a query's shuffle files when it ends.
-RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Stands for the end of a text.
 END = np.uint64(0x656E64)
 
@@ -188,20 +185,6 @@ class Model(NamedTuple):
         return (n + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Queries that run inside give back their shuffles' disk at their end, not when the driver collects garbage.
-
-    For queries whose results are written or checkpointed, as nothing reads their shuffles again.
-    """
-    before = spark.conf.get(RELEASE, "false")
-    spark.conf.set(RELEASE, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(RELEASE, before)
-
-
 def fit(docs: DataFrame) -> Model:
     """Count all words and the strings of two and three words, and keep the contexts that tell."""
     shared_dir(docs.sparkSession)

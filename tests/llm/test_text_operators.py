@@ -50,6 +50,18 @@ def lower(text: str) -> str:
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text)
 
 
+def shuffle_files(spark) -> int:
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return sum(manager.getAllFiles().apply(i).getName().startswith("shuffle_") for i in range(manager.getAllFiles().size()))
+
+
+def test_duplicate_groups_leave_no_shuffles_on_disk(spark, docs):
+    docs.count()
+    before = shuffle_files(spark)
+    near_duplicates.duplicate_groups(docs)
+    assert shuffle_files(spark) <= before
+
+
 @pytest.mark.parametrize("width, percent", [(5, 80), (3, 90), (1, 50)])
 def test_duplicate_groups_match_all_pairs(docs, texts, width, percent):
     sets = {}
