@@ -44,10 +44,12 @@ def first_estimates(df: DataFrame, entity: str, measures: Sequence[str], year: s
                   for i, m in enumerate(measures)]))).withColumn("_y", F.sqrt("observed"))
     series = Window.partitionBy(entity, "_i")
     rows, seen = series.orderBy("_t"), F.when(F.col("_y").isNotNull(), F.struct("_t", "_y"))
+    # The next value is the last one seen on the way back: a frame that only grows is not read again for each row.
+    back = series.orderBy(F.desc("_t"))
     same_month = Window.partitionBy(entity, "_i", month).orderBy(year).rangeBetween(-NEAR_YEARS, NEAR_YEARS)
     long = long.select(
         "*", F.last(seen, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, -1)).alias("_a"),
-        F.first(seen, ignorenulls=True).over(rows.rowsBetween(1, Window.unboundedFollowing)).alias("_b"),
+        F.last(seen, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1)).alias("_b"),
         _mean_of_others(rows.rangeBetween(-NEAR_MONTHS, NEAR_MONTHS), "_y").alias("_near"),
         _mean_of_others(same_month, "_y").alias("_same"))
     a, b = F.col("_a"), F.col("_b")

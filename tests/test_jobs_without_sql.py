@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from quarry.functions.exprs import MISSING_TOKENS
-from quarry.operators.gaps import fill_gaps
+from quarry.operators.gaps import fill_gaps, first_estimates
 from quarry.operators.sketches import heavy_hitters
 from quarry.plans import crime, landed, listing_tables, listings, outbreak, price_model, streams
 from quarry.sources.csv_text import tokenize
@@ -338,6 +338,13 @@ def test_gap_imputation_keeps_what_was_observed(spark):
     assert both[both.imputed].value.ge(0).all() and both[both.method == "not_started"].value.isna().all()
 
 
+def test_gap_windows_read_a_series_once(spark):
+    df = spark.createDataFrame([(1, 2000, 1, None), (1, 2000, 2, 4.0)], "cisp long, vano long, mes long, n double")
+    first = first_estimates(df, "cisp", ["n"], "vano", "mes")
+    assert "unboundedfollowing" not in first._jdf.queryExecution().toString().lower()
+    assert {(r.mes, r.between) for r in first.collect()} == {(1, 2.0), (2, None)}
+
+
 def test_hidden_counts_are_estimated_better_than_by_interpolation(spark):
     monthly = crime.monthly_view(crime.raw_crime(spark, _folder("sf0.01"))).toPandas()
     monthly["t"] = monthly.vano * 12 + monthly.mes
