@@ -35,10 +35,12 @@ UNITS = re.compile(rf"[{_BLANKS}]*[^{_BLANKS}]+(?:[{_BREAKS}][{_BLANKS}]*[^{_BLA
                    rf"|[{_BLANKS}]+")
 #: Parts of a text that are read as one row of tokens.
 UNITS_A_ROW = 128
-#: So many parts are remembered with their ids, if they are no longer than this.
-MOST_REMEMBERED, LONGEST_REMEMBERED = 1 << 19, 64
+#: So many parts, and as many older ones, are remembered with their ids, if they are no longer than this.
+MOST_REMEMBERED, LONGEST_REMEMBERED = 1 << 16, 64
 #: Tokens of the first tokenizer that are aligned at once, unless one text has more.
 BATCH_IDS = 1 << 19
+#: Rows of aligned tokens that are counted or measured at once.
+ROWS_AT_ONCE = 1 << 10
 
 ALIGNED = ("doc_id bigint, text_no bigint, part int, a_ids array<int>, a_last array<boolean>, b_ids array<int>, "
            "b_last array<boolean>, groups_sha256 string")
@@ -64,18 +66,32 @@ class TokenPair:
                        else piece.replace("\u2581", " ").encode() for i, piece in enumerate(pieces)]
         self.a_sizes = self.first.sizes
         self.b_sizes = np.array([len(piece) for piece in self.pieces], dtype=np.int64)
-
+        #: Ids of parts that were met lately, and of those met before them.
         self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.older: dict[str, tuple[bytes, bytes]] = {}
+
+    def encode(self, units: list[str]) -> dict[str, tuple[bytes, bytes]] | None:
+        """Ids of different parts of a text by both tokenizers, as little-endian 32-bit numbers; none if one isn't kept.
 
-    def encode(self, units: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
-        """Ids of each part by both tokenizers, as little-endian 32-bit numbers."""
-        # The second tokenizer puts a space in front itself.
-        for unit, b in zip(units, self.second.encode([unit[1:] for unit in units], num_threads=1)):
-            if b"".join(map(self.pieces.__getitem__, b)) == unit.encode():
-                a = array("I", self.first.fast.encode_ordinary(unit)) if unit.isascii() else self.first.encode(unit)
-                yield bytes(a), bytes(array("I", b))
-            else:
-                yield None
+        The parts are encoded as one text, and the ids dealt back by their byte lengths.
+        """
+        found: dict[str, tuple[bytes, bytes]] = {}
+        # Other scripts take a slower way, so they don't go together with the common ones.
+        split: tuple[list[str], list[str]] = ([], [])
+        for unit in units:
+            split[unit.isascii() or self.first.common.fullmatch(unit) is not None].append(unit)
+        for some in filter(None, split):
+            text = "".join(some)
+            b = self.second.encode(text[1:])  # which puts a space in front itself
+            if b"".join(map(self.pieces.__getitem__, b)) != text.encode():
+                return None
+            ends = np.cumsum([len(unit.encode()) for unit in some])
+            sides = []
+            for ids, sizes in ((self.first.encode(text), self.a_sizes), (bytes(array("I", b)), self.b_sizes)):
+                cuts = 4 * np.searchsorted(np.cumsum(sizes[np.frombuffer(ids, dtype="<u4")]), ends) + 4
+                sides.append([ids[start:end] for start, end in pairwise([0, *cuts.tolist()])])
+            found |= zip(some, zip(*sides))
+        return found
 
     def rows(self, text: str | None) -> list[tuple[bytes, bytes]]:
         """Ids by both tokenizers of a space and the text, in rows that begin and end at the same byte.
@@ -83,14 +99,20 @@ class TokenPair:
         Empty if the text is null, empty or not kept by the tokenizers.
         """
         units = UNITS.findall(f" {text}") if text else []
-        new = [unit for unit in set(units) if unit not in self.known]
-        found = dict(zip(new, self.encode(new)))
-        if None in found.values():  # not remembered, so it is found again
+        # In their order, as only the last part of a text can end in a blank.
+        new = [unit for unit in dict.fromkeys(units) if unit not in self.known]
+        self.known |= {unit: self.older[unit] for unit in new if unit in self.older}
+        new = [unit for unit in new if unit not in self.known]
+        found = self.encode(new)
+        if found is None:  # not remembered, so it is found again
             return []
-        ids = [found[unit] if unit in found else self.known[unit] for unit in units]
+        self.known |= found
+        ids = list(map(self.known.__getitem__, units))
+        for unit in new:
+            if len(unit) > LONGEST_REMEMBERED:
+                del self.known[unit]
         if len(self.known) > MOST_REMEMBERED:
-            self.known.clear()
-        self.known |= {unit: both for unit, both in found.items() if len(unit) <= LONGEST_REMEMBERED}
+            self.known, self.older = {}, self.known
         return [tuple(map(b"".join, zip(*ids[i:i + UNITS_A_ROW]))) for i in range(0, len(ids), UNITS_A_ROW)]
 
 
@@ -201,6 +223,13 @@ def align_texts(docs: DataFrame, definition: str, model: bytes, id_col: str = "d
                        F.col(text_col).alias("text")).mapInArrow(run, ALIGNED)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since a row of tokens takes several times its size while it is measured."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How many links hold each pair of ids, as a_id, b_id, links.
 
@@ -209,7 +238,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     that are shorter than it has bytes (twice that with byte tokens).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             a, b = Side.read(batch, "a"), Side.read(batch, "b")
             codes, counts = np.unique(a.linked() << 32 | b.linked(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array((codes >> 32).astype(np.int32)),
@@ -237,7 +266,7 @@ def measure_alignments(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, links, most = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             a, b = Side.read(batch, "a"), Side.read(batch, "b")
             groups = np.concatenate(([0], np.cumsum(a.last)))[a.edges]
             second = b.linked()

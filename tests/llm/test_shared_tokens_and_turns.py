@@ -63,7 +63,19 @@ def test_token_that_no_merge_makes_matches_whole_pieces_only():
         assert matcher.match(text.encode()) == merges.encode_ordinary(text)
 
 
-def test_alignment_equals_ends_found_one_by_one(docs, texts):
+def test_frequent_words_stay_remembered_in_a_small_memory(monkeypatch):
+    monkeypatch.setattr(alignment, "MOST_REMEMBERED", 50)
+    pair = alignment.TokenPair(read_definition(), alignment.read_pieces())
+    encoded, once = collections.Counter(), pair.encode
+    monkeypatch.setattr(pair, "encode", lambda units: encoded.update(units) or once(units))
+    for k in range(30):
+        pair.rows("often " + " ".join(f"rare{k}word{i}" for i in range(20)))
+        assert len(pair.known) + len(pair.older) <= 150
+    assert encoded[" often"] == 1 and len(encoded) == 601
+
+
+def test_alignment_equals_ends_found_one_by_one(docs, texts, monkeypatch):
+    monkeypatch.setattr(alignment, "ROWS_AT_ONCE", 3)
     folder = os.environ["TOKENIZER_DIR"]
     first = Tokenizer.from_str(read_definition())
     first.encode_special_tokens = True
