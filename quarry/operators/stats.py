@@ -2,9 +2,9 @@
 
 Exact quantiles interpolate linearly at position p*(n-1) of the sorted
 non-null values. There is one method for every size of group: each distinct
-value is counted, the counts are split into ranges of values, and ranks follow
-from the sizes of the ranges before. So neither a hot group nor a column of
-almost only different values is ever gathered in one task. The approximate
+value is counted, the counts are sorted and split into short ranges of values,
+and ranks follow from the sizes of the ranges before. So neither a hot group nor
+a column of almost only different values is ever gathered in one task. The approximate
 variants use ``percentile_approx`` (a mergeable Greenwald-Khanna summary) whose
 rank error is 1/accuracy.
 """
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import shared_dir
 
+#: Each range of sorted values holds at most 2 to this power of them.
+RANGE_BITS = 12
+
 
 def _probs(probs: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(p)) for p in probs])
@@ -36,18 +39,20 @@ def match_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def ranged_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """(by..., _v, _w, _range): how often each non-null value occurs, split into ranges of (by..., value).
 
+    Ranges are numbered in order, with gaps, and stay short however many values there are.
     The split is written once to the shared folder, since all ranks depend on it.
     """
     shared_dir(df.sparkSession)
     values = df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     counts = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    return counts.repartitionByRange(*by, "_v").withColumn("_range", F.spark_partition_id()).checkpoint()
+    place = F.monotonically_increasing_id()
+    return counts.orderBy(*by, "_v").withColumn("_range", F.shiftright(place, RANGE_BITS)).checkpoint()
 
 
 def quantiles_of_counts(counts: DataFrame, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Per group of ``ranged_counts``: n and ``q`` = array of exact quantiles.
 
-    Only ranges that hold a wanted rank are sorted, each in a task of its own.
+    Only ranges that hold a wanted rank are looked through value by value.
     """
     by = list(by)
     group = by or [F.lit(0)]

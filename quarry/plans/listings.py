@@ -21,7 +21,7 @@ from quarry.operators.profiling import describe, null_counts, null_profile
 from quarry.operators.ranking import global_position, top_groups
 from quarry.operators.sketches import heavy_hitters
 from quarry.operators.stats import approx_quantiles, corr_matrix, exact_quantiles
-from quarry.session import new_run_dir, read_written
+from quarry.session import new_run_dir, read_written, tasks_by_rows
 from quarry.sources.commits import write_attempt
 from quarry.sources.tables import read_table
 
@@ -409,11 +409,13 @@ def exact_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     Listed prices count once per listing and snapshot, quoted ones once per
     quote. NULL and NaN are left out; a series without prices has NULL values.
     """
-    listed = per_listing_snapshot(raw_listings(spark, folder), ["price"]).select(F.lit("listed").alias("series"), "price")
-    quoted = read_table(spark, folder, "listing_quotes").select("quote_id", "price").distinct().select(
-        F.lit("quoted").alias("series"), "price")
+    raw, quotes = raw_listings(spark, folder), read_table(spark, folder, "listing_quotes")
+    listed = per_listing_snapshot(raw, ["price"]).select(F.lit("listed").alias("series"), "price")
+    quoted = quotes.select("quote_id", "price").distinct().select(F.lit("quoted").alias("series"), "price")
     prices = listed.withColumn("price", F.col("price").cast("double")).unionByName(quoted)
-    q = exact_quantiles(prices.filter(~F.isnan("price")), "price", [p / 100 for p in range(101)], ["series"])
+    # Repeats are removed and prices counted in here; what is left to do afterwards is small.
+    with tasks_by_rows(spark, raw.count() + quotes.count()):
+        q = exact_quantiles(prices.filter(~F.isnan("price")), "price", [p / 100 for p in range(101)], ["series"])
     every = spark.createDataFrame([("listed",), ("quoted",)], "series string").join(q, "series", "left")
     return every.select("series", F.explode(F.sequence(F.lit(0), F.lit(100))).alias("pct"),
                         F.coalesce("n", F.lit(0)).alias("n"), "q").select("series", "pct", "n", F.col("q")[F.col("pct")].alias("value"))

@@ -9,6 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from quarry import session
+from quarry.operators import stats
 from quarry.plans import listing_prices, listings
 
 
@@ -61,3 +63,24 @@ def test_a_new_snapshot_reads_only_its_own_rows(spark):
     listing_prices.add_snapshots(raw.withColumn("price", F.lit(7).cast("long")), table, [last])
     after = rows(table)
     assert [r for r in after if r[0] < last] == [r for r in before if r[0] < last] and after != before
+
+
+def test_price_percentiles_hold_no_more_rows_in_a_task_on_larger_tables(spark, tmp_path, monkeypatch):
+    n, folder = 5001, str(tmp_path)
+    ids = spark.range(n).withColumn("price", F.col("id") * 7 % n)
+    first = ids.select("id", F.lit("2024-01-01").alias("snapshot_date"), F.lit(1).alias("scraped_at"), F.lit(-5).cast("long").alias("price"))
+    ids.select("id", F.lit("2024-01-01").alias("snapshot_date"), F.lit(2).alias("scraped_at"), "price").union(first).write.parquet(
+        f"{folder}/listing_snapshots.parquet")
+    quotes = ids.select(F.col("id").alias("quote_id"), (F.col("price") / 2).alias("price"))
+    quotes.union(quotes).write.parquet(f"{folder}/listing_quotes.parquet")
+    counted, settings = [], dict(spark.conf.getAll)
+    monkeypatch.setattr(session, "TASK_ROWS", 200, raising=False)
+    monkeypatch.setattr(stats, "quantiles_of_counts", lambda counts, *rest, found=stats.quantiles_of_counts: (
+        counted.append(counts) or found(counts, *rest)))
+    rows = listings.exact_price_percentiles(spark, folder).collect()
+    assert {r.n for r in rows} == {n}
+    assert {(r.series, r.pct): r.value for r in rows} == pytest.approx(
+        {(series, pct): pct * step for series, step in [("listed", 50), ("quoted", 25)] for pct in range(101)})
+    tasks = counted[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < 1000
+    assert {k: v for k, v in spark.conf.getAll.items() if k in settings} == settings

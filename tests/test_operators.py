@@ -15,7 +15,7 @@ from quarry.operators.distributions import box_stats, histogram, outlier_rows
 from quarry.operators.profiling import describe, null_profile
 from quarry.operators.ranking import (first_occurrence, global_position, smallest_nonzero, sort_rows,
                                       top_k)
-from quarry.operators.stats import corr_matrix, exact_quantiles, iqr_fences
+from quarry.operators.stats import corr_matrix, exact_quantiles, iqr_fences, ranged_counts
 
 
 def test_sort_puts_nulls_last_both_ways(spark):
@@ -206,6 +206,14 @@ def test_exact_quantiles_equal_percentile_with_hot_and_null_groups(spark):
     assert tuple(exact_quantiles(df.limit(0), "x", probs).first()) == (0, None)
 
 
+def test_ranges_of_values_stay_short_and_in_order(spark):
+    df = spark.range(50_000).select((F.col("id") * 7919 % 50_000).cast("double").alias("x"))
+    ranges = ranged_counts(df, "x").groupBy("_range").agg(
+        F.sum("_w").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).orderBy("_range").collect()
+    assert sum(r.n for r in ranges) == 50_000 and max(r.n for r in ranges) <= 4096
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+
+
 def test_box_stats_do_not_move_rows_to_their_group(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("g"), (F.col("id") % 50).cast("double").alias("x"))
     plan = box_stats(df, "x", by=["g"])._jdf.queryExecution().executedPlan().toString()
